@@ -34,7 +34,7 @@ def one_decimal(col: Column, suffix: str = "") -> Column:
     ``format_number`` with a pattern has no grouping and rounds like
     Python's ``format(x, '.1f')``: 0.25 gives 0.2 and 2.675 gives 2.7.
     """
-    text = F.format_number(col, "0.0")
+    text = F.call_function("format_number", col, F.lit("0.0"))
     return F.when(col.isNotNull(), F.concat(text, F.lit(suffix)) if suffix else text)
 
 

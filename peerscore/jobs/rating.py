@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.aggregates import entity_aggregates
+from ..operators.present import ordinal_by
 from ..operators.ranking import approx_long_percentiles, long_percentiles, with_rank
 from ..plans import fact as fp
 from ..plans import ratings as rp
 from ..preset import GOALKEEPER
-from .common import fact_table, parsed_logs, ratings_table
+from .common import ensure_checkpoint_dir, fact_table, parsed_logs, ratings_table
 
 M = GOALKEEPER
 
@@ -76,35 +77,7 @@ def performance_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_ordering(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place of each goalkeeper in the fact table's published order."""
     fact = fact_table(spark, data_dir).select("goalkeeper", "matches_played", "clean_sheets")
-    ordered = fact.orderBy(*fp.fact_order(fact))
-    return _ordinal(ordered, "ord")
-
-
-def _ordinal(ordered: DataFrame, name: str) -> DataFrame:
-    """1-based position of each row of a globally sorted DataFrame.
-
-    Counts rows per sorted partition, adds the (partition-count sized) prefix
-    of earlier partitions, and numbers rows inside each partition, so no step
-    holds more than one sorted partition.
-    """
-    with_pid = ordered.withColumn("_pid", F.spark_partition_id()).withColumn(
-        "_mono", F.monotonically_increasing_id()
-    )
-    sizes = with_pid.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
-    offsets = sizes.select(
-        "_pid",
-        F.coalesce(
-            F.sum("_cnt").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_off"),
-    )
-    local = with_pid.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_pid").orderBy("_mono"))
-    )
-    out = local.join(F.broadcast(offsets), "_pid").withColumn(
-        name, (F.col("_off") + F.col("_local")).cast("int")
-    )
-    return out.drop("_pid", "_mono", "_cnt", "_off", "_local")
+    return ordinal_by(fact, fp.fact_order(fact))
 
 
 def min_sample_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,8 +132,9 @@ def league_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def season_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings with (goalkeeper, season) as the entity, compared within seasons."""
+    ensure_checkpoint_dir(spark)
     parsed = parsed_logs(spark, data_dir)
-    fact = fp.performance_fact(parsed, M, by=["goalkeeper", "season"])
+    fact = fp.performance_fact(parsed, M, by=["goalkeeper", "season"]).checkpoint(eager=True)
     r = rp.ratings(fact, M, keys=["goalkeeper"], groups=["season"])
     counts = fact.select("goalkeeper", "season", "matches_played")
     return r.join(counts, ["goalkeeper", "season"]).select(
