@@ -68,7 +68,7 @@ _MINUTES = "(CASE WHEN minutes = 'Match Report' THEN 0 ELSE CAST(" + _whole("min
 
 _PARSED_CTE = f"""
 parsed AS (
-  SELECT source_table,
+  SELECT file_path, line_no, source_table,
     regexp_replace(source_table, '_[0-9]{{4}}_[0-9]{{4}}$', '') AS goalkeeper,
     regexp_extract(source_table, '_([0-9]{{4}}_[0-9]{{4}})$', 1) AS season,
     CAST(try_strptime(date, '%Y-%m-%d') AS DATE) AS match_date,
@@ -111,7 +111,7 @@ def _ratio(num: str, den: str) -> str:
 
 _FACT_CTE = f"""
 apps AS (
-  SELECT * FROM parsed WHERE minutes_played > 0 AND competition = 'Premier League'
+  SELECT * EXCLUDE (file_path, line_no) FROM parsed WHERE minutes_played > 0 AND competition = 'Premier League'
 ),
 latest AS (
   SELECT goalkeeper, match_date, team FROM (
@@ -198,8 +198,237 @@ def with_ctes(body: str, *ctes: str) -> str:
 
 
 RAW_LOGS_SQL = with_ctes("SELECT * FROM raw", _raw_cte())
-PARSED_LOGS_SQL = with_ctes("SELECT * FROM parsed", _raw_cte(), _PARSED_CTE)
+PARSED_LOGS_SQL = with_ctes("SELECT * EXCLUDE (file_path, line_no) FROM parsed", _raw_cte(), _PARSED_CTE)
 PERFORMANCE_FACT_SQL = with_ctes("SELECT * FROM fact", _raw_cte(), _PARSED_CTE, _FACT_CTE)
 LEAGUE_RATINGS_SQL = with_ctes(
     "SELECT * FROM ratings", _raw_cte(), _PARSED_CTE, _FACT_CTE, _RATINGS_CTE
 )
+
+
+_CORE = (_raw_cte(), _PARSED_CTE, _FACT_CTE, _RATINGS_CTE)
+_LOG_LIST = "[" + ", ".join(f"'{c}'" for c in LOG_COLUMNS) + "]"
+
+SOURCE_LINEAGE_SQL = with_ctes("SELECT file_path, source_table FROM files", _FILES)
+
+CSV_DATASET_SCAN_SQL = with_ctes(
+    """SELECT l.file_path, l.line_no, h.header,
+       CASE WHEN len(l.f) < len(h.header) THEN list_resize(l.f, len(h.header)) ELSE l.f END AS fields
+FROM (SELECT file_path, line_no, string_split(line, ',') AS f FROM log_lines WHERE line_no > 1) l
+JOIN (SELECT file_path, string_split(line, ',') AS header FROM log_lines WHERE line_no = 1) h USING (file_path)
+JOIN files USING (file_path)""",
+    _FILES,
+)
+
+
+def _repaired_rows(source: str, missing: bool) -> str:
+    cols = ",\n    ".join(_raw_value(c, missing) for c in LOG_COLUMNS)
+    return f"""SELECT {source}l.file_path, l.line_no,
+    {cols}
+  FROM (SELECT file_path, line_no, string_split(line, ',') AS f FROM log_lines WHERE line_no > 1) l"""
+
+
+HEADER_SHIFT_REPAIR_SQL = with_ctes(
+    _repaired_rows("", False) + "\n  JOIN files w USING (file_path)", _FILES
+)
+UNION_SOURCES_SQL = with_ctes(
+    _repaired_rows("w.source_table, ", False) + "\n  JOIN winners w USING (file_path)", _FILES
+)
+REPLACE_SOURCES_SQL = with_ctes(
+    """SELECT w.source_table, w.file_path,
+  CAST((SELECT count(*) FROM files f WHERE f.source_table = w.source_table) - 1 AS BIGINT) AS files_replaced,
+  CAST((SELECT count(*) FROM log_lines l WHERE l.file_path = w.file_path AND l.line_no > 1) AS BIGINT) AS row_count
+FROM winners w""",
+    _FILES,
+)
+CSV_HEADER_VALIDATION_SQL = with_ctes(
+    f"""SELECT file_path, CAST(len(names) AS INTEGER) AS n_names,
+  CASE WHEN names = {_LOG_LIST} THEN 'ok'
+       WHEN names = list_filter({_LOG_LIST}, lambda x: list_contains(names, x)) THEN 'missing_columns'
+       ELSE 'unexpected' END AS status,
+  CASE WHEN names = list_filter({_LOG_LIST}, lambda x: list_contains(names, x))
+       THEN list_filter({_LOG_LIST}, lambda x: NOT list_contains(names, x)) END AS missing
+FROM files""",
+    _FILES,
+)
+SENTINEL_CAST_SQL = with_ctes(
+    f"""SELECT file_path, line_no, minutes, {_MINUTES} AS minutes_played,
+  (minutes IS NULL OR minutes = 'Match Report' OR {_whole('minutes')} IS NOT NULL) AS valid
+FROM raw""",
+    _raw_cte(),
+)
+SPLIT_SOURCE_KEY_SQL = with_ctes(
+    """SELECT DISTINCT source_table,
+  regexp_replace(source_table, '_[0-9]{4}_[0-9]{4}$', '') AS goalkeeper,
+  regexp_extract(source_table, '_([0-9]{4}_[0-9]{4})$', 1) AS season
+FROM raw""",
+    _raw_cte(),
+)
+IMPUTE_CLEAN_SHEETS_SQL = with_ctes(
+    "SELECT file_path, line_no, gk_clean_sheets FROM parsed", _raw_cte(), _PARSED_CTE
+)
+PERCENT_TO_COUNT_SQL = with_ctes(
+    "SELECT file_path, line_no, gk_goal_kicks_launched FROM parsed", _raw_cte(), _PARSED_CTE
+)
+FILTER_APPEARANCES_SQL = with_ctes(
+    "SELECT source_table, goalkeeper, season, match_date, competition, team, minutes_played FROM apps",
+    _raw_cte(), _PARSED_CTE, _FACT_CTE,
+)
+ENTITY_TOTALS_SQL = with_ctes(
+    "SELECT goalkeeper, matches_played, clean_sheets, ga, saves, shots_on_target_against FROM agg",
+    _raw_cte(), _PARSED_CTE, _FACT_CTE,
+)
+RATIO_OF_SUMS_SQL = with_ctes(
+    "SELECT goalkeeper, save_pct, crosses_stopped_pct, long_kick_pass_completion_pct FROM agg",
+    _raw_cte(), _PARSED_CTE, _FACT_CTE,
+)
+PER90_RATES_SQL = with_ctes(
+    "SELECT goalkeeper, crosses_faced_p90, pass_att_p90, def_actions_outside_pen_area_p90 FROM agg",
+    _raw_cte(), _PARSED_CTE, _FACT_CTE,
+)
+EXPECTED_MINUS_ACTUAL_SQL = with_ctes(
+    "SELECT goalkeeper, psxg_minus_ga FROM agg", _raw_cte(), _PARSED_CTE, _FACT_CTE
+)
+WEIGHTED_MEAN_SQL = with_ctes(
+    "SELECT goalkeeper, avg_distance_def_actions FROM agg", _raw_cte(), _PARSED_CTE, _FACT_CTE
+)
+LATEST_PER_ENTITY_SQL = with_ctes(
+    "SELECT goalkeeper, match_date, team FROM latest", _raw_cte(), _PARSED_CTE, _FACT_CTE
+)
+ATTACH_LATEST_TEAM_SQL = with_ctes(
+    "SELECT goalkeeper, team, matches_played FROM fact", _raw_cte(), _PARSED_CTE, _FACT_CTE
+)
+FACT_ORDERING_SQL = with_ctes(
+    """SELECT goalkeeper, matches_played, clean_sheets,
+  CAST(row_number() OVER (ORDER BY matches_played DESC, clean_sheets DESC NULLS LAST, goalkeeper) AS INTEGER) AS ord
+FROM fact""",
+    _raw_cte(), _PARSED_CTE, _FACT_CTE,
+)
+MIN_SAMPLE_FILTER_SQL = with_ctes("SELECT * FROM rated", *_CORE)
+LEAGUE_STATS_SQL = with_ctes("SELECT * FROM stats", *_CORE)
+ATTACH_LEAGUE_STATS_SQL = with_ctes(
+    "SELECT r.goalkeeper, r.save_pct, s.* FROM rated r CROSS JOIN stats s", *_CORE
+)
+Z_SCORES_SQL = with_ctes(
+    "SELECT goalkeeper, " + ", ".join(f"z_{m}" for m in _MS) + " FROM zs", *_CORE
+)
+LEAGUE_PERCENTILES_SQL = with_ctes(
+    "SELECT goalkeeper, " + ", ".join(f"pct_{m}" for m in _MS) + " FROM pcts", *_CORE
+)
+WEIGHTED_SCORE_SQL = with_ctes("SELECT goalkeeper, overall_score FROM scored", *_CORE)
+OVERALL_RANK_SQL = with_ctes("SELECT goalkeeper, overall_score, overall_rank FROM ratings", *_CORE)
+DISTINCT_ENTITIES_SQL = with_ctes(
+    "SELECT DISTINCT goalkeeper FROM ratings WHERE goalkeeper IS NOT NULL", *_CORE
+)
+TOP_N_RANKED_SQL = with_ctes(
+    """SELECT goalkeeper, overall_rank, CAST(row_number() OVER (ORDER BY overall_rank, goalkeeper) AS INTEGER) AS ord
+FROM ratings WHERE goalkeeper IS NOT NULL AND overall_rank IS NOT NULL
+ORDER BY overall_rank, goalkeeper LIMIT 3""",
+    *_CORE,
+)
+METRIC_LEADERBOARD_SQL = with_ctes(
+    """SELECT goalkeeper, CAST(save_pct AS DOUBLE) AS value,
+  CAST(row_number() OVER (ORDER BY save_pct DESC NULLS LAST, goalkeeper) AS INTEGER) AS ord
+FROM fact""",
+    _raw_cte(), _PARSED_CTE, _FACT_CTE,
+)
+TABLE_FILTER_SORT_SQL = with_ctes(
+    """SELECT goalkeeper, team, matches_played, save_pct,
+  CAST(row_number() OVER (ORDER BY save_pct DESC NULLS LAST, goalkeeper) AS INTEGER) AS ord
+FROM fact WHERE contains(team, 'United') AND matches_played BETWEEN 10 AND 40""",
+    _raw_cte(), _PARSED_CTE, _FACT_CTE,
+)
+PARQUET_FILTERED_SCAN_SQL = with_ctes(
+    """SELECT * FROM fact
+WHERE (matches_played >= 30 AND save_pct > 70) OR team = 'Brook & Vale' OR goalkeeper IN ('tavoren_kaldermann')""",
+    _raw_cte(), _PARSED_CTE, _FACT_CTE,
+)
+
+_SELECTION = """
+asked AS (
+  SELECT request_id, u.pos AS pos, u.name AS goalkeeper
+  FROM comparison_requests,
+       LATERAL (SELECT unnest(list_filter(goalkeepers, lambda x: x IS NOT NULL)[1:5]) AS name,
+                       generate_subscripts(list_filter(goalkeepers, lambda x: x IS NOT NULL)[1:5], 1) AS pos) u
+),
+sel AS (
+  SELECT request_id, goalkeeper,
+    CAST(row_number() OVER (PARTITION BY request_id ORDER BY min(pos)) AS INTEGER) AS slot
+  FROM asked WHERE goalkeeper IN (SELECT goalkeeper FROM ratings)
+  GROUP BY request_id, goalkeeper
+)"""
+
+SELECT_ENTITIES_SQL = with_ctes("SELECT request_id, slot, goalkeeper FROM sel", *_CORE, _SELECTION)
+SYMMETRIC_EXTENT_SQL = with_ctes(
+    """SELECT request_id, coalesce(nullif(max(greatest("""
+    + ", ".join(f"abs(r.z_{m})" for m in _MS)
+    + """)), 0), 1.0) AS extent
+FROM sel s JOIN ratings r USING (goalkeeper) GROUP BY request_id""",
+    *_CORE,
+    _SELECTION,
+)
+NOT_NULL_AUDIT_SQL = with_ctes(
+    """SELECT 'stg_matchlogs__all' AS model, 'source_table' AS column_name, CAST(count_if(source_table IS NULL) AS BIGINT) AS failures FROM raw
+UNION ALL SELECT 'stg_matchlogs__parsed', 'source_table', count_if(source_table IS NULL) FROM parsed
+UNION ALL SELECT 'stg_matchlogs__parsed', 'goalkeeper', count_if(goalkeeper IS NULL) FROM parsed
+UNION ALL SELECT 'stg_matchlogs__parsed', 'season', count_if(season IS NULL) FROM parsed
+UNION ALL SELECT 'fct_goalkeeper_performance', 'goalkeeper', count_if(goalkeeper IS NULL) FROM fact
+UNION ALL SELECT 'fct_goalkeeper_performance', 'team', count_if(team IS NULL) FROM fact
+UNION ALL SELECT 'mart_goalkeeper_league_ratings', 'goalkeeper', count_if(goalkeeper IS NULL) FROM ratings
+UNION ALL SELECT 'mart_goalkeeper_league_ratings', 'team', count_if(team IS NULL) FROM ratings""",
+    *_CORE,
+)
+ROW_COUNT_AUDIT_SQL = with_ctes(
+    """SELECT 'source' AS scope, source_table AS name, CAST(count(*) AS BIGINT) AS row_count FROM raw GROUP BY source_table
+UNION ALL SELECT 'export', 'fct_goalkeeper_performance', count(*) FROM fact
+UNION ALL SELECT 'export', 'mart_goalkeeper_league_ratings', count(*) FROM ratings""",
+    *_CORE,
+)
+
+_INSTANT = "timezone('UTC', TRY_CAST(nullif(trim(last_scraped_date), '') AS TIMESTAMPTZ))"
+_ORIGIN = "https://data.example.com"
+
+URL_TEMPLATE_SQL = f"""SELECT player_id,
+  '{_ORIGIN}/en/players/' || player_id || '/' || player_slug AS profile_url,
+  '{_ORIGIN}/en/players/' || player_id || '/matchlogs/{{season}}/' || player_slug || '-Match-Logs' AS log_url_template
+FROM player_manifest"""
+UTC_TIMESTAMPS_SQL = f"""SELECT player_id, {_INSTANT} AS last_scraped_at,
+  strftime({_INSTANT}, '%Y-%m-%dT%H:%M:%S+00:00') AS last_scraped_utc
+FROM player_manifest"""
+STALE_FILTER_SQL = f"""SELECT player_id, player_slug, {_INSTANT} AS last_scraped_at
+FROM player_manifest
+WHERE {_INSTANT} IS NULL OR {_INSTANT} <= TIMESTAMP '2026-06-01 00:00:00' - INTERVAL 6 DAY"""
+
+
+def _worklist(where: str, seasons: list[str]) -> str:
+    vals = ", ".join(f"('{s}')" for s in seasons)
+    return f"""SELECT player_id, s.season, replace(matchlogs_url, '{{season}}', s.season) AS url,
+  player_slug || '_' || s.season || '.csv' AS out_name
+FROM player_manifest CROSS JOIN (VALUES {vals}) s(season)
+WHERE {where}"""
+
+
+SCRAPE_WORKLIST_SQL = _worklist(
+    f"{_INSTANT} IS NULL OR {_INSTANT} <= TIMESTAMP '2026-06-01 00:00:00' - INTERVAL 6 DAY", ["2025-2026"]
+)
+EXPAND_WORKLIST_SQL = _worklist("true", ["2024-2025", "2025-2026"])
+RELATIVE_PATHS_SQL = """SELECT key,
+  CASE WHEN starts_with(key, 'public/') THEN key[8:] ELSE key END AS rel_path,
+  'cache/' || CASE WHEN starts_with(key, 'public/') THEN key[8:] ELSE key END AS local_path
+FROM remote_objects"""
+LISTING_DIFF_SQL = """SELECT r.key, r.key[8:] AS rel_path, 'cache/' || r.key[8:] AS local_path,
+  CASE WHEN l.rel_path IS NULL OR r.last_modified > l.last_modified THEN 'download' ELSE 'skip' END AS action
+FROM remote_objects r LEFT JOIN local_objects l ON l.rel_path = r.key[8:]
+WHERE starts_with(r.key, 'public/') AND NOT ends_with(r.key, '/') AND length(r.key) > 7"""
+SYNC_SUMMARY_SQL = (
+    "SELECT CAST(count_if(action = 'download') AS BIGINT) AS downloaded, "
+    "CAST(count_if(action = 'skip') AS BIGINT) AS skipped FROM ("
+    + LISTING_DIFF_SQL
+    + ")"
+)
+SNAPSHOT_AS_OF_SQL = """SELECT file_name, key, last_modified, size FROM (
+  SELECT regexp_extract(key, '^public/history/[^/]+/([^/]+)$', 1) AS file_name, key, last_modified, size,
+    row_number() OVER (PARTITION BY regexp_extract(key, '^public/history/[^/]+/([^/]+)$', 1)
+                       ORDER BY last_modified DESC, key DESC) AS rn
+  FROM remote_objects
+  WHERE regexp_matches(key, '^public/history/[^/]+/[^/]+$') AND last_modified <= TIMESTAMPTZ '2026-06-01 00:00:00+00'
+) WHERE rn = 1"""
