@@ -155,3 +155,40 @@ def approx_league_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     if n <= 100:
         return long_percentiles(rated, ["goalkeeper"], M.rated_metrics)
     return approx_long_percentiles(rated, ["goalkeeper"], M.rated_metrics)
+
+
+def fact_incremental_refresh(spark: SparkSession, data_dir: str, last_loaded: str | None = None) -> DataFrame:
+    """Refresh the stored fact after new loads, then rebuild the ratings.
+
+    ``last_loaded`` is the last load folder already in the stored fact; by
+    default the folder before the newest one, so the newest load is the
+    refresh. The stored fact is first built from the earlier loads, then the
+    goalkeepers touched by later loads are recomputed and merged.
+    """
+    from ..plans import refresh
+    from ..sources.log_lines import file_headers
+    from .common import read_table, work_root
+
+    lines = read_table(spark, data_dir, "log_lines")
+    if last_loaded is None:
+        folders = sorted(r[0] for r in file_headers(lines).select("load_folder").distinct().collect())
+        last_loaded = folders[-2] if len(folders) > 1 else ""
+    root = work_root(spark)
+    stored_path = f"{root}/fact/v1"
+    before = refresh.lines_up_to(lines, last_loaded)
+    fp.performance_fact(parsed_from(before)).write.parquet(stored_path)
+    stored = spark.read.parquet(stored_path)
+    changed = refresh.changed_entities(lines, last_loaded)
+    fresh = refresh.recompute(lines, changed)
+    merged_path = f"{root}/fact/v2"
+    refresh.merge_fact(stored, changed, fresh).write.parquet(merged_path)
+    merged = spark.read.parquet(merged_path)
+    rp.ratings(merged).write.parquet(f"{root}/ratings/v2")
+    return merged
+
+
+def parsed_from(lines: DataFrame) -> DataFrame:
+    from ..plans.matchlogs import parse
+    from ..sources.log_lines import load_raw
+
+    return parse(load_raw(lines))
