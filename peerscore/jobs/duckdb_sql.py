@@ -100,13 +100,15 @@ parsed AS (
   FROM raw
 )"""
 
-_R3 = "(round(({x}) * 1000.0) / 1000.0)"
 _R2 = "(round(({x}) * 100.0) / 100.0)"
 
 
 def _ratio(num: str, den: str) -> str:
-    q = f"CAST(sum({num}) AS DOUBLE) / nullif(CAST(sum({den}) AS DOUBLE), 0)"
-    return _R3.format(x=q)
+    """Exact ratio of whole-number sums rounded to 3 places, halves away from zero."""
+    n, d = f"sum({num})", f"sum({den})"
+    mag = f"((abs({n}) * 2000 + abs({d})) // (2 * abs({d})))"
+    sign = f"(CASE WHEN ({n} < 0) <> ({d} < 0) THEN -1 ELSE 1 END)"
+    return f"(CASE WHEN {d} <> 0 THEN CAST({sign} * {mag} AS DOUBLE) / 1000.0 END)"
 
 
 _FACT_CTE = f"""

@@ -10,35 +10,70 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.numeric import r2, r3, safe_ratio
+from ..functions.numeric import r2, rounded_ratio, safe_ratio
 from ..preset import Metric, RatingModel
 
 
-def metric_column(m: Metric, exposure: str) -> Column:
-    """Aggregate expression of one fact metric."""
+def _sum_name(col: str) -> str:
+    return f"_sum_{col}"
+
+
+def _needed_sums(m: Metric, exposure: str) -> list[tuple[str, Column]]:
     if m.kind == "sum":
-        return F.sum(m.num)
+        return [(_sum_name(m.num), F.sum(m.num))]
     if m.kind == "ratio":
-        return r3(safe_ratio(F.sum(m.num), F.sum(m.den))) * F.lit(m.scale)
+        return [(_sum_name(m.num), F.sum(m.num)), (_sum_name(m.den), F.sum(m.den))]
     if m.kind == "rate":
-        return r3(safe_ratio(F.sum(m.num), F.sum(exposure))) * F.lit(m.scale)
+        return [(_sum_name(m.num), F.sum(m.num)), (_sum_name(exposure), F.sum(exposure))]
     if m.kind == "diff":
-        return r2(F.sum(m.num) - F.sum(m.den))
+        return [(_sum_name(m.num), F.sum(m.num)), (_sum_name(m.den), F.sum(m.den))]
     if m.kind == "wmean":
         w, x = F.col(m.den), F.col(m.num)
-        return safe_ratio(F.sum(w * x), F.sum(w))
+        return [(f"_wsum_{m.name}", F.sum(w * x)), (_sum_name(m.den), F.sum(m.den))]
+    raise ValueError(f"unknown metric kind {m.kind!r}")
+
+
+def metric_column(m: Metric, exposure: str) -> Column:
+    """Expression of one fact metric over the summed columns.
+
+    Ratios and rates of whole-number sums are rounded exactly (halves away
+    from zero) before scaling; the difference is rounded to 2 places.
+    """
+    if m.kind == "sum":
+        return F.col(_sum_name(m.num))
+    if m.kind == "ratio":
+        return rounded_ratio(_sum_name(m.num), _sum_name(m.den), 3) * F.lit(m.scale)
+    if m.kind == "rate":
+        return rounded_ratio(_sum_name(m.num), _sum_name(exposure), 3) * F.lit(m.scale)
+    if m.kind == "diff":
+        return r2(F.col(_sum_name(m.num)) - F.col(_sum_name(m.den)))
+    if m.kind == "wmean":
+        return safe_ratio(F.col(f"_wsum_{m.name}"), F.col(_sum_name(m.den)))
     raise ValueError(f"unknown metric kind {m.kind!r}")
 
 
 def entity_aggregates(
     rows: DataFrame, model: RatingModel, by: list[str] | None = None, names: list[str] | None = None
 ) -> DataFrame:
-    """One row per entity: appearance count and the chosen fact metrics."""
+    """One row per entity: appearance count and the chosen fact metrics.
+
+    The aggregate holds only counts and sums (fixed-width buffers, combined
+    on the map side); the metrics are computed from them afterwards.
+    """
     keys = list(by or model.key)
     chosen = [m for m in model.metrics if names is None or m.name in names]
+    sums: dict[str, Column] = {}
+    for m in chosen:
+        for name, expr in _needed_sums(m, model.exposure):
+            sums.setdefault(name, expr)
     aggs = [F.count(F.lit(1)).alias(model.count_name)]
-    aggs += [metric_column(m, model.exposure).alias(m.name) for m in chosen]
-    return rows.groupBy(*keys).agg(*aggs)
+    aggs += [expr.alias(name) for name, expr in sums.items()]
+    summed = rows.groupBy(*keys).agg(*aggs)
+    return summed.select(
+        *keys,
+        model.count_name,
+        *[metric_column(m, model.exposure).alias(m.name) for m in chosen],
+    )
 
 
 def group_stats(rows: DataFrame, metrics: list[str], by: list[str] | None = None) -> DataFrame:
