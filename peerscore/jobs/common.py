@@ -29,12 +29,17 @@ def fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table, materialised once per call.
 
     Every rating step reads the fact several times (statistics, ranks,
-    scores). A reliable checkpoint in the session's checkpoint folder stores
-    it once, cuts the lineage back to the raw lines, and survives the loss
-    of an executor.
+    scores). It is written once as Parquet below the shared checkpoint
+    folder and read back: one job, lineage cut back to the raw lines, and
+    the stored files survive the loss of an executor.
     """
+    return materialize(spark, performance_fact(parsed_logs(spark, data_dir)), "fact")
+
+
+def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Reliable checkpoint of ``df`` in the shared checkpoint folder."""
     ensure_checkpoint_dir(spark)
-    return performance_fact(parsed_logs(spark, data_dir)).checkpoint(eager=True)
+    return df.checkpoint(eager=True)
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:

@@ -16,7 +16,7 @@ from ..sources import html
 from ..sources import publish as pub
 from ..sources.manifest import write_json_arrays
 from ..operators import audit
-from .common import ensure_checkpoint_dir, read_table, work_root
+from .common import ensure_checkpoint_dir, materialize, read_table, work_root
 
 # Group labels written in front of the column names of a match-log CSV header.
 GROUP_LABELS = [
@@ -141,7 +141,7 @@ def pages_to_ratings(spark: SparkSession, data_dir: str, published_at: datetime
     status.write.mode("errorifexists").parquet(f"{root}/page_status")
     raw = rows.drop("page_id", "row_index")
     parsed = parse(raw)
-    fact = performance_fact(parsed).checkpoint(eager=True)
+    fact = materialize(spark, performance_fact(parsed), "fact")
     rated = ratings(fact)
     audit.require_passing(audit.not_null_audit([
         (raw, MODEL_ALL, ["source_table"]),

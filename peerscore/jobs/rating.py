@@ -11,7 +11,7 @@ from ..operators.ranking import approx_long_percentiles, long_percentiles, with_
 from ..plans import fact as fp
 from ..plans import ratings as rp
 from ..preset import GOALKEEPER
-from .common import ensure_checkpoint_dir, fact_table, parsed_logs, ratings_table
+from .common import fact_table, materialize, parsed_logs, ratings_table
 
 M = GOALKEEPER
 
@@ -132,9 +132,8 @@ def league_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def season_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings with (goalkeeper, season) as the entity, compared within seasons."""
-    ensure_checkpoint_dir(spark)
     parsed = parsed_logs(spark, data_dir)
-    fact = fp.performance_fact(parsed, M, by=["goalkeeper", "season"]).checkpoint(eager=True)
+    fact = materialize(spark, fp.performance_fact(parsed, M, by=["goalkeeper", "season"]), "season_fact")
     r = rp.ratings(fact, M, keys=["goalkeeper"], groups=["season"])
     counts = fact.select("goalkeeper", "season", "matches_played")
     return r.join(counts, ["goalkeeper", "season"]).select(

@@ -128,13 +128,19 @@ def _distinct_layouts(lay: DataFrame, limit: int) -> list[list[str]] | None:
     return sorted([list(r["_names"]) for r in rows])
 
 
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _extract(rows: DataFrame, lay: DataFrame, front: list[str], missing_tokens: list[str]) -> DataFrame:
     """Name the fields of each line by its file's layout.
 
     With few layouts every column becomes a CASE over layout ids with
     literal field positions, which keeps the per-line work inside compact
-    generated code; otherwise positions are looked up per row.
+    generated code; otherwise positions are looked up per row. The column
+    expressions are handed to Spark as one SQL projection.
     """
+    bad = ", ".join(_sql_text(t) for t in [""] + list(missing_tokens))
     known = _distinct_layouts(lay, MAX_LITERAL_LAYOUTS)
     if known is not None:
         layout_id = F.lit(-1)
@@ -145,29 +151,29 @@ def _extract(rows: DataFrame, lay: DataFrame, front: list[str], missing_tokens:
         joined = rows.join(keyed, "file_path")
         values = []
         for c in LOG_COLUMNS:
-            where = {}
+            where: dict[int, list[int]] = {}
             for i, names in enumerate(known):
                 if c in names:
                     where.setdefault(names.index(c), []).append(i)
-            expr = None
-            for pos, ids in where.items():
-                cond = F.col("_layout").isin(*ids)
-                expr = F.when(cond, F.get(F.col("_f"), pos)) if expr is None else expr.when(
-                    cond, F.get(F.col("_f"), pos)
-                )
-            values.append(expr if expr is not None else F.lit(None).cast("string"))
+            if not where:
+                values.append("CAST(NULL AS STRING)")
+                continue
+            arms = " ".join(
+                f"WHEN _layout IN ({', '.join(map(str, ids))}) THEN get(_f, {pos})"
+                for pos, ids in where.items()
+            )
+            values.append(f"CASE {arms} END")
     else:
         pos = F.array(*[(F.array_position(F.col("_names"), F.lit(c)) - 1).cast("int") for c in LOG_COLUMNS])
         keyed = lay.select(*[c for c in lay.columns if c != "_names"], pos.alias("_pos"))
         joined = rows.join(keyed, "file_path").select(
             *front, F.transform(F.col("_pos"), lambda p: F.get(F.col("_f"), p)).alias("_f")
         )
-        values = [F.get(F.col("_f"), i) for i in range(len(LOG_COLUMNS))]
-    named = joined.select(*front, *[v.alias(c) for v, c in zip(values, LOG_COLUMNS)])
-    bad = [""] + list(missing_tokens)
-    return named.select(
-        *front, *[F.when(~F.col(c).isin(*bad), F.col(c)).alias(c) for c in LOG_COLUMNS]
-    )
+        values = [f"get(_f, {i})" for i in range(len(LOG_COLUMNS))]
+    exprs = [f"`{c}`" for c in front]
+    for v, c in zip(values, LOG_COLUMNS):
+        exprs.append(f"CASE WHEN ({v}) IN ({bad}) THEN NULL ELSE ({v}) END AS `{c}`")
+    return joined.selectExpr(*exprs)
 
 
 def contributing_files(headers: DataFrame) -> DataFrame:
