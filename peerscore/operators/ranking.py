@@ -24,10 +24,11 @@ _V = "_rank_v"
 
 
 def _buckets(spark, buckets: int | None) -> int:
+    """Default bucket count: twice the shuffle partitions, between 8 and 4096."""
     if buckets:
         return max(1, int(buckets))
     n = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(8, n)
+    return min(4096, max(8, 2 * n))
 
 
 def value_ranks(
@@ -52,42 +53,13 @@ def value_ranks(
 
     probs = [i / b for i in range(1, b)]
     if probs:
-        cuts = counts.groupBy(*by).agg(
-            F.array_distinct(
-                F.array_sort(F.percentile_approx(_V, probs, accuracy))
-            ).alias("_e")
-        )
+        edges = F.array_sort(F.array_distinct(F.percentile_approx(_V, probs, accuracy)))
     else:
-        cuts = counts.select(*by).distinct().withColumn("_e", F.array().cast("array<double>"))
-    # Interval i of a group is [e[i-1], e[i]); missing ends are open.
-    intervals = cuts.select(
-        *by,
-        F.explode(
-            F.transform(
-                F.sequence(F.lit(0), F.size("_e")),
-                lambda i: F.struct(
-                    i.alias("b"),
-                    F.get(F.col("_e"), i - 1).alias("lo"),
-                    F.get(F.col("_e"), i).alias("hi"),
-                ),
-            )
-        ).alias("_iv"),
-    ).select(*by, F.col("_iv.b").alias("_b"), F.col("_iv.lo").alias("_lo"), F.col("_iv.hi").alias("_hi"))
-
-    # groups x buckets rows: bounded by the bucket count, never by the data.
-    iv = F.broadcast(intervals).alias("iv")
-    cond = [
-        (F.col(_V) >= F.col("_lo")) | F.col("_lo").isNull(),
-        (F.col(_V) < F.col("_hi")) | F.col("_hi").isNull(),
-    ]
-    c = counts.alias("c")
-    cond += [F.col(f"c.{k}").eqNullSafe(F.col(f"iv.{k}")) for k in by]
-    on = cond[0]
-    for extra in cond[1:]:
-        on = on & extra
-    bucketed = c.join(iv, on, "inner").select(
-        *[F.col(f"c.{k}").alias(k) for k in by], F.col(f"c.{_V}").alias(_V), "_c", "_b"
-    )
+        edges = F.array().cast("array<double>")
+    cuts = counts.groupBy(*by).agg(edges.alias("_e")) if by else counts.agg(edges.alias("_e"))
+    # one row per group holding at most `b` edges: bounded by parameters, not data
+    with_edges = counts.join(F.broadcast(cuts), by) if by else counts.crossJoin(F.broadcast(cuts))
+    bucketed = _with_count_below(with_edges, "_e", _V, b - 1, "_b", inclusive=True).drop("_e")
 
     within_w = (
         Window.partitionBy(*by, "_b")
@@ -101,6 +73,7 @@ def value_ranks(
     prior_w = (
         Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     )
+    # groups x buckets rows
     offsets = totals.select(
         *by, "_b", F.coalesce(F.sum("_bt").over(prior_w), F.lit(0)).alias("_off")
     )
@@ -235,21 +208,26 @@ def approx_long_percentiles(
     return out.select(*keys, *cols)
 
 
-def _with_count_below(df: DataFrame, arr: str, value: str, size: int, out: str) -> DataFrame:
+def _with_count_below(
+    df: DataFrame, arr: str, value: str, size: int, out: str, inclusive: bool = False
+) -> DataFrame:
     """Add ``out`` = number of elements of the sorted array ``arr`` below ``value``.
 
-    A binary search written as one column per halving step, so each row costs
-    log2(size) comparisons inside generated code.
+    ``inclusive`` counts elements equal to ``value`` too. ``size`` bounds the
+    array length (shorter arrays are fine). A binary search written as one
+    column per halving step, so each row costs log2(size) comparisons inside
+    generated code.
     """
     df = df.withColumn(out, F.lit(0))
     step = 1
     while step * 2 <= size:
         step *= 2
+    n = F.size(F.col(arr))
     while step >= 1:
         probe = F.col(out) + F.lit(step)
-        cond = (probe <= F.lit(size)) & (
-            F.element_at(F.col(arr), probe) < F.col(value)
-        )
+        elem = F.try_element_at(F.col(arr), probe)
+        below = elem <= F.col(value) if inclusive else elem < F.col(value)
+        cond = (probe <= n) & below
         df = df.withColumn(out, F.when(cond, probe).otherwise(F.col(out)))
         step //= 2
     return df
