@@ -7,7 +7,7 @@ an independent statement of what the jobs return and are used to test them.
 
 from __future__ import annotations
 
-from ..schemas import LOG_COLUMNS
+from ..schemas import LOG_COLUMNS, PARSED_COLUMNS
 
 _NUM = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -434,3 +434,159 @@ SNAPSHOT_AS_OF_SQL = """SELECT file_name, key, last_modified, size FROM (
   FROM remote_objects
   WHERE regexp_matches(key, '^public/history/[^/]+/[^/]+$') AND last_modified <= TIMESTAMPTZ '2026-06-01 00:00:00+00'
 ) WHERE rn = 1"""
+
+
+CONFORM_COLUMNS_SQL = "SELECT * FROM (VALUES " + ", ".join(
+    f"({i + 1}, '{n}', '{t}', '{src}')" for i, (n, t, src) in enumerate(PARSED_COLUMNS)
+) + ") t(position, column_name, data_type, source_column)"
+
+_SEASON_CTE = (
+    """
+s_latest AS (
+  SELECT goalkeeper, season, team FROM (
+    SELECT goalkeeper, season, team,
+      row_number() OVER (PARTITION BY goalkeeper, season ORDER BY match_date DESC NULLS LAST, team DESC NULLS LAST) AS rn
+    FROM apps) WHERE rn = 1
+),
+s_agg AS (
+  SELECT goalkeeper, season, count(*) AS matches_played,
+    """
+    + _ratio("gk_saves", "gk_shots_on_target_against") + """ * 100 AS save_pct,
+    """ + _R2.format(x="sum(gk_psxg) - sum(gk_goals_against)") + """ AS psxg_minus_ga,
+    """ + _ratio("gk_crosses_stopped", "gk_crosses") + """ * 100 AS crosses_stopped_pct,
+    """ + _ratio("gk_passes", "minutes_played") + """ * 90 AS pass_att_p90,
+    """ + _ratio("gk_passes_completed_launched", "gk_passes_launched") + """ * 100 AS long_kick_pass_completion_pct,
+    """ + _ratio("gk_def_actions_outside_pen_area", "minutes_played") + """ * 90 AS def_actions_outside_pen_area_p90
+  FROM apps GROUP BY goalkeeper, season
+),
+s_rated AS (
+  SELECT a.goalkeeper, a.season, l.team, a.* EXCLUDE (goalkeeper, season)
+  FROM s_agg a LEFT JOIN s_latest l USING (goalkeeper, season) WHERE a.matches_played >= 5
+),
+s_stats AS (
+  SELECT season, """
+    + ", ".join(f"avg({m}) AS mean_{m}, stddev_pop({m}) AS stddev_{m}" for m in _MS)
+    + """ FROM s_rated GROUP BY season
+),
+s_scored AS (
+  SELECT r.*, """
+    + " + ".join(f"{w} * ((r.{m} - s.mean_{m}) / nullif(s.stddev_{m}, 0))" for m, w in _METRICS)
+    + """ AS overall_score
+  FROM s_rated r JOIN s_stats s USING (season)
+)"""
+)
+SEASON_RATINGS_SQL = with_ctes(
+    "SELECT goalkeeper, season, team, matches_played, " + ", ".join(_MS)
+    + """, overall_score,
+  CAST(rank() OVER (PARTITION BY season ORDER BY overall_score DESC NULLS LAST) AS BIGINT) AS overall_rank
+FROM s_scored""",
+    _raw_cte(), _PARSED_CTE, _FACT_CTE, _SEASON_CTE,
+)
+
+_FMT = {
+    "save_pct": "pct", "psxg_minus_ga": "dec", "crosses_stopped_pct": "pct",
+    "pass_att_p90": "plain", "long_kick_pass_completion_pct": "pct", "def_actions_outside_pen_area_p90": "dec",
+}
+
+
+def _fmt(col: str, kind: str) -> str:
+    if kind == "pct":
+        return f"printf('%.1f%%', {col})"
+    if kind == "dec":
+        return f"printf('%.1f', {col})"
+    return f"CAST({col} AS VARCHAR)"
+
+
+FORMAT_METRICS_SQL = with_ctes(
+    "SELECT goalkeeper, " + ", ".join(f"{_fmt(m, _FMT[m])} AS {m}_text" for m in _MS) + " FROM ratings",
+    *_CORE,
+)
+METRIC_PROFILE_SQL = with_ctes(
+    " UNION ALL ".join(
+        f"SELECT goalkeeper, {i + 1} AS position, '{m}' AS metric, {_fmt(m, _FMT[m])} AS value_text, "
+        f"z_{m} AS z, pct_{m} AS pct FROM ratings"
+        for i, m in enumerate(_MS)
+    ),
+    *_CORE,
+)
+_PROFILE_SEL = """
+top3 AS (
+  SELECT goalkeeper, CAST(row_number() OVER (ORDER BY overall_rank, goalkeeper) AS INTEGER) AS slot
+  FROM ratings WHERE goalkeeper IS NOT NULL AND overall_rank IS NOT NULL
+  ORDER BY overall_rank, goalkeeper LIMIT 3
+),
+chosen AS (
+  SELECT s.request_id, s.goalkeeper, s.slot FROM sel s
+  JOIN comparison_requests r USING (request_id) WHERE len(r.goalkeepers) > 0
+  UNION ALL
+  SELECT r.request_id, t.goalkeeper, t.slot FROM comparison_requests r CROSS JOIN top3 t
+  WHERE r.goalkeepers IS NULL OR len(r.goalkeepers) = 0
+),
+prof AS (
+  """ + " UNION ALL ".join(
+    f"SELECT c.request_id, c.goalkeeper, c.slot, '{m}' AS metric, r.{m} AS value, r.z_{m} AS z, r.pct_{m} AS pct "
+    "FROM chosen c JOIN ratings r USING (goalkeeper)"
+    for m in _MS
+) + """
+)"""
+COMPARISON_PROFILES_SQL = with_ctes(
+    """SELECT p.*, coalesce(nullif(max(abs(z)) OVER (PARTITION BY request_id), 0), 1.0) AS extent FROM prof p""",
+    *_CORE, _SELECTION, _PROFILE_SEL,
+)
+
+_FACT_COLS = [
+    "goalkeeper", "team", "matches_played", "clean_sheets", "ga", "saves",
+    "shots_on_target_against", "save_pct", "psxg_minus_ga", "crosses_faced_p90",
+    "crosses_stopped_pct", "pass_att_p90", "long_kick_pass_completion_pct",
+    "def_actions_outside_pen_area_p90", "avg_distance_def_actions",
+]
+_RATING_COLS = (
+    ["goalkeeper", "team"] + _MS + [f"z_{m}" for m in _MS] + [f"pct_{m}" for m in _MS]
+    + ["overall_score", "overall_rank"]
+)
+
+
+def _layout_values(model: str, cols: list[str]) -> str:
+    return ", ".join(f"('{model}', '{c}', {i + 1})" for i, c in enumerate(cols))
+
+
+_DICT = (
+    "layout AS (SELECT * FROM (VALUES "
+    + _layout_values("fct_goalkeeper_performance", _FACT_COLS) + ", "
+    + _layout_values("mart_goalkeeper_league_ratings", _RATING_COLS)
+    + ") t(model, column_name, position)),\n"
+    "docs AS (SELECT DISTINCT model, column_name, label, description FROM column_docs)"
+)
+COLUMN_DICTIONARY_EXPORT_SQL = (
+    "WITH " + _DICT + """
+SELECT l.model, l.column_name, CAST(l.position AS INTEGER) AS position, d.label, d.description
+FROM layout l LEFT JOIN docs d USING (model, column_name)"""
+)
+LABEL_COLUMNS_SQL = (
+    "WITH " + _DICT + """
+SELECT CAST(l.position AS INTEGER) AS position, l.column_name, coalesce(d.label, l.column_name) AS display_name, d.description
+FROM layout l LEFT JOIN docs d USING (model, column_name)
+WHERE l.model = 'fct_goalkeeper_performance'"""
+)
+MANIFEST_JSON_IO_SQL = (
+    "SELECT player_id, player_slug, player_url, matchlogs_url, last_scraped_date FROM player_manifest"
+)
+PARQUET_EXPORT_SQL = with_ctes(
+    """SELECT 'fct_goalkeeper_performance' AS table_name, 'fct_goalkeeper_performance.parquet' AS path,
+  CAST(count(*) AS BIGINT) AS row_count FROM fact
+UNION ALL SELECT 'mart_goalkeeper_league_ratings', 'mart_goalkeeper_league_ratings.parquet', count(*) FROM ratings""",
+    *_CORE,
+)
+MATERIALIZE_MODELS_SQL = with_ctes(
+    """SELECT 'stg_matchlogs__all' AS model, 'view' AS kind, CAST(count(*) AS BIGINT) AS row_count FROM raw
+UNION ALL SELECT 'stg_matchlogs__parsed', 'view', count(*) FROM parsed
+UNION ALL SELECT 'fct_goalkeeper_performance', 'table', count(*) FROM fact
+UNION ALL SELECT 'mart_goalkeeper_league_ratings', 'table', count(*) FROM ratings""",
+    *_CORE,
+)
+SQL_QUERY_SQL = with_ctes(
+    """SELECT goalkeeper, season, count(*) AS appearances, sum(gk_saves) AS saves
+FROM parsed WHERE competition = 'Premier League' AND minutes_played >= 1
+GROUP BY goalkeeper, season""",
+    _raw_cte(), _PARSED_CTE,
+)
