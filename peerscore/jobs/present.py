@@ -63,7 +63,7 @@ def table_filter_sort(
     if matches_between is not None:
         lo, hi = matches_between
         cond = cond & F.col("matches_played").between(lo, hi)
-    kept = fact.where(F.coalesce(cond, F.lit(False)))
+    kept = fact.where(cond)
     return pr.ordinal_by(kept, [F.col("save_pct").desc_nulls_last(), F.col(KEY).asc()])
 
 

@@ -71,7 +71,7 @@ def ratings(
 
 
 def plain_window_percentiles(rated: DataFrame, keys: list[str], metrics: list[str]) -> DataFrame:
-    """Reference form of the percentiles with one global window per metric.
+    """Plain form of the percentiles with one global window per metric.
 
     Correct but sends every row to one task; kept for small inputs and as
     the yardstick the distributed form is tested against.

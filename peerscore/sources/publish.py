@@ -88,7 +88,9 @@ def condition(column: str, op: str, value) -> Column:
         e = c.isin(list(value))
     else:
         e = ~c.isin(list(value))
-    return F.coalesce(e, F.lit(False))
+    # A NULL value makes the condition NULL, which a filter treats as false;
+    # leaving it uncoalesced keeps the predicate pushable to the file scan.
+    return e
 
 
 def filter_predicate(filters) -> Column | None:
