@@ -97,3 +97,37 @@ def test_csv_sink_round_trip(spark, scratch):
     want = sorted((n[:-4].lower().replace("-", "_"), i, *v) for n, i, *v in rows)
     assert got == want
     assert F is not None
+
+
+def test_load_store_replaces_sources_whole(spark, scratch):
+    from peerscore.schemas import LOG_COLUMNS
+    from peerscore.sources import raw_store
+
+    header = ",".join([f"g{i}" for i in range(9)] + LOG_COLUMNS)
+
+    def lines(folder, name, dates):
+        path = f"data/raw/matchlogs/{folder}/{name}"
+        out = [(path, 1, header)]
+        out += [(path, i + 2, d + "," * 45) for i, d in enumerate(dates)]
+        return out
+
+    rows = (
+        lines("l1", "Ann-A_2025-2026.csv", ["2025-08-01", "2025-08-02"])
+        + lines("l1", "Bo-B_2025-2026.csv", ["2025-08-01"])
+        + lines("l2", "Ann-A_2025-2026.csv", ["2025-08-01", "2025-08-02", "2025-08-09"])
+        + [("data/raw/matchlogs/l2/notes.txt", 1, "not a log")]
+    )
+    table = spark.createDataFrame(rows, "file_path string, line_no int, line string")
+    store = f"{scratch}/store"
+    raw_store.apply_load(spark, table, "l2", store)
+    raw_store.apply_load(spark, table, "l1", store)  # an older load arriving late
+    first = sorted(map(tuple, raw_store.read_raw(spark, store).select("source_table", "date").collect()))
+    raw_store.apply_load(spark, table, "l1", store)
+    raw_store.apply_load(spark, table, "l2", store)
+    again = sorted(map(tuple, raw_store.read_raw(spark, store).select("source_table", "date").collect()))
+    assert first == again == [
+        ("ann_a_2025_2026", "2025-08-01"), ("ann_a_2025_2026", "2025-08-02"), ("ann_a_2025_2026", "2025-08-09"),
+        ("bo_b_2025_2026", "2025-08-01"),
+    ]
+    report = {r["source_table"]: (r["files_replaced"], r["row_count"]) for r in raw_store.source_report(spark, store).collect()}
+    assert report == {"ann_a_2025_2026": (1, 3), "bo_b_2025_2026": (0, 1)}
