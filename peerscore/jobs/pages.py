@@ -76,9 +76,22 @@ def page_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def matchlog_page_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw text match-log rows of every stored log page."""
+    """Raw text match-log rows of every stored log page.
+
+    Also writes the status of each page (``page_status/``) and one headed
+    CSV per player and season from the latest ok page (``matchlogs/``).
+    """
     pages = _logs(spark, data_dir)
-    return pg.page_rows(pages)
+    ex = materialize(spark, html.extract_tables(pages), "extracted")
+    status = pg.page_status(pages, ex)
+    root = work_root(spark)
+    status.write.parquet(f"{root}/page_status")
+    name = F.concat(pg.slug_from_url(F.col("url")), F.lit("_"), pg.season_from_url(F.col("url")), F.lit(".csv"))
+    chosen = pg.latest_ok_pages(pages, spark.read.parquet(f"{root}/page_status"), name)
+    rows = pg.page_rows(pages, ex)
+    named = rows.join(chosen, "page_id", "left_semi").join(pages.select("page_id", name.alias("file_name")), "page_id")
+    write_log_csvs(named, f"{root}/matchlogs")
+    return rows
 
 
 def _current_page_rows(spark: SparkSession, pages: DataFrame, key) -> tuple[DataFrame, DataFrame]:

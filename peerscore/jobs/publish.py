@@ -131,10 +131,16 @@ def _model_columns(spark: SparkSession, data_dir: str) -> list[tuple[str, list[s
 
 
 def label_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Display name and description of each fact column from the dictionary."""
+    """Display name and description of each fact column from the dictionary.
+
+    The fact table is also stored with each label and description as column
+    metadata (``labelled_fact/``), which Parquet keeps.
+    """
     docs = read_table(spark, data_dir, "column_docs")
-    fact_cols = performance_fact(parsed_logs(spark, data_dir)).columns
-    return lb.display_names(lb.model_dictionary(docs, [(MODEL_FACT, fact_cols)]))
+    fact = fact_table(spark, data_dir)
+    labels = lb.label_map(docs, MODEL_FACT, fact.columns)
+    lb.with_column_metadata(fact, labels).write.parquet(work_root(spark) + "/labelled_fact")
+    return lb.display_names(lb.model_dictionary(docs, [(MODEL_FACT, fact.columns)]))
 
 
 def column_dictionary_export(spark: SparkSession, data_dir: str) -> DataFrame:

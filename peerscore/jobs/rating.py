@@ -10,8 +10,10 @@ from ..operators.present import ordinal_by
 from ..operators.ranking import approx_long_percentiles, long_percentiles, with_rank
 from ..plans import fact as fp
 from ..plans import ratings as rp
+from ..operators import audit
 from ..preset import GOALKEEPER
-from .common import fact_table, materialize, parsed_logs, ratings_table
+from ..schemas import MODEL_FACT, MODEL_RATINGS
+from .common import fact_table, materialize, parsed_logs, ratings_table, work_root
 
 M = GOALKEEPER
 
@@ -70,8 +72,20 @@ def attach_latest_team(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def performance_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 15-column per-goalkeeper fact table."""
-    return fact_table(spark, data_dir)
+    """The 15-column per-goalkeeper fact table, written with its key checks.
+
+    The table is written to ``fct_goalkeeper_performance/`` and the NULL
+    counts of goalkeeper and team to ``fact_checks/`` below this run's folder.
+    """
+    return _write_checked(spark, fact_table(spark, data_dir), MODEL_FACT)
+
+
+def _write_checked(spark: SparkSession, df: DataFrame, model: str) -> DataFrame:
+    root = work_root(spark)
+    df.write.parquet(f"{root}/{model}")
+    stored = spark.read.parquet(f"{root}/{model}")
+    audit.not_null_counts(stored, model, ["goalkeeper", "team"]).write.parquet(f"{root}/{model}_checks")
+    return stored
 
 
 def fact_ordering(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,8 +140,8 @@ def overall_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def league_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 22-column league ratings table."""
-    return ratings_table(spark, data_dir)
+    """The 22-column league ratings table, written with its key checks."""
+    return _write_checked(spark, ratings_table(spark, data_dir), MODEL_RATINGS)
 
 
 def season_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
