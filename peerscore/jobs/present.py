@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import present as pr
-from ..plans import fact as fp
 from ..preset import GOALKEEPER
 from .common import fact_table, parsed_logs, ratings_table, read_table
 
@@ -154,6 +153,3 @@ def display_table(spark: SparkSession, data_dir: str) -> DataFrame:
     shown = pr.adaptive_rounding(r).withColumn(KEY, pr.title_case(F.col(KEY)))
     return rename_to_labels(shown, label_map(docs, "mart_goalkeeper_league_ratings", r.columns))
 
-
-def fact_order_columns(fact: DataFrame):
-    return fp.fact_order(fact)

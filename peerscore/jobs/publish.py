@@ -5,14 +5,12 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators import audit
 from ..operators import labels as lb
-from ..plans.fact import performance_fact
 from ..schemas import MODEL_ALL, MODEL_FACT, MODEL_PARSED, MODEL_RATINGS
 from ..sources import publish as pub
-from .common import fact_table, parsed_logs, raw_logs, ratings_table, read_table, work_root
+from .common import fact_table, parsed_logs, raw_logs, read_table, work_root
 
 PUBLISH_FILTER = [
     [("matches_played", ">=", 30), ("save_pct", ">", 70)],
@@ -123,13 +121,6 @@ def sql_query(spark: SparkSession, data_dir: str, sql: str = EXPLORE_SQL, args=(
     return spark.sql(sql, args=list(args))
 
 
-def _model_columns(spark: SparkSession, data_dir: str) -> list[tuple[str, list[str]]]:
-    fact = performance_fact(parsed_logs(spark, data_dir))
-    from ..plans.ratings import ratings
-
-    return [(MODEL_FACT, fact.columns), (MODEL_RATINGS, ratings(fact).columns)]
-
-
 def label_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Display name and description of each fact column from the dictionary.
 

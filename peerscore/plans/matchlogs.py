@@ -97,11 +97,3 @@ def parse(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
         F.col("gk_clean_sheets"), F.col("minutes_played"), F.col("gk_goals_against")
     )
     return stage2.withColumn("gk_clean_sheets", cs)
-
-
-def conformed_layout(spark) -> DataFrame:
-    """Position, name, type and raw source column of each parsed column."""
-    rows = [(i + 1, n, t, s) for i, (n, t, s) in enumerate(PARSED_COLUMNS)]
-    return spark.createDataFrame(
-        rows, "position int, column_name string, data_type string, source_column string"
-    )

@@ -14,7 +14,6 @@ from html.parser import HTMLParser
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 LINK_SCHEMA = "page_id bigint, position int, href string"
 TABLE_SCHEMA = (

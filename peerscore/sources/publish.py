@@ -8,7 +8,6 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.timefmt import HISTORY_STAMP
 
 
 def write_counted(df: DataFrame, path: str, mode: str = "errorifexists") -> int:

@@ -1,8 +1,5 @@
 """Column helpers against the Python behaviour they reproduce."""
 
-import datetime
-
-import pytest
 from pyspark.sql import functions as F
 
 from peerscore.functions.numeric import rounded_ratio, sentinel_int, sentinel_valid, whole_or_null
@@ -68,4 +65,3 @@ def test_trim_and_prefix(spark):
     df = spark.createDataFrame([("\t  a b  ",)], "s string")
     assert df.select(trim_unicode(F.col("s"))).first()[0] == "a b"
     assert normalize_prefix("public") == "public/" and normalize_prefix("") == "" and normalize_prefix("p//") == "p/"
-    assert datetime is not None and pytest is not None

@@ -4,7 +4,6 @@ import datetime
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from peerscore.operators.labels import with_column_metadata
 from peerscore.sources import log_lines as ll
@@ -96,7 +95,6 @@ def test_csv_sink_round_trip(spark, scratch):
     got = sorted((r["source_table"], r["line_no"] - 1, *[r[c] for c in LOG_COLUMNS]) for r in raw.collect())
     want = sorted((n[:-4].lower().replace("-", "_"), i, *v) for n, i, *v in rows)
     assert got == want
-    assert F is not None
 
 
 def test_load_store_replaces_sources_whole(spark, scratch):

@@ -1,10 +1,11 @@
-"""A hand-worked league of five keepers, from raw rows to ratings."""
+"""A hand-worked league of five keepers, from raw rows to ratings.
+
+The keepers, teams and match rows are made up for the test.
+"""
 
 import datetime
 
 import pytest
-from pyspark.sql import functions as F
-
 from peerscore.plans.fact import performance_fact
 from peerscore.plans.matchlogs import parse
 from peerscore.plans.ratings import ratings
@@ -149,4 +150,3 @@ def test_latest_team_ties_go_to_greatest_name(spark):
             for t in ["Alpha", "Zulu", None]]
     f = performance_fact(parse(raw_frame(spark, rows))).first()
     assert f["team"] == "Zulu"
-    assert F is not None
