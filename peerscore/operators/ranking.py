@@ -102,12 +102,18 @@ def with_rank(
     by = list(by or [])
     ranked, groups = value_ranks(df, value, by, descending, buckets)
     v = -F.col(value) if descending else F.col(value)
-    left = df.withColumn(_V, v.cast("double")).alias("l")
+    keyed = df.withColumn(_V, v.cast("double"))
+    # Rows without a value never match a ranked value; keeping them out of
+    # the join stops them from piling into the one shuffle partition that
+    # NULL keys hash to.
+    missing = keyed.where(F.col(_V).isNull()).withColumn("_less", F.lit(None).cast("bigint"))
+    left = keyed.where(F.col(_V).isNotNull()).alias("l")
     r = ranked.alias("r")
     on = F.col(f"l.{_V}") == F.col(f"r.{_V}")
     for k in by:
         on = on & F.col(f"l.{k}").eqNullSafe(F.col(f"r.{k}"))
-    joined = left.join(r, on, "left").select("l.*", F.col("r._less").alias("_less"))
+    joined = left.join(r, on, "left").select("l.*", F.col("r._less").cast("bigint").alias("_less"))
+    joined = joined.unionByName(missing)
 
     sizes = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
     per_group = sizes.join(groups, by, "left") if by else sizes.crossJoin(groups)
