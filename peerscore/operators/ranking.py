@@ -78,7 +78,7 @@ def value_ranks(
         *by, "_b", F.coalesce(F.sum("_bt").over(prior_w), F.lit(0)).alias("_off")
     )
     ranked = within.join(F.broadcast(offsets), [*by, "_b"]).select(
-        *by, _V, (F.col("_off") + F.col("_within")).alias("_less")
+        *by, _V, "_c", (F.col("_off") + F.col("_within")).alias("_less")
     )
     groups = totals.groupBy(*by).agg(F.sum("_bt").alias("_nonnull"))
     return ranked, groups
@@ -92,12 +92,16 @@ def with_rank(
     descending: bool = False,
     buckets: int | None = None,
     count_out: str | None = None,
+    hot_rows: int | None = None,
+    max_salts: int = 1024,
 ) -> DataFrame:
     """Add ``out`` = 1 + rows of the same group with a strictly smaller value.
 
     With ``descending`` the comparison is strictly greater. NULL values get
     1 + the number of non-NULL values of their group. ``count_out`` adds the
-    group's row count (NULLs included).
+    group's row count (NULLs included). ``hot_rows`` turns on explicit
+    salting of values held by more rows than that in the join back to the
+    rows; without it the join relies on adaptive skew splitting.
     """
     by = list(by or [])
     ranked, groups = value_ranks(df, value, by, descending, buckets)
@@ -108,13 +112,45 @@ def with_rank(
     # NULL keys hash to.
     missing = keyed.where(F.col(_V).isNull()).withColumn("_less", F.lit(None).cast("bigint"))
     left = keyed.where(F.col(_V).isNotNull()).alias("l")
-    r = ranked.alias("r")
-    on = F.col(f"l.{_V}") == F.col(f"r.{_V}")
+    if hot_rows is None:
+        r = ranked.alias("r")
+        on = F.col(f"l.{_V}") == F.col(f"r.{_V}")
+        for k in by:
+            on = on & F.col(f"l.{k}").eqNullSafe(F.col(f"r.{k}"))
+        joined = left.join(r, on, "left").select(
+            *[F.col(f"l.{c}") for c in keyed.columns], F.col("r._less").cast("bigint").alias("_less")
+        )
+        return _finish(joined.unionByName(missing), df, by, groups, out, count_out)
+    # A value held by more than ``hot_rows`` rows is split over several
+    # salts: its ranked row is repeated once per salt and its rows pick a
+    # salt by hash, so no join task receives all of them. Only the hot list
+    # is broadcast; it has at most (rows / hot_rows) entries.
+    hot = ranked.where(F.col("_c") > F.lit(hot_rows)).select(
+        *by, _V, F.least(F.ceil(F.col("_c") / F.lit(hot_rows)), F.lit(max_salts)).cast("int").alias("_salts")
+    )
+    hot_cond = F.col(f"l.{_V}") == F.col(f"h.{_V}")
+    for k in by:
+        hot_cond = hot_cond & F.col(f"l.{k}").eqNullSafe(F.col(f"h.{k}"))
+    salts = F.coalesce(F.col("h._salts"), F.lit(1))
+    left = left.join(F.broadcast(hot).alias("h"), hot_cond, "left").select(
+        "l.*", F.pmod(F.xxhash64(*[F.col(f"l.{c}") for c in keyed.columns]), salts).cast("int").alias("_salt")
+    ).alias("l")
+    r_hot = ranked.alias("r").join(hot.alias("h"), [F.col(f"r.{_V}") == F.col(f"h.{_V}")] + [
+        F.col(f"r.{k}").eqNullSafe(F.col(f"h.{k}")) for k in by
+    ], "left").select("r.*", F.col("h._salts"))
+    r = r_hot.withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1))
+    ).alias("r")
+    on = (F.col(f"l.{_V}") == F.col(f"r.{_V}")) & (F.col("l._salt") == F.col("r._salt"))
     for k in by:
         on = on & F.col(f"l.{k}").eqNullSafe(F.col(f"r.{k}"))
-    joined = left.join(r, on, "left").select("l.*", F.col("r._less").cast("bigint").alias("_less"))
-    joined = joined.unionByName(missing)
+    joined = left.join(r, on, "left").select(
+        *[F.col(f"l.{c}") for c in keyed.columns], F.col("r._less").cast("bigint").alias("_less")
+    )
+    return _finish(joined.unionByName(missing), df, by, groups, out, count_out)
+
 
+def _finish(joined: DataFrame, df: DataFrame, by: list[str], groups: DataFrame, out: str, count_out: str | None) -> DataFrame:
     sizes = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
     per_group = sizes.join(groups, by, "left") if by else sizes.crossJoin(groups)
     per_group = per_group.select(

@@ -81,3 +81,14 @@ def test_sketch_percentiles_within_one_point(spark):
             assert abs(approx[k] - e) <= 1.0
     ordered = sorted((v, approx[k]) for k, v in values.items() if v is not None)
     assert all(a[1] <= b[1] for a, b in zip(ordered, ordered[1:]))
+
+
+def test_salted_hot_values_rank_the_same(spark):
+    # a third of all rows share one value, split over several salts
+    rows = [(i, "a" if i % 2 else "b", 1.0 if i % 3 == 0 else float(i % 40)) for i in range(600)]
+    df = spark.createDataFrame(rows, "id int, g string, v double")
+    got = with_rank(df, "v", "r", by=["g"], buckets=4, hot_rows=10)
+    w = Window.partitionBy("g").orderBy(F.col("v").asc_nulls_last())
+    want = df.withColumn("r", F.rank().over(w).cast("bigint"))
+    assert sorted(got.select("id", "r").collect()) == sorted(want.select("id", "r").collect())
+    assert got.count() == 600
