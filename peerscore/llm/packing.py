@@ -15,7 +15,10 @@ in it by their rank among the documents of the same length.
 from __future__ import annotations
 
 import os
+import re
+from collections import ChainMap
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,55 +26,105 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..storage import stored
-from .hashing import text_bytes
+from .hashing import row_groups, text_bytes
 
 BINS = 256
 SLICES = 512
 
 
-def word_tokenizer(path: str):
-    """Token ids of a text by a tokenizer that never joins two words.
+class WordTokenizer:
+    """Token ids of texts, by a BPE tokenizer whose tokens never span two words.
 
-    Each distinct word is tokenised once per task. Strings of special tokens
-    in a text are ordinary text.
+    Common words are tokenised once per Python worker. A word of Latin letters
+    with punctuation after it is split here, and such pieces are encoded
+    together; any other word goes through the whole tokenizer. Strings of
+    special tokens in a text are ordinary text.
     """
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    known: dict[bytes, bytes] = {}
-
-    def encode(texts: list[bytes], end: int) -> list[bytes]:
-        words = [t.split() for t in texts]
-        new = list({w for ws in words for w in ws if w not in known})
-        if len(known) > 1_000_000:
-            known.clear()
-            new = list({w for ws in words for w in ws})
-        for start in range(0, len(new), 20_000):
-            part = new[start : start + 20_000]
-            for word, found in zip(part, tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)):
-                known[word] = np.array(found.ids, np.uint32).tobytes()
-        last = np.uint32(end).tobytes()
+
+    _plain = re.compile(r"([a-zß-öø-ÿ]*)([!-&(-/:-@\[-`{-~]*)")
+    _room = 1_000_000
+
+    def __init__(self, path: str):
+        from tokenizers import Tokenizer, pre_tokenizers
+
+        self._whole = Tokenizer.from_file(path)
+        self._whole.encode_special_tokens = True
+        self._pieces = Tokenizer.from_file(path)
+        self._pieces.encode_special_tokens = True
+        self._pieces.normalizer = None
+        self._pieces.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        vocabulary = self._whole.get_vocab()
+        self._closes = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self._known: dict[bytes, bytes] = {}
+
+    def _encode_pieces(self, pieces: list[str]) -> dict[str, bytes]:
+        ids = np.array(self._pieces.encode_batch_fast([" ".join(pieces)], add_special_tokens=False)[0].ids, np.uint16)
+        ends = (2 * (np.flatnonzero(self._closes[ids]) + 1)).tolist()
+        raw = ids.tobytes()
+        return {piece: raw[a:b] for piece, a, b in zip(pieces, [0, *ends], ends, strict=False)}
+
+    def _encode_words(self, words: list[bytes]) -> dict[bytes, bytes]:
+        split = {w: self._plain.fullmatch(w.decode().lower()) for w in words}
+        pieces = list({p for m in split.values() if m for p in m.groups() if p})
+        of_piece = {"": b""} | (self._encode_pieces(pieces) if pieces else {})
+        odd = [w for w, m in split.items() if not m]
+        found = {w: of_piece[m[1]] + of_piece[m[2]] for w, m in split.items() if m}
+        for w, encoded in zip(odd, self._whole.encode_batch_fast([w.decode() for w in odd], add_special_tokens=False)):
+            found[w] = np.array(encoded.ids, np.uint16).tobytes()
+        return found
+
+    def encode(self, texts: list[bytes], end: int) -> list[bytes]:
+        """Unsigned 16-bit ids of each text, then ``end``."""
+        known, words = self._known, [t.split() for t in texts]
+        new = self._encode_words(list({w for ws in words for w in ws if w not in known}))
+        if len(known) < self._room:
+            known.update(new)
+        else:
+            known = ChainMap(new, known)
+        last = np.uint16(end).tobytes()
         return [b"".join([*map(known.__getitem__, ws), last]) for ws in words]
 
-    return encode
+
+@cache
+def word_tokenizer(path: str) -> WordTokenizer:
+    return WordTokenizer(path)
 
 
 def _tokenize(path: str, end: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encode = word_tokenizer(path)
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
-                data, offsets = text_bytes(part.column(1))
-                data = data.tobytes()
-                ids = encode([data[a:b] for a, b in zip(offsets[:-1], offsets[1:])], end)
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(ids, pa.binary())], ["doc_id", "doc_tokens", "ids"])
+            data, offsets = text_bytes(batch.column(1))
+            for first, last in row_groups(offsets):
+                part = data[offsets[first] : offsets[last]].tobytes()
+                at = (offsets[first : last + 1] - offsets[first]).tolist()
+                ids = word_tokenizer(path).encode([part[a:b] for a, b in zip(at, at[1:])], end)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(first, last - first), pa.array([len(i) // 2 for i in ids], pa.int64()), pa.array(ids, pa.binary())], ["doc_id", "doc_tokens", "ids"]
+                )
 
     return run
 
 
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per piece, with its ids as unsigned 32-bit numbers."""
+    for batch in batches:
+        for row in range(0, batch.num_rows, 500):
+            part = batch.slice(row, 500)
+            places, rows, ids = part.column("places"), [], []
+            for i, (stored_ids, spans) in enumerate(zip(part.column("ids"), places)):
+                whole = np.frombuffer(stored_ids.as_buffer(), np.uint16)
+                for span in spans.as_py():
+                    rows.append((i, *span.values()))
+                    ids.append(whole[span["start"] : span["start"] + span["length"]].astype(np.uint32).tobytes())
+            of, start, length, sequence, offset = np.array(rows, np.int64).reshape(-1, 5).T
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id").take(pa.array(of)), *map(pa.array, (start, length)), pa.array(ids, pa.binary()), part.column("doc_tokens").take(pa.array(of)), *map(pa.array, (sequence, offset))],
+                ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"],
+            )
+
+
 def least_squares(a: np.ndarray, b: np.ndarray, steps: int = 1000) -> np.ndarray:
     """The x >= 0 that brings ``a @ x`` closest to ``b`` (active-set method)."""
     x, active = np.zeros(a.shape[1]), np.zeros(a.shape[1], bool)
@@ -157,7 +210,8 @@ def pack(docs: DataFrame, tokenizer_path: str, window: int = 4096, end_token: in
     piece, and the pieces of a sequence follow each other without a gap. A
     null or empty text is a document of one token. Rows that repeat an id are
     packed separately. Other columns are ignored; an empty table gives no
-    pieces. ``window`` must be a multiple of 256.
+    pieces. ``window`` must be a multiple of 256, and the vocabulary must have
+    at most 65,536 tokens.
     """
     spark, unit = docs.sparkSession, window // BINS
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
@@ -201,6 +255,5 @@ def pack(docs: DataFrame, tokenizer_path: str, window: int = 4096, end_token: in
         f"i -> struct(i * {window} as start, {window}L as length, first_full + i as sequence_id, 0L as offset))"
     )
     rest = F.expr(f"transform(coalesce(ends, array()), e -> struct((doc_tokens div {window}) * {window} + e.skip as start, e.length as length, e.sequence_id as sequence_id, e.offset as offset))")
-    return joined.select("doc_id", "doc_tokens", "ids", F.explode(F.concat(whole, rest)).alias("p")).select(
-        "doc_id", "p.start", "p.length", F.expr("substring(ids, cast(p.start * 4 + 1 as int), cast(p.length * 4 as int))").alias("ids"), "doc_tokens", "p.sequence_id", "p.offset"
-    )
+    cut = joined.select("doc_id", "doc_tokens", "ids", F.concat(whole, rest).alias("places"))
+    return cut.mapInArrow(_cut, "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
