@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .mixing import mix
 from .near_duplicates import near_duplicates
 from .packing import pack
 
@@ -28,3 +29,9 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose five-word shingles agree by 85 % or more."""
     return near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of each document that a mixture with source weights 5, 2 and 1 takes."""
+    mixed = mix(_table(spark, data_dir, "documents"))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
