@@ -21,8 +21,8 @@ _BASE = 0x9E3779B97F4A7C13
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _STEPS = _RNG.integers(0, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True
 
@@ -109,7 +109,7 @@ def shingle_sets(column: pa.Array, size: int = 5) -> Iterator[np.ndarray]:
     """
     data, offsets = text_bytes(column)
     for first, last in row_groups(offsets):
-        part, at = _LOWER[data[offsets[first] : offsets[last]]], offsets[first : last + 1] - offsets[first]
+        part, at = LOWER[data[offsets[first] : offsets[last]]], offsets[first : last + 1] - offsets[first]
         if last - first == 1:
             spans = [(piece, *word_spans(piece, np.array([0, len(piece)]))) for piece in _pieces(part)]
             words = np.concatenate([Substrings(piece).hashes(start, end) for piece, start, end in spans])

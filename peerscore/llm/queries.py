@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .language import identify, page_captures
 from .mixing import mix
 from .near_duplicates import near_duplicates
 from .packing import pack
@@ -35,3 +36,12 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of each document that a mixture with source weights 5, 2 and 1 takes."""
     mixed = mix(_table(spark, data_dir, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def identified_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document and web page; documents come with their source as host."""
+    documents = _table(spark, data_dir, "documents")
+    none = F.lit(None).cast("string")
+    texts = documents.select("doc_id", F.lit(None).cast("long").alias("page_id"), "text", none.alias("declared"), none.alias("suffix"), F.col("source").alias("host"))
+    pages = page_captures(_table(spark, data_dir, "pages")).withColumn("doc_id", F.lit(None).cast("long"))
+    return identify(texts.unionByName(pages), documents.select("text", "lang"), ["doc_id", "page_id"])
