@@ -11,6 +11,7 @@ from .language import identify, page_captures
 from .mixing import mix
 from .near_duplicates import near_duplicates
 from .packing import pack
+from .repeated_lines import remove_repeated_lines
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -45,3 +46,8 @@ def identified_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     texts = documents.select("doc_id", F.lit(None).cast("long").alias("page_id"), "text", none.alias("declared"), none.alias("suffix"), F.col("source").alias("host"))
     pages = page_captures(_table(spark, data_dir, "pages")).withColumn("doc_id", F.lit(None).cast("long"))
     return identify(texts.unionByName(pages), documents.select("text", "lang"), ["doc_id", "page_id"])
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that an earlier line repeats within two edits."""
+    return remove_repeated_lines(_table(spark, data_dir, "documents"))
