@@ -18,13 +18,14 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def _tokenizer() -> str:
+def word_tokenizer_path() -> str:
+    """The tokenizer file in the folder named by TOKENIZER_DIR."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 4096 tokens."""
-    pieces = pack(_table(spark, data_dir, "documents"), _tokenizer())
+    pieces = pack(_table(spark, data_dir, "documents"), word_tokenizer_path())
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
