@@ -23,8 +23,8 @@ _STEPS = _RNG.integers(0, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[32, 9, 10, 11, 12, 13]] = True
+SPACE = np.zeros(256, dtype=bool)
+SPACE[[32, 9, 10, 11, 12, 13]] = True
 
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
@@ -77,7 +77,7 @@ def row_groups(offsets: np.ndarray, limit: int = CHUNK_BYTES) -> Iterator[tuple[
 
 def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of the words (runs without ASCII white space); none spans two rows."""
-    solid = ~_SPACE[data]
+    solid = ~SPACE[data]
     opens = solid.copy()
     opens[1:] &= ~solid[:-1]
     inner = offsets[(offsets > 0) & (offsets < len(data))]
@@ -93,7 +93,7 @@ def _pieces(data: np.ndarray) -> Iterator[np.ndarray]:
     """Cut one long text at white space into pieces of about a chunk."""
     start = 0
     while len(data) - start > 2 * CHUNK_BYTES:
-        gaps = np.flatnonzero(_SPACE[data[start + CHUNK_BYTES : start + 2 * CHUNK_BYTES]])
+        gaps = np.flatnonzero(SPACE[data[start + CHUNK_BYTES : start + 2 * CHUNK_BYTES]])
         if not len(gaps):
             break
         yield data[start : start + CHUNK_BYTES + gaps[0]]

@@ -7,10 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .close_vectors import close_vectors
 from .language import identify, page_captures
 from .mixing import mix
 from .near_duplicates import near_duplicates
 from .packing import pack
+from .quality import judge
 from .repeated_lines import remove_repeated_lines
 
 
@@ -52,3 +54,13 @@ def identified_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that an earlier line repeats within two edits."""
     return remove_repeated_lines(_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings of one label with a cosine of 0.98 or more."""
+    return close_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality counts, perplexity and verdict of every document."""
+    return judge(_table(spark, data_dir, "documents"))

@@ -56,7 +56,7 @@ def within(a: bytes, b: bytes, edits: int) -> bool:
     return score <= edits
 
 
-def _spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+def line_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     """Row, number, start and end of each line."""
     breaks = np.flatnonzero(data == NEWLINE)
     rows = np.concatenate([np.arange(len(offsets) - 1), np.searchsorted(offsets, breaks, "right") - 1])
@@ -75,7 +75,7 @@ def _line_hashes(least_bytes: int):
             data, offsets = text_bytes(batch.column(2))
             for first, last in row_groups(offsets):
                 part = data[offsets[first] : offsets[last]]
-                rows, numbers, starts, ends = _spans(part, offsets[first : last + 1] - offsets[first])
+                rows, numbers, starts, ends = line_spans(part, offsets[first : last + 1] - offsets[first])
                 long = ends - starts >= least_bytes
                 hashes = Substrings(part).hashes(starts[long], ends[long]).view(np.int64)
                 at = pa.array(first + rows[long])
@@ -99,7 +99,7 @@ def _line_keys(edits: int, least_bytes: int):
             data, offsets = text_bytes(batch.column(0))
             for first, last in row_groups(offsets):
                 part = data[offsets[first] : offsets[last]]
-                _, _, starts, ends = _spans(part, offsets[first : last + 1] - offsets[first])
+                _, _, starts, ends = line_spans(part, offsets[first : last + 1] - offsets[first])
                 long = ends - starts >= least_bytes
                 starts, ends = starts[long], ends[long]
                 if not len(starts):
