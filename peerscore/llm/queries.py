@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from .close_vectors import close_vectors
 from .language import identify, page_captures
+from .main_text import main_text
 from .mixing import mix
 from .near_duplicates import near_duplicates
 from .packing import pack
 from .quality import judge
 from .repeated_lines import remove_repeated_lines
+from .surrogates import replace_private
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -64,3 +66,17 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality counts, perplexity and verdict of every document."""
     return judge(_table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page, and its length in characters."""
+    texts = main_text(_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def documents_without_private_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with surrogates for personal data and secrets.
+
+    The key comes from SURROGATE_KEY; without it, surrogates can be traced back.
+    """
+    return replace_private(_table(spark, data_dir, "documents"), os.environ.get("SURROGATE_KEY", "unset"))
