@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import tempfile
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ..plans.fact import performance_fact
 from ..plans.matchlogs import parse
 from ..plans.ratings import ratings
 from ..sources.log_lines import load_raw
+from ..storage import run_folder, stored
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -37,21 +35,8 @@ def fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Reliable checkpoint of ``df`` in the shared checkpoint folder."""
-    ensure_checkpoint_dir(spark)
-    return df.checkpoint(eager=True)
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Use spark.checkpoint.dir; in local mode without it, a local folder."""
-    if spark.sparkContext.getCheckpointDir():
-        return
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder")
-        base = tempfile.mkdtemp(prefix="peerscore-")
-    spark.sparkContext.setCheckpointDir(base)
+    """``df`` stored once as Parquet in the shared folder."""
+    return stored(df)
 
 
 def ratings_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,11 +44,5 @@ def ratings_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def work_root(spark: SparkSession) -> str:
-    """A fresh folder for this run's outputs, below the shared checkpoint folder.
-
-    On a cluster ``spark.checkpoint.dir`` must name shared storage. In local
-    mode without that setting a local temporary folder is used instead.
-    """
-    ensure_checkpoint_dir(spark)
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    return f"{base.rstrip('/')}/peerscore-runs/{uuid.uuid4().hex}"
+    """A fresh folder for this run's outputs, in the cluster's shared folder."""
+    return run_folder(spark)

@@ -57,13 +57,6 @@ def _whole(c: str) -> str:
     return f"(CASE WHEN {n} = floor({n}) THEN CAST({n} AS BIGINT) END)"
 
 
-_COUNT_COLS = [
-    "gk_shots_on_target_against", "gk_goals_against", "gk_saves", "gk_pens_att", "gk_pens_allowed",
-    "gk_pens_saved", "gk_pens_missed", "gk_passes_launched", "gk_passes_completed_launched",
-    "gk_passes", "gk_passes_throws", "gk_goal_kicks", "gk_crosses", "gk_crosses_stopped",
-    "gk_def_actions_outside_pen_area",
-]
-_DOUBLE_COLS = ["gk_psxg", "gk_passes_length_avg", "gk_goal_kick_length_avg", "gk_avg_distance_def_actions"]
 _MINUTES = "(CASE WHEN minutes = 'Match Report' THEN 0 ELSE CAST(" + _whole("minutes") + " AS INTEGER) END)"
 
 _PARSED_CTE = f"""
@@ -100,49 +93,6 @@ parsed AS (
   FROM raw
 )"""
 
-_R2 = "(round(({x}) * 100.0) / 100.0)"
-
-
-def _ratio(num: str, den: str) -> str:
-    """Exact ratio of whole-number sums rounded to 3 places, halves away from zero."""
-    n, d = f"sum({num})", f"sum({den})"
-    mag = f"((abs({n}) * 2000 + abs({d})) // (2 * abs({d})))"
-    sign = f"(CASE WHEN ({n} < 0) <> ({d} < 0) THEN -1 ELSE 1 END)"
-    return f"(CASE WHEN {d} <> 0 THEN CAST({sign} * {mag} AS DOUBLE) / 1000.0 END)"
-
-
-_FACT_CTE = f"""
-apps AS (
-  SELECT * EXCLUDE (file_path, line_no) FROM parsed WHERE minutes_played > 0 AND competition = 'Premier League'
-),
-latest AS (
-  SELECT goalkeeper, match_date, team FROM (
-    SELECT goalkeeper, match_date, team,
-      row_number() OVER (PARTITION BY goalkeeper ORDER BY match_date DESC NULLS LAST, team DESC NULLS LAST) AS rn
-    FROM apps) WHERE rn = 1
-),
-agg AS (
-  SELECT goalkeeper,
-    count(*) AS matches_played,
-    sum(gk_clean_sheets) AS clean_sheets,
-    sum(gk_goals_against) AS ga,
-    sum(gk_saves) AS saves,
-    sum(gk_shots_on_target_against) AS shots_on_target_against,
-    {_ratio('gk_saves', 'gk_shots_on_target_against')} * 100 AS save_pct,
-    {_R2.format(x='sum(gk_psxg) - sum(gk_goals_against)')} AS psxg_minus_ga,
-    {_ratio('gk_crosses', 'minutes_played')} * 90 AS crosses_faced_p90,
-    {_ratio('gk_crosses_stopped', 'gk_crosses')} * 100 AS crosses_stopped_pct,
-    {_ratio('gk_passes', 'minutes_played')} * 90 AS pass_att_p90,
-    {_ratio('gk_passes_completed_launched', 'gk_passes_launched')} * 100 AS long_kick_pass_completion_pct,
-    {_ratio('gk_def_actions_outside_pen_area', 'minutes_played')} * 90 AS def_actions_outside_pen_area_p90,
-    sum(gk_def_actions_outside_pen_area * gk_avg_distance_def_actions)
-      / nullif(CAST(sum(gk_def_actions_outside_pen_area) AS DOUBLE), 0) AS avg_distance_def_actions
-  FROM apps GROUP BY goalkeeper
-),
-fact AS (
-  SELECT a.goalkeeper, l.team, a.* EXCLUDE (goalkeeper)
-  FROM agg a LEFT JOIN latest l USING (goalkeeper)
-)"""
 
 _METRICS = [
     ("save_pct", 0.20),
@@ -154,46 +104,6 @@ _METRICS = [
 ]
 _MS = [m for m, _ in _METRICS]
 
-_RATINGS_CTE = (
-    """
-rated AS (
-  SELECT goalkeeper, team, """
-    + ", ".join(_MS)
-    + """ FROM fact WHERE matches_played >= 5
-),
-stats AS (
-  SELECT """
-    + ", ".join(f"avg({m}) AS mean_{m}, stddev_pop({m}) AS stddev_{m}" for m in _MS)
-    + """ FROM rated
-),
-zs AS (
-  SELECT r.*, """
-    + ", ".join(f"(r.{m} - s.mean_{m}) / nullif(s.stddev_{m}, 0) AS z_{m}" for m in _MS)
-    + """ FROM rated r CROSS JOIN stats s
-),
-pcts AS (
-  SELECT *, """
-    + ", ".join(f"percent_rank() OVER (ORDER BY {m} ASC NULLS LAST) * 100 AS pct_{m}" for m in _MS)
-    + """ FROM zs
-),
-scored AS (
-  SELECT *, """
-    + " + ".join(f"{w} * z_{m}" for m, w in _METRICS)
-    + """ AS overall_score FROM pcts
-),
-ratings AS (
-  SELECT goalkeeper, team, """
-    + ", ".join(_MS)
-    + ", "
-    + ", ".join(f"z_{m}" for m in _MS)
-    + ", "
-    + ", ".join(f"pct_{m}" for m in _MS)
-    + """, overall_score,
-    CAST(rank() OVER (ORDER BY overall_score DESC NULLS LAST) AS BIGINT) AS overall_rank
-  FROM scored
-)"""
-)
-
 
 def with_ctes(body: str, *ctes: str) -> str:
     return "WITH " + ",".join(ctes) + "\n" + body
@@ -201,13 +111,8 @@ def with_ctes(body: str, *ctes: str) -> str:
 
 RAW_LOGS_SQL = with_ctes("SELECT * FROM raw", _raw_cte())
 PARSED_LOGS_SQL = with_ctes("SELECT * EXCLUDE (file_path, line_no) FROM parsed", _raw_cte(), _PARSED_CTE)
-PERFORMANCE_FACT_SQL = with_ctes("SELECT * FROM fact", _raw_cte(), _PARSED_CTE, _FACT_CTE)
-LEAGUE_RATINGS_SQL = with_ctes(
-    "SELECT * FROM ratings", _raw_cte(), _PARSED_CTE, _FACT_CTE, _RATINGS_CTE
-)
 
 
-_CORE = (_raw_cte(), _PARSED_CTE, _FACT_CTE, _RATINGS_CTE)
 _LOG_LIST = "[" + ", ".join(f"'{c}'" for c in LOG_COLUMNS) + "]"
 
 SOURCE_LINEAGE_SQL = with_ctes("SELECT file_path, source_table FROM files", _FILES)
@@ -271,120 +176,7 @@ IMPUTE_CLEAN_SHEETS_SQL = with_ctes(
 PERCENT_TO_COUNT_SQL = with_ctes(
     "SELECT file_path, line_no, gk_goal_kicks_launched FROM parsed", _raw_cte(), _PARSED_CTE
 )
-FILTER_APPEARANCES_SQL = with_ctes(
-    "SELECT source_table, goalkeeper, season, match_date, competition, team, minutes_played FROM apps",
-    _raw_cte(), _PARSED_CTE, _FACT_CTE,
-)
-ENTITY_TOTALS_SQL = with_ctes(
-    "SELECT goalkeeper, matches_played, clean_sheets, ga, saves, shots_on_target_against FROM agg",
-    _raw_cte(), _PARSED_CTE, _FACT_CTE,
-)
-RATIO_OF_SUMS_SQL = with_ctes(
-    "SELECT goalkeeper, save_pct, crosses_stopped_pct, long_kick_pass_completion_pct FROM agg",
-    _raw_cte(), _PARSED_CTE, _FACT_CTE,
-)
-PER90_RATES_SQL = with_ctes(
-    "SELECT goalkeeper, crosses_faced_p90, pass_att_p90, def_actions_outside_pen_area_p90 FROM agg",
-    _raw_cte(), _PARSED_CTE, _FACT_CTE,
-)
-EXPECTED_MINUS_ACTUAL_SQL = with_ctes(
-    "SELECT goalkeeper, psxg_minus_ga FROM agg", _raw_cte(), _PARSED_CTE, _FACT_CTE
-)
-WEIGHTED_MEAN_SQL = with_ctes(
-    "SELECT goalkeeper, avg_distance_def_actions FROM agg", _raw_cte(), _PARSED_CTE, _FACT_CTE
-)
-LATEST_PER_ENTITY_SQL = with_ctes(
-    "SELECT goalkeeper, match_date, team FROM latest", _raw_cte(), _PARSED_CTE, _FACT_CTE
-)
-ATTACH_LATEST_TEAM_SQL = with_ctes(
-    "SELECT goalkeeper, team, matches_played FROM fact", _raw_cte(), _PARSED_CTE, _FACT_CTE
-)
-FACT_ORDERING_SQL = with_ctes(
-    """SELECT goalkeeper, matches_played, clean_sheets,
-  CAST(row_number() OVER (ORDER BY matches_played DESC, clean_sheets DESC NULLS LAST, goalkeeper) AS INTEGER) AS ord
-FROM fact""",
-    _raw_cte(), _PARSED_CTE, _FACT_CTE,
-)
-MIN_SAMPLE_FILTER_SQL = with_ctes("SELECT * FROM rated", *_CORE)
-LEAGUE_STATS_SQL = with_ctes("SELECT * FROM stats", *_CORE)
-ATTACH_LEAGUE_STATS_SQL = with_ctes(
-    "SELECT r.goalkeeper, r.save_pct, s.* FROM rated r CROSS JOIN stats s", *_CORE
-)
-Z_SCORES_SQL = with_ctes(
-    "SELECT goalkeeper, " + ", ".join(f"z_{m}" for m in _MS) + " FROM zs", *_CORE
-)
-LEAGUE_PERCENTILES_SQL = with_ctes(
-    "SELECT goalkeeper, " + ", ".join(f"pct_{m}" for m in _MS) + " FROM pcts", *_CORE
-)
-WEIGHTED_SCORE_SQL = with_ctes("SELECT goalkeeper, overall_score FROM scored", *_CORE)
-OVERALL_RANK_SQL = with_ctes("SELECT goalkeeper, overall_score, overall_rank FROM ratings", *_CORE)
-DISTINCT_ENTITIES_SQL = with_ctes(
-    "SELECT DISTINCT goalkeeper FROM ratings WHERE goalkeeper IS NOT NULL", *_CORE
-)
-TOP_N_RANKED_SQL = with_ctes(
-    """SELECT goalkeeper, overall_rank, CAST(row_number() OVER (ORDER BY overall_rank, goalkeeper) AS INTEGER) AS ord
-FROM ratings WHERE goalkeeper IS NOT NULL AND overall_rank IS NOT NULL
-ORDER BY overall_rank, goalkeeper LIMIT 3""",
-    *_CORE,
-)
-METRIC_LEADERBOARD_SQL = with_ctes(
-    """SELECT goalkeeper, CAST(save_pct AS DOUBLE) AS value,
-  CAST(row_number() OVER (ORDER BY save_pct DESC NULLS LAST, goalkeeper) AS INTEGER) AS ord
-FROM fact""",
-    _raw_cte(), _PARSED_CTE, _FACT_CTE,
-)
-TABLE_FILTER_SORT_SQL = with_ctes(
-    """SELECT goalkeeper, team, matches_played, save_pct,
-  CAST(row_number() OVER (ORDER BY save_pct DESC NULLS LAST, goalkeeper) AS INTEGER) AS ord
-FROM fact WHERE contains(team, 'United') AND matches_played BETWEEN 10 AND 40""",
-    _raw_cte(), _PARSED_CTE, _FACT_CTE,
-)
-PARQUET_FILTERED_SCAN_SQL = with_ctes(
-    """SELECT * FROM fact
-WHERE (matches_played >= 30 AND save_pct > 70) OR team = 'Brook & Vale' OR goalkeeper IN ('tavoren_kaldermann')""",
-    _raw_cte(), _PARSED_CTE, _FACT_CTE,
-)
 
-_SELECTION = """
-asked AS (
-  SELECT request_id, u.pos AS pos, u.name AS goalkeeper
-  FROM comparison_requests,
-       LATERAL (SELECT unnest(list_filter(goalkeepers, lambda x: x IS NOT NULL)[1:5]) AS name,
-                       generate_subscripts(list_filter(goalkeepers, lambda x: x IS NOT NULL)[1:5], 1) AS pos) u
-),
-sel AS (
-  SELECT request_id, goalkeeper,
-    CAST(row_number() OVER (PARTITION BY request_id ORDER BY min(pos)) AS INTEGER) AS slot
-  FROM asked WHERE goalkeeper IN (SELECT goalkeeper FROM ratings)
-  GROUP BY request_id, goalkeeper
-)"""
-
-SELECT_ENTITIES_SQL = with_ctes("SELECT request_id, slot, goalkeeper FROM sel", *_CORE, _SELECTION)
-SYMMETRIC_EXTENT_SQL = with_ctes(
-    """SELECT request_id, coalesce(nullif(max(greatest("""
-    + ", ".join(f"abs(r.z_{m})" for m in _MS)
-    + """)), 0), 1.0) AS extent
-FROM sel s JOIN ratings r USING (goalkeeper) GROUP BY request_id""",
-    *_CORE,
-    _SELECTION,
-)
-NOT_NULL_AUDIT_SQL = with_ctes(
-    """SELECT 'stg_matchlogs__all' AS model, 'source_table' AS column_name, CAST(count_if(source_table IS NULL) AS BIGINT) AS failures FROM raw
-UNION ALL SELECT 'stg_matchlogs__parsed', 'source_table', count_if(source_table IS NULL) FROM parsed
-UNION ALL SELECT 'stg_matchlogs__parsed', 'goalkeeper', count_if(goalkeeper IS NULL) FROM parsed
-UNION ALL SELECT 'stg_matchlogs__parsed', 'season', count_if(season IS NULL) FROM parsed
-UNION ALL SELECT 'fct_goalkeeper_performance', 'goalkeeper', count_if(goalkeeper IS NULL) FROM fact
-UNION ALL SELECT 'fct_goalkeeper_performance', 'team', count_if(team IS NULL) FROM fact
-UNION ALL SELECT 'mart_goalkeeper_league_ratings', 'goalkeeper', count_if(goalkeeper IS NULL) FROM ratings
-UNION ALL SELECT 'mart_goalkeeper_league_ratings', 'team', count_if(team IS NULL) FROM ratings""",
-    *_CORE,
-)
-ROW_COUNT_AUDIT_SQL = with_ctes(
-    """SELECT 'source' AS scope, source_table AS name, CAST(count(*) AS BIGINT) AS row_count FROM raw GROUP BY source_table
-UNION ALL SELECT 'export', 'fct_goalkeeper_performance', count(*) FROM fact
-UNION ALL SELECT 'export', 'mart_goalkeeper_league_ratings', count(*) FROM ratings""",
-    *_CORE,
-)
 
 _INSTANT = "timezone('UTC', TRY_CAST(nullif(trim(last_scraped_date), '') AS TIMESTAMPTZ))"
 _ORIGIN = "https://data.example.com"
@@ -440,99 +232,6 @@ CONFORM_COLUMNS_SQL = "SELECT * FROM (VALUES " + ", ".join(
     f"({i + 1}, '{n}', '{t}', '{src}')" for i, (n, t, src) in enumerate(PARSED_COLUMNS)
 ) + ") t(position, column_name, data_type, source_column)"
 
-_SEASON_CTE = (
-    """
-s_latest AS (
-  SELECT goalkeeper, season, team FROM (
-    SELECT goalkeeper, season, team,
-      row_number() OVER (PARTITION BY goalkeeper, season ORDER BY match_date DESC NULLS LAST, team DESC NULLS LAST) AS rn
-    FROM apps) WHERE rn = 1
-),
-s_agg AS (
-  SELECT goalkeeper, season, count(*) AS matches_played,
-    """
-    + _ratio("gk_saves", "gk_shots_on_target_against") + """ * 100 AS save_pct,
-    """ + _R2.format(x="sum(gk_psxg) - sum(gk_goals_against)") + """ AS psxg_minus_ga,
-    """ + _ratio("gk_crosses_stopped", "gk_crosses") + """ * 100 AS crosses_stopped_pct,
-    """ + _ratio("gk_passes", "minutes_played") + """ * 90 AS pass_att_p90,
-    """ + _ratio("gk_passes_completed_launched", "gk_passes_launched") + """ * 100 AS long_kick_pass_completion_pct,
-    """ + _ratio("gk_def_actions_outside_pen_area", "minutes_played") + """ * 90 AS def_actions_outside_pen_area_p90
-  FROM apps GROUP BY goalkeeper, season
-),
-s_rated AS (
-  SELECT a.goalkeeper, a.season, l.team, a.* EXCLUDE (goalkeeper, season)
-  FROM s_agg a LEFT JOIN s_latest l USING (goalkeeper, season) WHERE a.matches_played >= 5
-),
-s_stats AS (
-  SELECT season, """
-    + ", ".join(f"avg({m}) AS mean_{m}, stddev_pop({m}) AS stddev_{m}" for m in _MS)
-    + """ FROM s_rated GROUP BY season
-),
-s_scored AS (
-  SELECT r.*, """
-    + " + ".join(f"{w} * ((r.{m} - s.mean_{m}) / nullif(s.stddev_{m}, 0))" for m, w in _METRICS)
-    + """ AS overall_score
-  FROM s_rated r JOIN s_stats s USING (season)
-)"""
-)
-SEASON_RATINGS_SQL = with_ctes(
-    "SELECT goalkeeper, season, team, matches_played, " + ", ".join(_MS)
-    + """, overall_score,
-  CAST(rank() OVER (PARTITION BY season ORDER BY overall_score DESC NULLS LAST) AS BIGINT) AS overall_rank
-FROM s_scored""",
-    _raw_cte(), _PARSED_CTE, _FACT_CTE, _SEASON_CTE,
-)
-
-_FMT = {
-    "save_pct": "pct", "psxg_minus_ga": "dec", "crosses_stopped_pct": "pct",
-    "pass_att_p90": "plain", "long_kick_pass_completion_pct": "pct", "def_actions_outside_pen_area_p90": "dec",
-}
-
-
-def _fmt(col: str, kind: str) -> str:
-    if kind == "pct":
-        return f"printf('%.1f%%', {col})"
-    if kind == "dec":
-        return f"printf('%.1f', {col})"
-    return f"CAST({col} AS VARCHAR)"
-
-
-FORMAT_METRICS_SQL = with_ctes(
-    "SELECT goalkeeper, " + ", ".join(f"{_fmt(m, _FMT[m])} AS {m}_text" for m in _MS) + " FROM ratings",
-    *_CORE,
-)
-METRIC_PROFILE_SQL = with_ctes(
-    " UNION ALL ".join(
-        f"SELECT goalkeeper, {i + 1} AS position, '{m}' AS metric, {_fmt(m, _FMT[m])} AS value_text, "
-        f"z_{m} AS z, pct_{m} AS pct FROM ratings"
-        for i, m in enumerate(_MS)
-    ),
-    *_CORE,
-)
-_PROFILE_SEL = """
-top3 AS (
-  SELECT goalkeeper, CAST(row_number() OVER (ORDER BY overall_rank, goalkeeper) AS INTEGER) AS slot
-  FROM ratings WHERE goalkeeper IS NOT NULL AND overall_rank IS NOT NULL
-  ORDER BY overall_rank, goalkeeper LIMIT 3
-),
-chosen AS (
-  SELECT s.request_id, s.goalkeeper, s.slot FROM sel s
-  JOIN comparison_requests r USING (request_id) WHERE len(r.goalkeepers) > 0
-  UNION ALL
-  SELECT r.request_id, t.goalkeeper, t.slot FROM comparison_requests r CROSS JOIN top3 t
-  WHERE r.goalkeepers IS NULL OR len(r.goalkeepers) = 0
-),
-prof AS (
-  """ + " UNION ALL ".join(
-    f"SELECT c.request_id, c.goalkeeper, c.slot, '{m}' AS metric, r.{m} AS value, r.z_{m} AS z, r.pct_{m} AS pct "
-    "FROM chosen c JOIN ratings r USING (goalkeeper)"
-    for m in _MS
-) + """
-)"""
-COMPARISON_PROFILES_SQL = with_ctes(
-    """SELECT p.*, coalesce(nullif(max(abs(z)) OVER (PARTITION BY request_id), 0), 1.0) AS extent FROM prof p""",
-    *_CORE, _SELECTION, _PROFILE_SEL,
-)
 
 _FACT_COLS = [
     "goalkeeper", "team", "matches_played", "clean_sheets", "ga", "saves",
@@ -571,19 +270,6 @@ WHERE l.model = 'fct_goalkeeper_performance'"""
 MANIFEST_JSON_IO_SQL = (
     "SELECT player_id, player_slug, player_url, matchlogs_url, last_scraped_date FROM player_manifest"
 )
-PARQUET_EXPORT_SQL = with_ctes(
-    """SELECT 'fct_goalkeeper_performance' AS table_name, 'fct_goalkeeper_performance.parquet' AS path,
-  CAST(count(*) AS BIGINT) AS row_count FROM fact
-UNION ALL SELECT 'mart_goalkeeper_league_ratings', 'mart_goalkeeper_league_ratings.parquet', count(*) FROM ratings""",
-    *_CORE,
-)
-MATERIALIZE_MODELS_SQL = with_ctes(
-    """SELECT 'stg_matchlogs__all' AS model, 'view' AS kind, CAST(count(*) AS BIGINT) AS row_count FROM raw
-UNION ALL SELECT 'stg_matchlogs__parsed', 'view', count(*) FROM parsed
-UNION ALL SELECT 'fct_goalkeeper_performance', 'table', count(*) FROM fact
-UNION ALL SELECT 'mart_goalkeeper_league_ratings', 'table', count(*) FROM ratings""",
-    *_CORE,
-)
 SQL_QUERY_SQL = with_ctes(
     """SELECT goalkeeper, season, count(*) AS appearances, sum(gk_saves) AS saves
 FROM parsed WHERE competition = 'Premier League' AND minutes_played >= 1

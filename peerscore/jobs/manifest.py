@@ -12,6 +12,7 @@ from ..operators import incremental as inc
 from ..plans import pages as pg
 from ..sources import html
 from ..sources.manifest import MANIFEST_COLUMNS, read_json_arrays, write_json_arrays
+from ..storage import stored
 from .common import read_table, work_root
 
 AS_OF = datetime(2026, 6, 1, tzinfo=timezone.utc)
@@ -66,8 +67,8 @@ def manifest_touch(spark: SparkSession, data_dir: str) -> DataFrame:
     manifest = _manifest(spark, data_dir)
     items = scrape_worklist(spark, data_dir)
     pages = read_table(spark, data_dir, "log_pages")
-    status = pg.page_status(pages, html.extract_tables(pages))
-    out = inc.touch_manifest(manifest, items, pages, status)
+    status = pg.page_status(pages, stored(html.extract_tables(pages)))
+    out = stored(inc.touch_manifest(manifest, items, pages, status))
     write_json_arrays(out, work_root(spark) + "/players.json", MANIFEST_COLUMNS)
     return out
 

@@ -16,7 +16,7 @@ from ..sources import html
 from ..sources import publish as pub
 from ..sources.manifest import write_json_arrays
 from ..operators import audit
-from .common import ensure_checkpoint_dir, materialize, read_table, work_root
+from .common import materialize, read_table, work_root
 
 # Group labels written in front of the column names of a match-log CSV header.
 GROUP_LABELS = [
@@ -72,7 +72,7 @@ def table_row_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status and usable row count of each stored log page."""
     pages = _logs(spark, data_dir)
-    return pg.page_status(pages, html.extract_tables(pages))
+    return pg.page_status(pages, materialize(spark, html.extract_tables(pages), "extracted"))
 
 
 def matchlog_page_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +95,7 @@ def matchlog_page_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _current_page_rows(spark: SparkSession, pages: DataFrame, key) -> tuple[DataFrame, DataFrame]:
-    ex = html.extract_tables(pages).persist()
+    ex = materialize(spark, html.extract_tables(pages), "extracted")
     status = pg.page_status(pages, ex)
     chosen = pg.latest_ok_pages(pages, status, key)
     rows = pg.page_rows(pages, ex).join(chosen, "page_id", "left_semi")
@@ -147,7 +147,6 @@ def pages_to_ratings(spark: SparkSession, data_dir: str, published_at: datetime
     parse, the four models pass their not-null checks, and fact and ratings
     are written as Parquet and published as a history version and latest copy.
     """
-    ensure_checkpoint_dir(spark)
     pages = _logs(spark, data_dir)
     rows, status = _current_page_rows(spark, pages, pg.source_from_url(F.col("url")))
     root = work_root(spark)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import present as pr
+from ..plans.ratings import rated_entities
 from ..preset import GOALKEEPER
 from .common import fact_table, parsed_logs, ratings_table, read_table
 
@@ -19,7 +20,7 @@ def _metric_formats() -> list[tuple[str, str]]:
 
 def distinct_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sorted distinct goalkeeper names available for selection."""
-    r = ratings_table(spark, data_dir)
+    r = rated_entities(fact_table(spark, data_dir))
     return r.select(KEY).where(F.col(KEY).isNotNull()).distinct().orderBy(KEY)
 
 
@@ -48,27 +49,35 @@ def preview_rows(spark: SparkSession, data_dir: str, goalkeeper: str = "tavoren_
 def table_filter_sort(
     spark: SparkSession,
     data_dir: str,
-    team_contains: str | None = "United",
-    matches_between: tuple[int, int] | None = (10, 40),
+    contains: dict[str, str] | None = None,
+    between: dict[str, tuple[float, float]] | None = None,
+    sort_by: str = "save_pct",
+    descending: bool = True,
     reset: bool = False,
 ) -> DataFrame:
-    """Grid-style filter and sort of the fact table; ``reset`` returns all rows."""
-    fact = fact_table(spark, data_dir).select(KEY, "team", "matches_played", "save_pct")
+    """Grid-style filter and sort of the fact table by any of its columns.
+
+    ``contains`` and ``between`` name columns with the text or range they must
+    hold, by default teams called United with 10 to 40 matches. ``reset``
+    returns all rows by name.
+    """
+    fact = fact_table(spark, data_dir)
+    shown = list(dict.fromkeys([KEY, "team", "matches_played", "save_pct", *([] if reset else [sort_by])]))
     if reset:
-        return pr.ordinal_by(fact, [F.col(KEY).asc()])
-    cond = F.lit(True)
-    if team_contains is not None:
-        cond = cond & F.col("team").contains(team_contains)
-    if matches_between is not None:
-        lo, hi = matches_between
-        cond = cond & F.col("matches_played").between(lo, hi)
-    kept = fact.where(cond)
-    return pr.ordinal_by(kept, [F.col("save_pct").desc_nulls_last(), F.col(KEY).asc()])
+        return pr.ordinal_by(fact.select(*shown), [F.col(KEY).asc()])
+    if contains is None and between is None:
+        contains, between = {"team": "United"}, {"matches_played": (10, 40)}
+    for column, text in (contains or {}).items():
+        fact = fact.where(F.col(column).contains(text))
+    for column, (low, high) in (between or {}).items():
+        fact = fact.where(F.col(column).between(low, high))
+    value = F.col(sort_by)
+    return pr.ordinal_by(fact.select(*shown), [value.desc_nulls_last() if descending else value.asc_nulls_last(), F.col(KEY).asc()])
 
 
 def title_case(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readable goalkeeper and team names of the ratings table."""
-    r = ratings_table(spark, data_dir)
+    r = rated_entities(fact_table(spark, data_dir))
     return pr.titled(r.select(KEY, "team"), [KEY, "team"]).select(
         KEY, F.col("goalkeeper_title"), F.col("team_title")
     )
@@ -76,7 +85,7 @@ def title_case(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def format_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Display text of the six rated metrics per rated goalkeeper."""
-    r = ratings_table(spark, data_dir)
+    r = rated_entities(fact_table(spark, data_dir))
     return r.select(
         KEY, *[pr.format_metric(F.col(m), fmt).alias(f"{m}_text") for m, fmt in _metric_formats()]
     )
@@ -99,7 +108,7 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def select_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each comparison request resolved to at most five known goalkeepers."""
     asked = pr.requested_names(_requests(spark, data_dir))
-    return pr.resolve_selection(asked, ratings_table(spark, data_dir)).select(
+    return pr.resolve_selection(asked, rated_entities(fact_table(spark, data_dir))).select(
         "request_id", "slot", KEY
     )
 

@@ -10,7 +10,7 @@ from ..operators import audit
 from ..operators import labels as lb
 from ..schemas import MODEL_ALL, MODEL_FACT, MODEL_PARSED, MODEL_RATINGS
 from ..sources import publish as pub
-from .common import fact_table, parsed_logs, raw_logs, read_table, work_root
+from .common import fact_table, materialize, parsed_logs, raw_logs, read_table, work_root
 
 PUBLISH_FILTER = [
     [("matches_played", ">=", 30), ("save_pct", ">", 70)],
@@ -40,11 +40,11 @@ def model_checks(raw: DataFrame, parsed: DataFrame, fact: DataFrame, ratings: Da
 
 
 def not_null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failures of the eight not-null checks over the four models."""
+    """The eight not-null checks over the four models; any failure is an error."""
     raw = raw_logs(spark, data_dir)
     parsed = parsed_logs(spark, data_dir)
     fact = fact_table(spark, data_dir)
-    return model_checks(raw, parsed, fact, ratings_table_from(fact))
+    return audit.require_passing(materialize(spark, model_checks(raw, parsed, fact, ratings_table_from(fact)), "checks"))
 
 
 def row_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,6 +118,9 @@ def sql_query(spark: SparkSession, data_dir: str, sql: str = EXPLORE_SQL, args=(
     """Ad hoc SQL with positional parameters over the registered models."""
     parsed_logs(spark, data_dir).createOrReplaceTempView(MODEL_PARSED)
     raw_logs(spark, data_dir).createOrReplaceTempView(MODEL_ALL)
+    fact = fact_table(spark, data_dir)
+    fact.createOrReplaceTempView(MODEL_FACT)
+    ratings_table_from(fact).createOrReplaceTempView(MODEL_RATINGS)
     return spark.sql(sql, args=list(args))
 
 

@@ -84,7 +84,9 @@ def _write_checked(spark: SparkSession, df: DataFrame, model: str) -> DataFrame:
     root = work_root(spark)
     df.write.parquet(f"{root}/{model}")
     stored = spark.read.parquet(f"{root}/{model}")
-    audit.not_null_counts(stored, model, ["goalkeeper", "team"]).write.parquet(f"{root}/{model}_checks")
+    checks = f"{root}/{model}_checks"
+    audit.not_null_counts(stored, model, ["goalkeeper", "team"]).write.parquet(checks)
+    audit.require_passing(spark.read.parquet(checks))
     return stored
 
 
@@ -136,7 +138,7 @@ def overall_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank by descending overall score, gaps after ties, NULL scores last."""
     z = rp.z_scores(rp.rated_entities(fact_table(spark, data_dir)))
     scored = z.select("goalkeeper", rp.overall_score().alias("overall_score"))
-    return with_rank(scored, "overall_score", "overall_rank", descending=True)
+    return with_rank(materialize(spark, scored, "scores"), "overall_score", "overall_rank", descending=True)
 
 
 def league_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,12 +53,14 @@ def metric_column(m: Metric, exposure: str) -> Column:
 
 
 def entity_aggregates(
-    rows: DataFrame, model: RatingModel, by: list[str] | None = None, names: list[str] | None = None
+    rows: DataFrame, model: RatingModel, by: list[str] | None = None, names: list[str] | None = None,
+    extra: dict[str, Column] | None = None,
 ) -> DataFrame:
     """One row per entity: appearance count and the chosen fact metrics.
 
     The aggregate holds only counts and sums (fixed-width buffers, combined
-    on the map side); the metrics are computed from them afterwards.
+    on the map side); the metrics are computed from them afterwards. ``extra``
+    aggregates come right after the keys.
     """
     keys = list(by or model.key)
     chosen = [m for m in model.metrics if names is None or m.name in names]
@@ -68,9 +70,11 @@ def entity_aggregates(
             sums.setdefault(name, expr)
     aggs = [F.count(F.lit(1)).alias(model.count_name)]
     aggs += [expr.alias(name) for name, expr in sums.items()]
+    aggs += [expr.alias(name) for name, expr in (extra or {}).items()]
     summed = rows.groupBy(*keys).agg(*aggs)
     return summed.select(
         *keys,
+        *(extra or {}),
         model.count_name,
         *[metric_column(m, model.exposure).alias(m.name) for m in chosen],
     )

@@ -101,7 +101,3 @@ def sync_summary(diff: DataFrame) -> DataFrame:
     if first["_n"] == 0:
         raise EmptyListing("the source listing holds no object under the prefix")
     return row.select("downloaded", "skipped")
-
-
-def utc_text(col: Column) -> Column:
-    return format_utc(parse_instant(col))

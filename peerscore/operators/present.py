@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..storage import stored
 from ..functions.text import one_decimal, shortest_decimal, title_case
 
 
@@ -117,21 +118,15 @@ def adaptive_rounding(df: DataFrame, decimals: int = 1, tolerance: float = 1e-8)
 def ordinal_by(df: DataFrame, order: list[Column], name: str = "ord") -> DataFrame:
     """1-based place of each row in a total order, computed per sorted range.
 
-    The global sort range-partitions the rows; row counts per partition (one
-    number each) give every partition its offset, and rows are numbered
-    inside their own partition, so no task holds more than one range.
+    The rows are sorted once and stored with an id that holds their partition
+    and their place in it. One row count per partition then gives the places,
+    and both come from the same stored rows.
     """
-    ordered = df.orderBy(*order)
-    with_pid = ordered.withColumn("_pid", F.spark_partition_id()).withColumn(
-        "_mono", F.monotonically_increasing_id()
-    )
-    sizes = with_pid.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
-    prior = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_pid", F.coalesce(F.sum("_cnt").over(prior), F.lit(0)).alias("_off"))
-    local = with_pid.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_pid").orderBy("_mono"))
-    )
-    out = local.join(F.broadcast(offsets), "_pid").withColumn(
-        name, (F.col("_off") + F.col("_local")).cast("int")
-    )
-    return out.drop("_pid", "_mono", "_off", "_local")
+    ordered = stored(df.orderBy(*order).withColumn("_at", F.monotonically_increasing_id()))
+    part = F.shiftright("_at", 33)
+    sizes = ordered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
+    prior = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_rows").over(prior), F.lit(0)).alias("_before"))
+    placed = ordered.withColumn("_part", part).join(offsets, "_part")
+    place = F.col("_before") + F.col("_at").bitwiseAND((1 << 33) - 1) + 1
+    return placed.select(*df.columns, place.cast("int").alias(name))

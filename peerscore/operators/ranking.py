@@ -31,6 +31,13 @@ def _buckets(spark, buckets: int | None) -> int:
     return min(4096, max(8, 2 * n))
 
 
+def _same_group(left: DataFrame, right: DataFrame, by: list[str]) -> DataFrame:
+    """Inner join on ``by`` in which NULL equals NULL."""
+    keyed = right.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(by)], *[c for c in right.columns if c not in by])
+    on = [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(by)]
+    return left.join(keyed, on).drop(*[f"_k{i}" for i in range(len(by))])
+
+
 def value_ranks(
     df: DataFrame,
     value: str,
@@ -57,8 +64,8 @@ def value_ranks(
     else:
         edges = F.array().cast("array<double>")
     cuts = counts.groupBy(*by).agg(edges.alias("_e")) if by else counts.agg(edges.alias("_e"))
-    # one row per group holding at most `b` edges: bounded by parameters, not data
-    with_edges = counts.join(F.broadcast(cuts), by) if by else counts.crossJoin(F.broadcast(cuts))
+    # one row per group, holding at most `b` edges
+    with_edges = _same_group(counts, cuts, by) if by else counts.crossJoin(F.broadcast(cuts))
     bucketed = _with_count_below(with_edges, "_e", _V, b - 1, "_b", inclusive=True).drop("_e")
 
     within_w = (
@@ -77,7 +84,7 @@ def value_ranks(
     offsets = totals.select(
         *by, "_b", F.coalesce(F.sum("_bt").over(prior_w), F.lit(0)).alias("_off")
     )
-    ranked = within.join(F.broadcast(offsets), [*by, "_b"]).select(
+    ranked = _same_group(within, offsets, [*by, "_b"]).select(
         *by, _V, "_c", (F.col("_off") + F.col("_within")).alias("_less")
     )
     groups = totals.groupBy(*by).agg(F.sum("_bt").alias("_nonnull"))

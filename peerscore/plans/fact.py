@@ -34,8 +34,8 @@ def performance_fact(
     """One row per entity with an appearance: totals, rates and latest team."""
     keys = list(by or model.key)
     apps = appearances(parsed)
-    agg = entity_aggregates(apps, model, keys)
-    return attach_latest(agg, latest_team(apps, model, keys), keys, model.team_column)
+    latest = F.max(F.struct(model.date_column, model.team_column))[model.team_column]
+    return entity_aggregates(apps, model, keys, extra={model.team_column: latest})
 
 
 def fact_order(fact: DataFrame, key: str = "goalkeeper") -> list:

@@ -67,7 +67,7 @@ def parse(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     )
     src = F.col("source_table")
     minutes = F.when(F.col("minutes") == F.lit(MINUTES_SENTINEL), F.lit(0)).otherwise(
-        _whole(F.col("_n_minutes")).cast("int")
+        _whole(F.col("_n_minutes")).try_cast("int")
     )
     exprs = []
     for name, dtype, raw_col in PARSED_COLUMNS:

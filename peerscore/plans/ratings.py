@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..operators.aggregates import group_stats
 from ..operators.ranking import long_percentiles, percent_from_rank, with_rank
 from ..operators.scoring import attach_stats, weighted_sum, z_column
+from ..storage import stored
 from ..preset import GOALKEEPER, RatingModel
 
 
@@ -60,7 +61,8 @@ def ratings(
     z = z_scores(rated, model, groups)
     pct = long_percentiles(rated, ident, metrics, by=[], buckets=buckets) if not groups else \
         long_percentiles(rated, keys, metrics, by=groups, buckets=buckets)
-    scored = z.join(pct, ident, "left").withColumn("overall_score", overall_score(model))
+    # stored, so that ranking joins each score to its own rank and not to one summed in another order
+    scored = stored(z.join(pct, ident, "left").withColumn("overall_score", overall_score(model)))
     ranked = with_rank(scored, "overall_score", "overall_rank", by=groups, descending=True, buckets=buckets)
     out = [
         *ident, model.team_column, *metrics,

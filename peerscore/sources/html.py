@@ -84,7 +84,7 @@ class _TableReader(HTMLParser):
 
     def _close_row(self):
         self._close_cell()
-        if self.row is not None and self.section != "thead":
+        if self.row is not None and self.section in (None, "tbody"):
             self.rows.append(self.row)
         self.row = None
 
