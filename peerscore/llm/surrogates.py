@@ -41,8 +41,9 @@ _PATTERNS = {
     "name": rf"\b(?:{'|'.join(_LIST_OF)}) {_WORD}\b",
 }
 _ANY = re.compile("|".join(f"(?P<{kind}>{pattern.replace(chr(92) + '1', '(?P=gap)').replace('([ -]?)', '(?P<gap>[ -]?)')})" for kind, pattern in _PATTERNS.items()))
-#: Characters without one of which no pattern can match.
-_HINT = re.compile("[0-9@]|AKIA|password|passwd|token|secret|api_key|(?:sk|gh[po]|xox[abp])[-_]|" + "|".join(rf"\b{n} " for n in _LIST_OF))
+#: Texts without a digit, an @ or one of these hold nothing that the patterns find.
+_HINTS = ["AKIA", "password", "passwd", "token", "secret", "api_key", "sk-", "sk_", "ghp", "gho", "xox", *(f"{name} " for name in _LIST_OF)]
+_DIGIT = re.compile("[0-9]")
 
 _ALPHABETS = ["0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "абвгдежзийклмнопрстуфхцчшщъыьэюя", "АБВГДЕЖЗИЙКЛМНОПРСТУФХЦЧШЩЪЫЬЭЮЯ"]
 _VOWELS = "aeiou"
@@ -136,7 +137,7 @@ def _cipher(key: str) -> Cipher:
 
 def entities(text: str) -> Iterator[tuple[str, str, int, int]]:
     """Kind, value, start and end of each entity of a text."""
-    if _HINT.search(text):
+    if "@" in text or _DIGIT.search(text) or any(hint in text for hint in _HINTS):
         for m in _ANY.finditer(text):
             kind = m.lastgroup if m.lastgroup != "gap" else "card"
             yield kind, m[0], m.start(), m.end()
