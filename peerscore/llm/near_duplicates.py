@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from ..storage import stored
 from .components import components
 from .hashing import mix, shingle_sets
+from .marks import are_marked, marked
 
 SYMBOLS = 48
 CHUNKS = 10
@@ -76,9 +77,12 @@ def _describe(size: int):
     return run
 
 
-def _shingles(size: int):
+def _shingles(size: int, wanted: np.ndarray):
+    """Full sets of the documents whose ids are marked."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(are_marked(wanted, batch.column(0).fill_null(0).to_numpy())))
             sets = [s.view(np.int64) for s in shingle_sets(batch.column(1), size)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], ["id", "shingles"])
 
@@ -142,7 +146,8 @@ def near_duplicates(
         )
         led.append(near.groupBy("id").agg(F.min(F.struct("far", "other")).alias("best")).select(F.col("id").alias("a"), F.col("best.other").alias("b")))
     first_pairs = stored(reduce(DataFrame.union, led).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    sets = stored(texts.join(signatures, "id", "left_semi").mapInArrow(_shingles(size), "id long, shingles array<long>").distinct())
+    sets = texts.mapInArrow(_shingles(size, marked(signatures, "id")), "id long, shingles array<long>")
+    sets = stored(sets.join(signatures.select("id").distinct(), "id", "left_semi").distinct())
     links = stored(_confirmed(first_pairs, sets, percent))
 
     # whatever still stands apart is compared pair by pair

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ..storage import stored
 from .hashing import Substrings, mix, row_groups, text_bytes
+from .marks import are_marked, marked
 
 NEWLINE = 10
 
@@ -167,17 +168,7 @@ def _meetings(edits: int):
     return run
 
 
-def _marked(lines: DataFrame) -> np.ndarray:
-    """A table of 2**24 bits, with the bit of each line's hash set. It has the same size for any number of lines."""
-    at = F.col("line").bitwiseAND((1 << 24) - 1)
-    words = lines.groupBy(F.shiftright(at, 6).alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(line & 63 as int)))").alias("bits"))
-    table = np.zeros(1 << 18, np.int64)
-    for word, bits in words.collect():
-        table[word] = bits
-    return table.view(np.uint64)
-
-
-def _texts_of_lines(marked: np.ndarray, least_bytes: int):
+def _texts_of_lines(table: np.ndarray, least_bytes: int):
     """Lines whose bit is set, so that only those few are shuffled and not the texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,7 +180,7 @@ def _texts_of_lines(marked: np.ndarray, least_bytes: int):
                 long = ends - starts >= least_bytes
                 starts, ends = starts[long], ends[long]
                 lines = Substrings(part).hashes(starts, ends)
-                found = np.flatnonzero(marked[(lines >> np.uint64(6)) & np.uint64((1 << 18) - 1)] >> (lines & np.uint64(63)) & np.uint64(1))
+                found = np.flatnonzero(are_marked(table, lines))
                 found = found[np.unique(lines[found], return_index=True)[1]]
                 texts = [part[starts[i] : ends[i]].tobytes() for i in found]
                 yield pa.RecordBatch.from_arrays([pa.array(lines[found].view(np.int64)), pa.array(texts, pa.binary())], ["line", "bytes"])
@@ -237,7 +228,7 @@ def remove_repeated_lines(docs: DataFrame, edits: int = 2, least_bytes: int = 40
     met = stored(keys.repartition("key").sortWithinPartitions("key", "line").mapInArrow(_meetings(edits), "a long, b long").distinct())
     met_lines = met.select(F.explode(F.array("a", "b")).alias("line")).distinct()
     named = stored(firsts.join(met_lines, "line", "left_semi").select("line", "first"))
-    found = texts.select("text").mapInArrow(_texts_of_lines(_marked(met_lines), least_bytes), "line long, bytes binary")
+    found = texts.select("text").mapInArrow(_texts_of_lines(marked(met_lines, "line"), least_bytes), "line long, bytes binary")
     bytes_of = found.join(named, "line").dropDuplicates(["line"])
     ends = [bytes_of.select(F.col("line").alias(k), F.col("bytes").alias(f"bytes_{k}"), F.col("first").alias(f"first_{k}")) for k in "ab"]
     pairs = met.join(ends[0], "a").join(ends[1], "b")
