@@ -13,7 +13,9 @@ Exact copies are folded first. What remains is joined in rounds that carry
 few rows even in a group of thousands of near copies: every document is
 checked against the nearest of the documents that lead its keys, links found
 are contracted, and in the end only pairs from still separate groups are
-compared with each other. Every link is confirmed on the full shingle sets.
+compared with each other. Before that, documents whose shingles are too seldom
+found in other groups to reach the similarity leave. Every link is confirmed
+on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -108,6 +110,31 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(F.expr(f"100 * common >= {percent} * (size(set_a) + size(set_b) - common)")).select("a", "b")
 
 
+def _reachable(rows: DataFrame, sets: DataFrame, percent: int, passes: int = 2) -> DataFrame:
+    """The rows ``(key, id, component, ...)`` that can still have a link to another component.
+
+    Two sets have at most as many shingles in common as either has of those
+    found in other components. Adds that number as ``common_most`` and the
+    set's size as ``size``. Every pass drops rows that cannot reach the
+    similarity with any row of their key, which lowers the numbers of others;
+    no pass drops a row that has a link.
+    """
+    columns = rows.columns
+    members = rows.select("id", "component").distinct()
+    shingles = sets.join(members, "id").select("id", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    for _ in range(passes):
+        shingles = stored(shingles)
+        spread = shingles.groupBy("shingle").agg(F.min("component").alias("p"), F.max("component").alias("q")).where("p < q")
+        shingles = stored(shingles.join(spread.select("shingle"), "shingle", "left_semi"))
+        bounds = shingles.groupBy("id").agg(F.first("size").alias("size"), F.count("*").alias("common_most"))
+        rows = rows.select(*columns).join(bounds.where(f"100 * common_most >= {percent} * size"), "id")
+        keys = rows.groupBy("key").agg(F.min("component").alias("p"), F.max("component").alias("q"), F.min("size").alias("smallest"))
+        fits = f"100 * common_most >= {percent} * (size + greatest(common_most, smallest) - common_most)"
+        rows = stored(rows.join(keys.where("p < q"), "key").where(fits).drop("p", "q", "smallest"))
+        shingles = shingles.join(rows.select("id").distinct(), "id", "left_semi")
+    return rows
+
+
 def near_duplicates(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = 85, size: int = 5
 ) -> DataFrame:
@@ -154,12 +181,18 @@ def near_duplicates(
     groups = components(links)
     grouped = index.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     apart = grouped.groupBy("key").agg(F.min("component").alias("p"), F.max("component").alias("q")).where("p < q").select("key")
-    open_rows = stored(grouped.join(apart, "key", "left_semi").select("key", "id", "component", *PACKED))
+    open_rows = _reachable(stored(grouped.join(apart, "key", "left_semi").select("key", "id", "component", *PACKED)), sets, percent)
+    open_rows = stored(open_rows.join(open_rows.groupBy("id").agg(F.collect_set("key").alias("keys")), "id"))
+    common = "least(x.common_most, y.common_most)"
+    apart_but_near = (
+        F.expr(f"x.key = y.key and x.component < y.component and 100 * {common} >= {percent} * (x.size + y.size - {common})")
+        & (_differences("x", "y") <= MAX_DIFFERENCES)
+        & F.expr("x.key = array_min(array_intersect(x.keys, y.keys))")  # a pair meets under one of its keys only
+    )
     rest = (
         open_rows.alias("x")
-        .join(open_rows.alias("y"), F.expr("x.key = y.key and x.component < y.component") & (_differences("x", "y") <= MAX_DIFFERENCES))
+        .join(open_rows.alias("y"), apart_but_near)
         .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
-        .distinct()
         .join(first_pairs, ["a", "b"], "left_anti")
     )
     links = links.union(_confirmed(rest, sets, percent))
