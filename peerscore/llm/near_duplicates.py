@@ -1,7 +1,7 @@
 """Near-duplicate documents by a multi-index Hamming join of MinHash signatures.
 
-A document's signature has 48 symbols of 8 bits, each the low byte of the
-smallest of its shingle hashes under another hash function. Two documents of
+A document's signature has 48 symbols of 32 bits, each taken from the smallest
+of its shingle hashes under another hash function. Two documents of
 similarity J differ in a symbol with probability just under 1 - J, so at
 J = 0.85 they differ in more than 19 of 48 symbols once in about 50,000 pairs.
 Cut into 10 chunks, two signatures that differ in at most 19 symbols have a
@@ -9,13 +9,14 @@ chunk with at most one difference. Every chunk is therefore indexed once for
 each symbol that may be wrong, that symbol left out, and any such pair meets
 under at least one key.
 
-Exact copies are folded first. What remains is joined in rounds that carry
-few rows even in a group of thousands of near copies: every document is
-checked against the nearest of the documents that lead its keys, links found
-are contracted, and in the end only pairs from still separate groups are
-compared with each other. Before that, documents whose shingles are too seldom
-found in other groups to reach the similarity leave. Every link is confirmed
-on the full shingle sets.
+Exact copies are folded first. Documents leave that share a key with others
+but too few symbols to be near any of them. What remains is joined in rounds
+that carry few rows even in a group of thousands of near copies: every
+document is checked against the nearest of the documents that lead its keys,
+links found are contracted, and in the end only pairs from still separate
+groups are compared with each other. Before that, documents whose shingles are
+too seldom found in other groups to reach the similarity leave. Every link is
+confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -36,7 +37,6 @@ from .marks import are_marked, marked
 SYMBOLS = 48
 CHUNKS = 10
 MAX_DIFFERENCES = 2 * CHUNKS - 1
-PACKED = [f"s{i}" for i in range(SYMBOLS // 8)]
 _SEEDS = np.random.default_rng(48).integers(0, 1 << 63, SYMBOLS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _TAGS = np.arange(1, SYMBOLS + 1, dtype=np.uint64) * _SEEDS[0]
 _SPLITS = np.linspace(0, SYMBOLS, CHUNKS + 1).astype(int)
@@ -44,12 +44,12 @@ _SKIP = [(c, i) for c in range(CHUNKS) for i in range(_SPLITS[c], _SPLITS[c + 1]
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
-    """48 symbols of 8 bits for a set of shingle hashes."""
+    """48 symbols of 32 bits for a set of shingle hashes."""
     least = np.full(SYMBOLS, np.iinfo(np.uint64).max, np.uint64)
     for start in range(0, len(shingles), 4096):
         part = shingles[start : start + 4096]
         np.minimum(least, (part[None, :] * _SEEDS[:, None]).min(axis=1), out=least)
-    return (mix(least) & np.uint64(255)).astype(np.uint8)
+    return mix(least).astype(np.uint32)
 
 
 def _keys(signatures: np.ndarray) -> np.ndarray:
@@ -60,25 +60,37 @@ def _keys(signatures: np.ndarray) -> np.ndarray:
     return mix(keys).view(np.int64)
 
 
+def _lists(values: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix as lists."""
+    return pa.ListArray.from_arrays(np.arange(0, values.size + 1, values.shape[1], dtype=np.int32), values.ravel())
+
+
 def _describe(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, marks, packed, keys = [], [], [], []
+            counts, marks, symbols = [], [], []
             for shingles in shingle_sets(batch.column(1), size):
                 counts.append(len(shingles))
                 marks.append((shingles.sum(dtype=np.uint64), np.bitwise_xor.reduce(mix(shingles * _SEEDS[1])) if len(shingles) else 0))
-                packed.append(signature(shingles))
-            packed = np.array(packed, np.uint8).reshape(-1, SYMBOLS)
-            keys = _keys(packed)
+                symbols.append(signature(shingles))
             marks = np.array(marks, np.uint64).reshape(-1, 2).view(np.int64)
-            columns = [batch.column(0), pa.array(counts, pa.int64()), pa.array(marks[:, 0]), pa.array(marks[:, 1])]
-            columns += [pa.array(np.ascontiguousarray(packed[:, 8 * i : 8 * i + 8]).view(np.int64)[:, 0]) for i in range(len(PACKED))]
-            columns += [pa.ListArray.from_arrays(np.arange(0, keys.size + 1, keys.shape[1], dtype=np.int32), keys.ravel())]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "n_shingles", "m0", "m1", *PACKED, "keys"])
+            symbols = np.array(symbols, np.uint32).reshape(-1, SYMBOLS).view(np.int32)
+            columns = [batch.column(0), pa.array(counts, pa.int64()), pa.array(marks[:, 0]), pa.array(marks[:, 1]), _lists(symbols)]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "n_shingles", "m0", "m1", "symbols"])
 
     return run
 
 
+def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every id with each of its keys."""
+    for batch in batches:
+        symbols = batch.column(1).flatten().to_numpy().view(np.uint32).reshape(-1, SYMBOLS)
+        for start in range(0, len(symbols), 1024):
+            keys = _keys(symbols[start : start + 1024])
+            ids = batch.column(0).to_numpy()[start : start + 1024]
+            yield pa.RecordBatch.from_arrays([pa.array(keys.ravel()), pa.array(np.repeat(ids, SYMBOLS))], ["key", "id"])
+
+
 def _shingles(size: int, wanted: np.ndarray):
     """Full sets of the documents whose ids are marked."""
 
@@ -93,14 +105,22 @@ def _shingles(size: int, wanted: np.ndarray):
 
 def _differences(left: str, right: str) -> Column:
     """Number of unequal symbols of two signatures."""
+    unequal = [(F.col(f"{left}.symbols")[i] != F.col(f"{right}.symbols")[i]).cast("int") for i in range(SYMBOLS)]
+    return reduce(Column.__add__, unequal)
 
-    def unequal_bytes(name: str) -> Column:
-        x = F.col(f"{left}.{name}").bitwiseXOR(F.col(f"{right}.{name}"))
-        for shift in (4, 2, 1):
-            x = x.bitwiseOR(F.shiftrightunsigned(x, shift))
-        return F.bit_count(x.bitwiseAND(F.lit(0x0101010101010101)))
 
-    return reduce(lambda a, b: a + b, map(unequal_bytes, PACKED))
+def _shared_keys(index: DataFrame) -> DataFrame:
+    """Rows ``(key, id)`` whose key has several ids, with the smallest and largest of them."""
+    shared = index.groupBy("key").agg(F.min("id").alias("lead"), F.max("id").alias("last")).where("lead < last")
+    return index.join(shared, "key")
+
+
+def _near_any(signatures: DataFrame) -> DataFrame:
+    """The signatures that have enough symbols in common with others to be near one of them."""
+    symbols = signatures.select("id", F.posexplode("symbols").alias("at", "symbol"))
+    found = symbols.groupBy("at", "symbol").agg(F.min("id").alias("p"), F.max("id").alias("q")).where("p < q")
+    common = symbols.join(found, ["at", "symbol"], "left_semi").groupBy("id").agg(F.count("*").alias("common"))
+    return signatures.join(common.where(F.col("common") >= SYMBOLS - MAX_DIFFERENCES), "id", "left_semi")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -150,18 +170,18 @@ def near_duplicates(
     their texts agree. Other columns of ``docs`` are ignored.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-    schema = "id long, n_shingles long, m0 long, m1 long, " + ", ".join(f"{p} long" for p in PACKED) + ", keys array<long>"
-    described = stored(texts.mapInArrow(_describe(size), schema))
+    described = stored(texts.mapInArrow(_describe(size), "id long, n_shingles long, m0 long, m1 long, symbols array<int>"))
     mark = ["n_shingles", "m0", "m1"]
     classes = described.where("n_shingles > 0").groupBy(*mark).agg(F.min("id").alias("first"))
     folded = described.select("id", *mark).join(classes, mark, "left").select("id", "n_shingles", "first")
-    firsts = described.join(classes.select(F.col("first").alias("id"), *mark), ["id", *mark], "left_semi").dropDuplicates(["id", *mark])
-
-    # keys that two different texts share, with what is needed to compare them
-    signed = firsts.select("id", *PACKED, F.explode("keys").alias("key"))
-    shared = signed.groupBy("key").agg(F.min("id").alias("lead"), F.max("id").alias("last")).where("lead < last")
-    index = stored(signed.join(shared, "key"))
-    signatures = index.select("id", *PACKED).distinct()
+    firsts = described.join(classes.select(F.col("first").alias("id"), *mark), ["id", *mark], "left_semi")
+    firsts = stored(firsts.dropDuplicates(["id", *mark]).select("id", "symbols"))
+
+    # keys that two different texts share
+    index = stored(_shared_keys(firsts.mapInArrow(_index, "key long, id long")).select("key", "id"))
+    signatures = stored(firsts.join(index.select("id").distinct(), "id", "left_semi"))
+    signatures = stored(_near_any(signatures))
+    index = stored(_shared_keys(index.join(signatures.select("id").distinct(), "id", "left_semi")))
     led = []
     for lead in ("lead", "last"):
         pairs = index.where(f"id <> {lead}").select("id", F.col(lead).alias("other")).distinct()
@@ -181,8 +201,8 @@ def near_duplicates(
     groups = components(links)
     grouped = index.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     apart = grouped.groupBy("key").agg(F.min("component").alias("p"), F.max("component").alias("q")).where("p < q").select("key")
-    open_rows = _reachable(stored(grouped.join(apart, "key", "left_semi").select("key", "id", "component", *PACKED)), sets, percent)
-    open_rows = stored(open_rows.join(open_rows.groupBy("id").agg(F.collect_set("key").alias("keys")), "id"))
+    open_rows = _reachable(stored(grouped.join(apart, "key", "left_semi").select("key", "id", "component")), sets, percent)
+    open_rows = stored(open_rows.join(open_rows.groupBy("id").agg(F.collect_set("key").alias("keys")), "id").join(signatures, "id"))
     common = "least(x.common_most, y.common_most)"
     apart_but_near = (
         F.expr(f"x.key = y.key and x.component < y.component and 100 * {common} >= {percent} * (x.size + y.size - {common})")
