@@ -150,7 +150,7 @@ def season_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings with (goalkeeper, season) as the entity, compared within seasons."""
     parsed = parsed_logs(spark, data_dir)
     fact = materialize(spark, fp.performance_fact(parsed, M, by=["goalkeeper", "season"]), "season_fact")
-    r = rp.ratings(fact, M, keys=["goalkeeper"], groups=["season"])
+    r = rp.ratings(fact, M, keys=["goalkeeper"], groups=["season"], percentiles=False)
     counts = fact.select("goalkeeper", "season", "matches_played")
     return r.join(counts, ["goalkeeper", "season"]).select(
         "goalkeeper", "season", "team", "matches_played", *M.rated_metrics,

@@ -45,11 +45,13 @@ def ratings(
     keys: list[str] | None = None,
     groups: list[str] | None = None,
     buckets: int | None = None,
+    percentiles: bool = True,
 ) -> DataFrame:
     """z-scores, percentiles, weighted score and rank of rated entities.
 
     ``keys`` identify an entity (default the model key); ``groups`` are the
-    columns within which entities are compared (none: one league).
+    columns within which entities are compared (none: one league). Without
+    ``percentiles`` only the score is ranked, not every metric.
     """
     keys = list(keys or model.key)
     groups = list(groups or [])
@@ -59,14 +61,16 @@ def ratings(
         *ident, model.team_column, *metrics
     )
     z = z_scores(rated, model, groups)
-    pct = long_percentiles(rated, ident, metrics, by=[], buckets=buckets) if not groups else \
-        long_percentiles(rated, keys, metrics, by=groups, buckets=buckets)
+    if percentiles:
+        pct = long_percentiles(rated, ident, metrics, by=[], buckets=buckets) if not groups else \
+            long_percentiles(rated, keys, metrics, by=groups, buckets=buckets)
+        z = z.join(pct, ident, "left")
     # stored, so that ranking joins each score to its own rank and not to one summed in another order
-    scored = stored(z.join(pct, ident, "left").withColumn("overall_score", overall_score(model)))
+    scored = stored(z.withColumn("overall_score", overall_score(model)))
     ranked = with_rank(scored, "overall_score", "overall_rank", by=groups, descending=True, buckets=buckets)
     out = [
         *ident, model.team_column, *metrics,
-        *[f"z_{m}" for m in metrics], *[f"pct_{m}" for m in metrics],
+        *[f"z_{m}" for m in metrics], *[f"pct_{m}" for m in metrics if percentiles],
         "overall_score", "overall_rank",
     ]
     return ranked.select(*out)

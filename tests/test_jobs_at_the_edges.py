@@ -1,4 +1,4 @@
-"""Cases that break simpler versions of the jobs. All rows are made up for the test."""
+"""Cases that break simpler versions of the jobs. Rows written out here are made up for the test."""
 
 import os
 
@@ -6,9 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from peerscore.jobs import matchlogs, publish, trends
+from peerscore.jobs.common import parsed_logs
 from peerscore.operators.audit import AuditFailed, not_null_counts, require_passing
 from peerscore.operators.present import ordinal_by
 from peerscore.operators.ranking import with_rank
+from peerscore.plans.fact import performance_fact
+from peerscore.plans.ratings import ratings
 from peerscore.schemas import LOG_COLUMNS
 from peerscore.sources.html import extract_tables
 
@@ -90,3 +93,11 @@ def test_form_usage_and_changes_of_a_small_league(spark, league):
     assert usage == {"ann_a": (6, 540, 70.588, 1), "bo_b": (5, 225, 29.412, 2)}
     changes = {r.goalkeeper: (r.rank_before, r.rank_change is None) for r in trends.rating_changes(spark, data).collect()}
     assert changes == {"ann_a": (1, False), "bo_b": (None, True)}
+
+
+def test_leaving_out_percentiles_changes_no_score_or_rank(spark, small_dir):
+    fact = performance_fact(parsed_logs(spark, small_dir), by=["goalkeeper", "season"])
+    columns = ["goalkeeper", "season", "overall_score", "overall_rank"]
+    full, short = (ratings(fact, groups=["season"], percentiles=p) for p in (True, False))
+    assert not [c for c in short.columns if c.startswith("pct_")]
+    assert sorted(short.select(columns).collect(), key=str) == sorted(full.select(columns).collect(), key=str)
