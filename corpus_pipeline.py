@@ -34,8 +34,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The first document of every group of near-duplicates; rows that repeat one go too."""
-    groups = stored(near_duplicates(docs))
+    """The first document of every group with a similarity of 80 % or more; rows that repeat one go too."""
+    groups = stored(near_duplicates(docs, percent=80))
     single = groups.groupBy("doc_id").agg(F.count("*").alias("rows"), F.max("kept").alias("kept"))
     dropped = stored(single.where("not kept").select("doc_id"))
     repeated = stored(single.where("kept and rows > 1").select("doc_id"))
