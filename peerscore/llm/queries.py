@@ -54,7 +54,7 @@ def identified_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that an earlier line repeats within two edits."""
+    """Every document without the lines that repeat an earlier one: exactly, or within two edits from 40 bytes on."""
     return remove_repeated_lines(_table(spark, data_dir, "documents"))
 
 

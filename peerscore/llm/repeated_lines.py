@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..storage import stored
-from .hashing import Substrings, mix, row_groups, text_bytes
+from .hashing import SPACE, Substrings, mix, row_groups, text_bytes
 from .marks import are_marked, marked
 
 NEWLINE = 10
@@ -71,16 +71,19 @@ def line_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def _line_hashes(least_bytes: int):
+    """Every line but the short blank ones."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = text_bytes(batch.column(2))
             for first, last in row_groups(offsets):
                 part = data[offsets[first] : offsets[last]]
                 rows, numbers, starts, ends = line_spans(part, offsets[first : last + 1] - offsets[first])
-                long = ends - starts >= least_bytes
-                hashes = Substrings(part).hashes(starts[long], ends[long]).view(np.int64)
-                at = pa.array(first + rows[long])
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(at), batch.column(1).take(at), pa.array(numbers[long]), pa.array(hashes)], ["id", "text_key", "line_no", "line"])
+                solid = np.concatenate([[0], np.cumsum(~SPACE[part])])
+                used = (solid[ends] > solid[starts]) | (ends - starts >= least_bytes)
+                hashes = Substrings(part).hashes(starts[used], ends[used]).view(np.int64)
+                at = pa.array(first + rows[used])
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(at), batch.column(1).take(at), pa.array(numbers[used]), pa.array(hashes)], ["id", "text_key", "line_no", "line"])
 
     return run
 
@@ -212,8 +215,9 @@ def remove_repeated_lines(docs: DataFrame, edits: int = 2, least_bytes: int = 40
     """``docs`` without the lines that repeat an earlier line of any document.
 
     The order is that of the ids, then of the lines. A line repeats another if
-    their UTF-8 forms of at least ``least_bytes`` bytes each are at most ``edits``
-    byte edits apart; shorter lines always stay. All columns are kept, the text
+    they are equal, or if their UTF-8 forms of at least ``least_bytes`` bytes each
+    are at most ``edits`` byte edits apart. Blank lines below that length part
+    paragraphs and always stay. All columns are kept, the text
     is replaced and ``n_removed`` added. A text that loses every line becomes
     empty; null stays null. Rows alike in id and text are one document, and each
     of them keeps its first lines. Ids may be repeated; a null id comes first.
