@@ -32,8 +32,7 @@ _LIST_OF = {name: names for names in NAMES.values() for name in names}
 _WORD = r"[A-ZÀ-ÖØ-ÞА-ЯЁ][a-zß-öø-ÿа-яё]{1,30}"
 _PATTERNS = {
     "email": r"[A-Za-z0-9_.+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}\b",
-    "secret": r"\bAKIA[0-9A-Z]{16}\b|\b(?:sk|ghp|gho|xox[abp])[-_][A-Za-z0-9_-]{16,255}|(?:(?<=password=)|(?<=passwd=)|(?<=token=)|(?<=secret=)|(?<=api_key=))[^\s\"']{6,255}"
-    r"|(?:(?<=password = \")|(?<=token = \")|(?<=secret = \")|(?<=api_key = \"))[^\"\n]{6,255}",
+    "secret": r"\bAKIA[0-9A-Z]{16}\b|\b(?:sk|ghp|gho|xox[abp])[-_][A-Za-z0-9_-]{16,}",
     "address": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d)",
     "card": r"(?<![\d-])\d{4}([ -]?)\d{4}\1\d{4}\1\d{1,7}(?![\d-]*\d)",
     "identity": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-]*\d)",
@@ -41,11 +40,15 @@ _PATTERNS = {
     "name": rf"\b(?:{'|'.join(_LIST_OF)}) {_WORD}\b",
 }
 _ANY = re.compile("|".join(f"(?P<{kind}>{pattern.replace(chr(92) + '1', '(?P=gap)').replace('([ -]?)', '(?P<gap>[ -]?)')})" for kind, pattern in _PATTERNS.items()))
-#: Texts without a digit, an @ or one of these hold nothing that the patterns find.
-_HINTS = ["AKIA", "password", "passwd", "token", "secret", "api_key", "sk-", "sk_", "ghp", "gho", "xox", *(f"{name} " for name in _LIST_OF)]
+#: Words in any case before a secret of any form.
+_KEYWORDS = ["password", "passwd", "token", "secret", "api_key"]
+_ASSIGNED = re.compile(rf"(?i:{'|'.join(_KEYWORDS)})[^\S\n]*=[^\S\n]*[\"']?(?P<value>(?<=\")[^\"\n]{{6,}}|(?<=')[^'\n]{{6,}}|(?<![\"'])[^\s\"']{{6,}})")
+#: Texts without a digit, an @ or one of these hold nothing that the other patterns find.
+_HINTS = ["AKIA", "sk-", "sk_", "ghp", "gho", "xox", *(f"{name} " for name in _LIST_OF)]
 _DIGIT = re.compile("[0-9]")
 
 _ALPHABETS = ["0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "абвгдежзийклмнопрстуфхцчшщъыьэюя", "АБВГДЕЖЗИЙКЛМНОПРСТУФХЦЧШЩЪЫЬЭЮЯ"]
+_BLOCK = 64  # characters
 _VOWELS = "aeiou"
 _SETS = {c: s for s in _ALPHABETS for c in s}
 _SOUNDS = _SETS | {c: s for group in (_VOWELS, _VOWELS.upper(), *("".join(x for x in a if x.lower() not in _VOWELS) for a in _ALPHABETS[1:3])) for s in [group] for c in group}
@@ -83,7 +86,20 @@ class Cipher:
                 return number
 
     def text(self, kind: str, text: str, sets: dict[str, str] = _SETS) -> str:
-        """Another text with a letter for each letter and a digit for each digit."""
+        """Another text with a letter for each letter and a digit for each digit.
+
+        Long texts are changed block by block, in an order that the text before
+        the block decides, so that every part changes and none gets the same result
+        as another.
+        """
+        out, before = [], hashlib.sha256()
+        for start in range(0, len(text), _BLOCK):
+            block = text[start : start + _BLOCK]
+            out.append(self._block(kind + before.hexdigest() if start else kind, block, sets))
+            before.update(block.encode())
+        return "".join(out)
+
+    def _block(self, kind: str, text: str, sets: dict[str, str]) -> str:
         places = [sets.get(c) for c in text]
         form, number, bound = kind + "".join(s[0] if s else c for s, c in zip(places, text)), 0, 1
         for c, s in zip(text, places):
@@ -135,12 +151,27 @@ def _cipher(key: str) -> Cipher:
     return Cipher(key.encode())
 
 
+def _kind(match: re.Match) -> str:
+    return match.lastgroup if match.lastgroup != "gap" else "card"
+
+
 def entities(text: str) -> Iterator[tuple[str, str, int, int]]:
-    """Kind, value, start and end of each entity of a text."""
-    if "@" in text or _DIGIT.search(text) or any(hint in text for hint in _HINTS):
-        for m in _ANY.finditer(text):
-            kind = m.lastgroup if m.lastgroup != "gap" else "card"
-            yield kind, m[0], m.start(), m.end()
+    """Kind, value, start and end of each entity of a text.
+
+    What is assigned to a keyword is one value. It is a secret unless all of it
+    has another form, and no entity if it has no letter or digit to change.
+    """
+    lower = text.lower()
+    assigned = [m.span("value") for m in _ASSIGNED.finditer(text) if any(c in _SETS for c in m["value"])] if any(word in lower for word in _KEYWORDS) else []
+    searched = "@" in text or _DIGIT.search(text) or any(hint in text for hint in _HINTS)
+    at = 0
+    for start, end in [*assigned, (len(text), len(text))]:
+        for m in _ANY.finditer(text, at, start) if searched else ():
+            yield _kind(m), m[0], m.start(), m.end()
+        if start < end:
+            known = _ANY.fullmatch(text, start, end)
+            yield _kind(known) if known else "secret", text[start:end], start, end
+        at = end
 
 
 def _values(key: str):
