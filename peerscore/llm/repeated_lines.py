@@ -156,10 +156,10 @@ def _meetings(edits: int):
             mark = mark.view(np.uint64)
             if held:
                 key, line, mark = (np.concatenate(x) for x in zip(held, (key, line, mark)))
-            new = np.concatenate([[True], (key[1:] != key[:-1]) | (line[1:] != line[:-1])])[: len(key)]
-            key, line, mark = key[new], line[new], mark[new]
             if not len(key):
                 continue
+            new = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (line[1:] != line[:-1])]))
+            key, line, mark = key[new], line[new], np.bitwise_or.reduceat(mark, new)  # one of equal rows may be the line's own segment
             cut = int(np.searchsorted(key, key[-1]))
             alone = np.concatenate([[True], key[1:cut] != key[: max(cut - 1, 0)]])[:cut]
             alone &= np.concatenate([alone[1:], [True]])[:cut]
