@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .close_vectors import close_vectors
+from .filter_audit import audit, document_failures
 from .language import identify, page_captures
 from .main_text import main_text
 from .mixing import mix
@@ -15,6 +16,7 @@ from .near_duplicates import near_duplicates
 from .packing import pack
 from .quality import judge
 from .repeated_lines import remove_repeated_lines
+from .sharding import shard
 from .surrogates import replace_private
 
 
@@ -80,3 +82,17 @@ def documents_without_private_data(spark: SparkSession, data_dir: str) -> DataFr
     The key comes from SURROGATE_KEY; without it, surrogates can be traced back.
     """
     return replace_private(_table(spark, data_dir, "documents"), os.environ.get("SURROGATE_KEY", "unset"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five document filters remove per language, at each step of all their orders."""
+    failures = document_failures(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+    return audit(failures, ["A", "B", "C", "D", "E"], ["good", "toxic"])
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shard and slot of each document: 24 shards of equally many rows, alike in source, language and length."""
+    text = F.coalesce("text", F.lit(""))
+    return shard(_table(spark, data_dir, "documents"), ["source", "lang", "n_chars"], 24).select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
