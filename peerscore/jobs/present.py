@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import present as pr
-from ..plans.ratings import rated_entities
+from ..operators.neighbours import nearest
+from ..plans.ratings import rated_entities, z_scores
 from ..preset import GOALKEEPER
 from .common import fact_table, parsed_logs, ratings_table, read_table
 
@@ -162,3 +163,8 @@ def display_table(spark: SparkSession, data_dir: str) -> DataFrame:
     shown = pr.adaptive_rounding(r).withColumn(KEY, pr.title_case(F.col(KEY)))
     return rename_to_labels(shown, label_map(docs, "mart_goalkeeper_league_ratings", r.columns))
 
+
+def similar_keepers(spark: SparkSession, data_dir: str, n: int = 4) -> DataFrame:
+    """The n goalkeepers whose six z-scores are most like each rated goalkeeper's, to suggest whom to compare."""
+    profiles = z_scores(rated_entities(fact_table(spark, data_dir)))
+    return nearest(profiles, KEY, [f"z_{m}" for m in M.rated_metrics], n)
