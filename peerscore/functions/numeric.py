@@ -60,18 +60,3 @@ def sentinel_valid(text: Column, sentinel: str) -> Column:
 def safe_ratio(num: Column, den: Column) -> Column:
     """num / den as a double, NULL when den is 0 or either side is NULL."""
     return F.try_divide(num.cast("double"), den.cast("double"))
-
-
-def rounded_ratio(num: str, den: str, digits: int = 3) -> Column:
-    """num / den of two whole-number columns, rounded exactly to ``digits`` places.
-
-    Halves go away from zero on the exact quotient (201/400 gives 0.503),
-    using integer arithmetic, so no binary representation error can move a
-    half. NULL when either side is NULL or the denominator is 0.
-    """
-    scale = 10 ** digits
-    n, d = f"`{num}`", f"`{den}`"
-    mag = F.expr(f"(abs({n}) * {2 * scale} + abs({d})) div (2 * abs({d}))")
-    sign = F.when((F.col(num) < 0) != (F.col(den) < 0), F.lit(-1)).otherwise(F.lit(1))
-    value = (sign * mag).cast("double") / F.lit(float(scale))
-    return F.when(F.col(den) != 0, value)

@@ -7,13 +7,14 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.paths import split_entity, split_season
 from ..functions.timefmt import format_utc, parse_instant
 from ..operators import incremental as inc
 from ..plans import pages as pg
 from ..sources import html
 from ..sources.manifest import MANIFEST_COLUMNS, read_json_arrays, write_json_arrays
 from ..storage import stored
-from .common import read_table, work_root
+from .common import raw_logs, read_table, work_root
 
 AS_OF = datetime(2026, 6, 1, tzinfo=timezone.utc)
 MAX_DAYS = 6
@@ -100,3 +101,22 @@ def sync_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     diff.write.mode("errorifexists").partitionBy("action").parquet(state)
     diff.unpersist()
     return summary
+
+
+def manifest_coverage(spark: SparkSession, data_dir: str, current: str = "2025_2026") -> DataFrame:
+    """Per goalkeeper key, the players of the manifest that share it and the seasons loaded for it.
+
+    No players: logs of nobody in the manifest. Several: namesakes whose logs
+    are merged. No seasons: a player without logs.
+    """
+    key = F.lower(F.translate("player_slug", "-", "_")).alias("goalkeeper")
+    players = _manifest(spark, data_dir).groupBy(key).agg(F.count("*").alias("players"))
+    source = F.col("source_table")
+    loaded = raw_logs(spark, data_dir).select(source).distinct().select(split_entity(source).alias("goalkeeper"), split_season(source).alias("season"))
+    seasons = loaded.groupBy("goalkeeper").agg(
+        F.count_distinct(F.nullif("season", F.lit(""))).alias("seasons_loaded"), F.bool_or(F.col("season") == current).alias("current_loaded")
+    )
+    return players.join(seasons, "goalkeeper", "full").select(
+        "goalkeeper", F.coalesce("players", F.lit(0)).alias("players"), F.coalesce("seasons_loaded", F.lit(0)).alias("seasons_loaded"),
+        F.coalesce("current_loaded", F.lit(False)).alias("current_loaded"),
+    )

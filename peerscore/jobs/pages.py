@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from ..sources import html
 from ..sources import publish as pub
 from ..sources.manifest import write_json_arrays
 from ..operators import audit
+from ..storage import filesystem
 from .common import materialize, read_table, work_root
 
 # Group labels written in front of the column names of a match-log CSV header.
@@ -106,9 +108,8 @@ def csv_partitioned_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one headed CSV per player and season; report rows per file.
 
     Rows of ok pages; for several pages of one slug and season the latest
-    fetch counts. Each file's rows are written by one task in page order,
-    into a folder ``file_name=<slug>_<season>.csv`` whose single part file
-    holds the header (group labels, then the log columns) and the lines.
+    fetch counts. The files are named <slug>_<season>.csv, and their lines are
+    in page order below a header of group labels and log columns.
     """
     pages = _logs(spark, data_dir)
     name = F.concat(pg.slug_from_url(F.col("url")), F.lit("_"), pg.season_from_url(F.col("url")), F.lit(".csv"))
@@ -119,13 +120,18 @@ def csv_partitioned_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_log_csvs(rows: DataFrame, path: str) -> DataFrame:
-    """Write rows (file_name, row_index, 37 log columns) as headed CSV files."""
+    """Write rows (file_name, row_index, 37 log columns) as headed CSV files named ``file_name``.
+
+    Spark writes a folder per file; once all are complete, each one's data
+    file is moved to its own name and the folders go.
+    """
     header = GROUP_LABELS + LOG_COLUMNS
     width = len(header)
     cols = [F.col(c) for c in LOG_COLUMNS] + [F.lit(None).cast("string")] * (width - len(LOG_COLUMNS))
     laid = rows.select(
         "file_name", "row_index", *[c.alias(header[i]) for i, c in enumerate(cols)]
     )
+    parts = f"{path}/_parts"
     (
         laid.repartition("file_name")
         .sortWithinPartitions("file_name", "row_index")
@@ -135,8 +141,16 @@ def write_log_csvs(rows: DataFrame, path: str) -> DataFrame:
         .option("header", True)
         .option("quote", "")
         .option("emptyValue", "")
-        .csv(path)
+        .csv(parts)
     )
+    files, of = filesystem(rows.sparkSession, path)
+    for folder in files.listStatus(of(parts)):
+        if folder.isDirectory():
+            name = unquote(folder.getPath().getName().removeprefix("file_name="))
+            part = next(f.getPath() for f in files.listStatus(folder.getPath()) if f.getPath().getName().endswith(".csv"))
+            if not files.rename(part, of(f"{path}/{name}")):
+                raise FileExistsError(f"{path}/{name}")
+    files.delete(of(parts), True)
     return rows.groupBy("file_name").agg(F.count(F.lit(1)).alias("row_count"))
 
 

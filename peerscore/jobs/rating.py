@@ -74,20 +74,16 @@ def attach_latest_team(spark: SparkSession, data_dir: str) -> DataFrame:
 def performance_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15-column per-goalkeeper fact table, written with its key checks.
 
-    The table is written to ``fct_goalkeeper_performance/`` and the NULL
-    counts of goalkeeper and team to ``fact_checks/`` below this run's folder.
+    The table is written to ``fct_goalkeeper_performance/`` below this run's
+    folder; the job fails if a goalkeeper or team is NULL.
     """
-    return _write_checked(spark, fact_table(spark, data_dir), MODEL_FACT)
+    return _write_checked(spark, fp.performance_fact(parsed_logs(spark, data_dir)), MODEL_FACT)
 
 
 def _write_checked(spark: SparkSession, df: DataFrame, model: str) -> DataFrame:
-    root = work_root(spark)
-    df.write.parquet(f"{root}/{model}")
-    stored = spark.read.parquet(f"{root}/{model}")
-    checks = f"{root}/{model}_checks"
-    audit.not_null_counts(stored, model, ["goalkeeper", "team"]).write.parquet(checks)
-    audit.require_passing(spark.read.parquet(checks))
-    return stored
+    path = f"{work_root(spark)}/{model}"
+    audit.write_without_nulls(df, path, model, ["goalkeeper", "team"])
+    return spark.read.parquet(path)
 
 
 def fact_ordering(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,6 +55,23 @@ def team_keeper_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return played.withColumn("minutes_pct", share).withColumn("usage_rank", rank)
 
 
+def opposition_adjusted_goals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Goals prevented by each rated goalkeeper beyond what all goalkeepers average against the same opponents.
+
+    The par of an opponent in a season is the mean of post-shot expected goals
+    minus goals over all appearances against it.
+    """
+    apps = stored(appearances(parsed_logs(spark, data_dir)))
+    prevented = F.col("gk_psxg") - F.col("gk_goals_against")
+    faced = apps.groupBy(KEY, "season", "opponent").agg(F.count(prevented).alias("matches"), F.sum(prevented).alias("prevented"))
+    opponent = Window.partitionBy("season", "opponent")
+    par = F.sum("prevented").over(opponent) / F.nullif(F.sum("matches").over(opponent), F.lit(0))
+    adjusted = faced.withColumn("adjusted", F.col("prevented") - F.col("matches") * par).groupBy(KEY).agg(F.sum("matches").alias("matches_counted"), F.round(F.sum("adjusted"), 6).alias("adjusted_psxg_minus_ga"))
+    return rated_entities(performance_fact(apps)).select(KEY, "psxg_minus_ga").join(adjusted, KEY).select(
+        KEY, "psxg_minus_ga", "matches_counted", "adjusted_psxg_minus_ga"
+    )
+
+
 def rating_changes(spark: SparkSession, data_dir: str, before_folder: str = "load_000_02") -> DataFrame:
     """Change of score and rank since the loads up to ``before_folder``.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.numeric import r2, rounded_ratio, safe_ratio
+from ..functions.numeric import r2, r3, safe_ratio
 from ..preset import Metric, RatingModel
 
 
@@ -36,15 +36,15 @@ def _needed_sums(m: Metric, exposure: str) -> list[tuple[str, Column]]:
 def metric_column(m: Metric, exposure: str) -> Column:
     """Expression of one fact metric over the summed columns.
 
-    Ratios and rates of whole-number sums are rounded exactly (halves away
-    from zero) before scaling; the difference is rounded to 2 places.
+    Ratios and rates are rounded to 3 places before scaling, the difference
+    to 2 places.
     """
     if m.kind == "sum":
         return F.col(_sum_name(m.num))
     if m.kind == "ratio":
-        return rounded_ratio(_sum_name(m.num), _sum_name(m.den), 3) * F.lit(m.scale)
+        return r3(safe_ratio(F.col(_sum_name(m.num)), F.col(_sum_name(m.den)))) * F.lit(m.scale)
     if m.kind == "rate":
-        return rounded_ratio(_sum_name(m.num), _sum_name(exposure), 3) * F.lit(m.scale)
+        return r3(safe_ratio(F.col(_sum_name(m.num)), F.col(_sum_name(exposure)))) * F.lit(m.scale)
     if m.kind == "diff":
         return r2(F.col(_sum_name(m.num)) - F.col(_sum_name(m.den)))
     if m.kind == "wmean":
@@ -52,6 +52,16 @@ def metric_column(m: Metric, exposure: str) -> Column:
     raise ValueError(f"unknown metric kind {m.kind!r}")
 
 
+def sums_for(model: RatingModel, names: list[str] | None = None) -> dict[str, Column]:
+    """The sums that the chosen fact metrics (default: all) are computed from."""
+    sums: dict[str, Column] = {}
+    for m in model.metrics:
+        if names is None or m.name in names:
+            for name, expr in _needed_sums(m, model.exposure):
+                sums.setdefault(name, expr)
+    return sums
+
+
 def entity_aggregates(
     rows: DataFrame, model: RatingModel, by: list[str] | None = None, names: list[str] | None = None,
     extra: dict[str, Column] | None = None,
@@ -63,21 +73,16 @@ def entity_aggregates(
     aggregates come right after the keys.
     """
     keys = list(by or model.key)
-    chosen = [m for m in model.metrics if names is None or m.name in names]
-    sums: dict[str, Column] = {}
-    for m in chosen:
-        for name, expr in _needed_sums(m, model.exposure):
-            sums.setdefault(name, expr)
     aggs = [F.count(F.lit(1)).alias(model.count_name)]
-    aggs += [expr.alias(name) for name, expr in sums.items()]
-    aggs += [expr.alias(name) for name, expr in (extra or {}).items()]
+    aggs += [expr.alias(name) for name, expr in (sums_for(model, names) | (extra or {})).items()]
     summed = rows.groupBy(*keys).agg(*aggs)
-    return summed.select(
-        *keys,
-        *(extra or {}),
-        model.count_name,
-        *[metric_column(m, model.exposure).alias(m.name) for m in chosen],
-    )
+    return with_metrics(summed, model, [*keys, *(extra or {})], names)
+
+
+def with_metrics(summed: DataFrame, model: RatingModel, front: list[str], names: list[str] | None = None) -> DataFrame:
+    """``front``, the appearance count and the chosen fact metrics from their sums."""
+    chosen = [m for m in model.metrics if names is None or m.name in names]
+    return summed.select(*front, model.count_name, *[metric_column(m, model.exposure).alias(m.name) for m in chosen])
 
 
 def group_stats(rows: DataFrame, metrics: list[str], by: list[str] | None = None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -46,6 +46,15 @@ def require_passing(audit: DataFrame) -> DataFrame:
     return audit
 
 
+def write_without_nulls(df: DataFrame, path: str, model: str, columns: list[str]) -> None:
+    """Write Parquet and fail if a column has NULLs, counted during the write."""
+    seen = Observation()
+    df.observe(seen, *[F.count_if(F.col(c).isNull()).alias(c) for c in columns]).write.parquet(path)
+    bad = {c: n for c, n in seen.get.items() if n}
+    if bad:
+        raise AuditFailed(f"not-null checks failed in {model}: {bad}")
+
+
 def rows_per_source(raw: DataFrame, column: str = "source_table") -> DataFrame:
     return raw.groupBy(column).agg(F.count(F.lit(1)).alias("row_count")).select(
         F.lit("source").alias("scope"), F.col(column).alias("name"), "row_count"

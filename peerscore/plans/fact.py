@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..operators.aggregates import entity_aggregates
+from ..operators.aggregates import sums_for, with_metrics
 from ..operators.latest import latest_per_entity
 from ..preset import GOALKEEPER, LEAGUE_COMPETITION, RatingModel
 
@@ -31,11 +31,22 @@ def attach_latest(agg: DataFrame, latest: DataFrame, keys: list[str], team: str
 def performance_fact(
     parsed: DataFrame, model: RatingModel = GOALKEEPER, by: list[str] | None = None
 ) -> DataFrame:
-    """One row per entity with an appearance: totals, rates and latest team."""
+    """One row per entity with an appearance: totals, rates and latest team.
+
+    Appearances are summed per entity and team first, with the latest date of
+    each team. Only these few rows per entity are put in order to find its
+    latest team.
+    """
     keys = list(by or model.key)
-    apps = appearances(parsed)
-    latest = F.max(F.struct(model.date_column, model.team_column))[model.team_column]
-    return entity_aggregates(apps, model, keys, extra={model.team_column: latest})
+    sums = sums_for(model)
+    per_team = appearances(parsed).groupBy(*keys, model.team_column).agg(
+        F.count(F.lit(1)).alias(model.count_name), *[expr.alias(name) for name, expr in sums.items()], F.max(model.date_column).alias("_latest")
+    )
+    entity = Window.partitionBy(*keys)
+    place = F.row_number().over(entity.orderBy(F.desc_nulls_last("_latest"), F.desc_nulls_last(model.team_column)))
+    totals = [F.sum(name).over(entity).alias(name) for name in (model.count_name, *sums)]
+    summed = per_team.select(*keys, model.team_column, place.alias("_place"), *totals).where("_place = 1")
+    return with_metrics(summed, model, [*keys, model.team_column])
 
 
 def fact_order(fact: DataFrame, key: str = "goalkeeper") -> list:

@@ -25,33 +25,33 @@ _SECTIONS = {"thead", "tbody", "tfoot"}
 
 
 class _LinkReader(HTMLParser):
-    """Collects hrefs of ``a`` elements inside a cell with a given attribute value."""
+    """Collects hrefs of ``a`` elements inside a cell with a given attribute value.
+
+    Keeps the open cell of each open table. A table within a cell has cells of
+    its own and leaves the outer one open. Cells outside of tables are no cells.
+    """
 
     def __init__(self, cell_tag: str, attr: str, value: str):
         super().__init__(convert_charrefs=True)
         self.cell_tag, self.attr, self.value = cell_tag, attr, value
-        self.cells: list[bool] = []  # open cells: does it match?
+        self.tables: list[bool] = []  # open tables: does the open cell match?
         self.hrefs: list[str] = []
 
     def handle_starttag(self, tag, attrs):
-        if tag in ("td", "th"):
-            if self.cells:
-                self.cells.pop()  # a new cell closes the open one
-            a = dict(attrs)
-            self.cells.append(tag == self.cell_tag and a.get(self.attr) == self.value)
-        elif tag in ("tr", "table") or tag in _SECTIONS:
-            self.cells.clear()
-        elif tag == "a" and any(self.cells):
-            for k, v in attrs:
-                if k == "href" and v is not None:
-                    self.hrefs.append(v)
-                    break
+        if tag == "table":
+            self.tables.append(False)
+        elif self.tables and (tag in ("td", "th", "tr") or tag in _SECTIONS):  # closes the open cell
+            self.tables[-1] = tag == self.cell_tag and dict(reversed(attrs)).get(self.attr) == self.value
+        elif tag == "a" and any(self.tables):
+            attributes = dict(reversed(attrs))  # the first of equal names counts
+            if "href" in attributes:
+                self.hrefs.append(attributes["href"] or "")
 
     def handle_endtag(self, tag):
-        if tag in ("td", "th") and self.cells:
-            self.cells.pop()
-        elif tag in ("tr", "table") or tag in _SECTIONS:
-            self.cells.clear()
+        if tag == "table" and self.tables:
+            self.tables.pop()
+        elif self.tables and (tag in ("td", "th", "tr") or tag in _SECTIONS):
+            self.tables[-1] = False
 
 
 class _TableReader(HTMLParser):

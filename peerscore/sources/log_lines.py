@@ -13,11 +13,13 @@ Every function works per line or per file and joins the two on
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.numeric import number_or_null
 from ..functions.paths import parent_folder, source_name
 from ..schemas import HEADER_GROUP_LABELS, LOG_COLUMNS, MISSING_TOKENS
+from ..storage import stored
 
 DATASET_ROOT = "data/raw/matchlogs"
 
@@ -198,19 +200,53 @@ def contributing_files(headers: DataFrame) -> DataFrame:
 
 
 def header_shift_repair(
-    lines: DataFrame, root: str = DATASET_ROOT, shift: int = HEADER_GROUP_LABELS
+    lines: DataFrame, root: str = DATASET_ROOT, shift: int = HEADER_GROUP_LABELS, missing_tokens: list[str] | None = None
 ) -> DataFrame:
     """Every data line of every counted file with the 37 log columns named.
 
     A column takes the field at the position of its name in the header after
     the group labels; absent names and short lines give NULL, empty fields
-    give NULL, other text (``NA`` included) is kept.
+    give NULL, as do ``missing_tokens`` (default: none); other text is kept.
     """
     lay = layouts(file_headers(lines, root), shift).drop("load_folder", "source_table")
     rows = data_lines(lines, root).select(
         "file_path", "line_no", split_fields(F.col("line")).alias("_f")
     )
-    return _extract(rows, lay, ["file_path", "line_no"], [])
+    return _extract(rows, lay, ["file_path", "line_no"], missing_tokens or [])
+
+
+def refetch_diff(lines: DataFrame, root: str = DATASET_ROOT, shift: int = HEADER_GROUP_LABELS) -> DataFrame:
+    """What each file changed against the file of the same source loaded before it.
+
+    Lines are compared as a multiset, by the columns that both headers name;
+    numbers compare by value. Every line is reduced to a hash and counted with
+    a sign for its file, so a file is never gathered in one task. ``disjoint``
+    marks a file that shares no line with an earlier one that had some, as when
+    another player of the same name overwrote it.
+    """
+    order = Window.partitionBy("source_table").orderBy("load_folder", "file_path")
+    names = layouts(file_headers(lines, root), shift)
+    versions = names.select("source_table", "file_path", F.lag("file_path").over(order).alias("previous_path"), "_names", F.lag("_names").over(order).alias("_earlier"))
+    both = F.array_intersect("_names", "_earlier")
+    shared = F.array(*(F.array_contains(both, c) for c in LOG_COLUMNS))
+    versions = stored(versions.where("previous_path is not null").select("source_table", "file_path", "previous_path", shared.alias("shared")))
+
+    number = [number_or_null(F.col(c)) for c in LOG_COLUMNS]
+    values = F.array(*(F.when(n.isNotNull(), (n + 0.0).cast("string")).otherwise(F.col(c)) for c, n in zip(LOG_COLUMNS, number)))
+    read = header_shift_repair(lines, root, shift, MISSING_TOKENS).select(F.col("file_path").alias("path"), values.alias("values"))
+    sides = versions.select("file_path", "shared", F.explode(F.expr("array(struct(file_path as path, 1 as now), struct(previous_path as path, 0 as now))")).alias("side"))
+    compared = read.join(sides.select("file_path", "shared", "side.path", "side.now"), "path")
+    text = F.zip_with("values", "shared", lambda v, is_shared: F.when(is_shared, v))
+    lines_of = compared.select("file_path", "now", F.xxhash64(text).alias("h0"), F.xxhash64(F.lit(1), text).alias("h1"))
+    equal = lines_of.groupBy("file_path", "h0", "h1").agg(F.sum("now").alias("new"), F.sum(1 - F.col("now")).alias("old"))
+    counts = equal.groupBy("file_path").agg(
+        F.sum(F.least("new", "old")).alias("kept"), F.sum("new").alias("new"), F.sum("old").alias("old")
+    )
+    kept, new, old = (F.coalesce(c, F.lit(0)) for c in ("kept", "new", "old"))
+    return versions.join(counts, "file_path", "left").select(
+        "source_table", "file_path", "previous_path", kept.alias("rows_kept"), (new - kept).alias("rows_added"), (old - kept).alias("rows_removed"),
+        ((old > 0) & (kept == 0)).alias("disjoint"),
+    )
 
 
 def replace_sources(lines: DataFrame, root: str = DATASET_ROOT) -> DataFrame:

@@ -8,21 +8,36 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ..storage import filesystem
 
+_latest: dict[tuple[str, str], set[str]] = {}  # tables that an application has written to a root's latest copy
 
-def write_counted(df: DataFrame, path: str, mode: str = "errorifexists") -> int:
-    """Write Parquet and return the rows written, counted during the write."""
+
+def clustered(df: DataFrame, key: str, files: int | None = None) -> DataFrame:
+    """Rows in ranges of ``key``, one per file; how many, Spark decides by size unless ``files`` says so."""
+    ranges = df.repartitionByRange(files, key) if files else df.repartitionByRange(key)
+    return ranges.sortWithinPartitions(key)
+
+
+def write_counted(df: DataFrame, path: str, mode: str = "errorifexists", lookup: str | None = None) -> int:
+    """Write Parquet and return the rows written, counted during the write.
+
+    A ``lookup`` column gets Bloom filters.
+    """
     obs = Observation()
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(path)
+    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode)
+    if lookup:
+        writer = writer.option(f"parquet.bloom.filter.enabled#{lookup}", "true")
+    writer.parquet(path)
     return int(obs.get["rows"])
 
 
 def export_tables(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
-    """Write each table to ``<out_dir>/<name>.parquet``; report name, path, rows."""
+    """Write each table to ``<out_dir>/<name>.parquet``, clustered by its first column; report name, path, rows."""
     rows = []
     for name, df in tables.items():
         rel = f"{name}.parquet"
-        n = write_counted(df, f"{out_dir.rstrip('/')}/{rel}", "overwrite")
+        n = write_counted(clustered(df, df.columns[0]), f"{out_dir.rstrip('/')}/{rel}", "overwrite", df.columns[0])
         rows.append((name, rel, n))
     return spark.createDataFrame(rows, "table_name string, path string, row_count bigint")
 
@@ -38,10 +53,12 @@ def publish_snapshot(
     """Write a history version (never overwritten) and the latest copy.
 
     history/<stamp>/<table>.parquet fails if it already exists. Each table is
-    then written to latest/<table>.parquet. latest/_tables.json lists the
-    tables currently published; a table that is no longer published is
-    dropped from that list (readers of latest go through it), and its files
-    stay until someone who owns them removes them.
+    then written to latest/<table>.parquet, and latest/_tables.json lists the
+    tables currently published. The files of a table that is no longer
+    published are removed from latest/ if this application wrote them; others
+    stay until their owner removes them, but leave the list. Files hold ranges
+    of a table's first column, with a Bloom filter, so that a reader who looks
+    for one key skips most of them.
     """
     root = root.rstrip("/")
     st = stamp(published_at)
@@ -49,11 +66,17 @@ def publish_snapshot(
     for name, df in tables.items():
         hist = f"history/{st}/{name}.parquet"
         latest = f"latest/{name}.parquet"
-        stored = df.persist()
-        n = write_counted(stored, f"{root}/{hist}", "errorifexists")
-        write_counted(stored, f"{root}/{latest}", "overwrite")
+        stored = clustered(df, df.columns[0]).persist()
+        n = write_counted(stored, f"{root}/{hist}", "errorifexists", df.columns[0])
+        write_counted(stored, f"{root}/{latest}", "overwrite", df.columns[0])
         stored.unpersist()
         rows.append((name, hist, latest, n))
+    own = _latest.setdefault((spark.sparkContext.applicationId, root), set())
+    files, path = filesystem(spark, root)
+    for retired in own - set(tables):
+        files.delete(path(f"{root}/latest/{retired}.parquet"), True)
+    own.clear()
+    own.update(tables)
     listing = json.dumps({"published_at": st, "tables": sorted(tables)})
     spark.createDataFrame([(listing,)], "value string").coalesce(1).write.mode("overwrite").text(
         f"{root}/latest/_tables.json"

@@ -1,119 +1,19 @@
-"""A stored raw match-log table that loads update source by source.
+"""Raw match-log lines stored by load folder.
 
-Layout under the store folder:
-
-* ``lines/load=<folder>/``: the counted lines of each applied load folder,
-  written once per load (re-applying a load overwrites only its own
-  partition, with the same rows);
-* ``current/v=<n>/``: one row per source naming its contributing file; a
-  new version is written per applied load, in which only the sources present
-  in that load change.
-
-Reading joins the stored lines to the newest ``current`` version, so a
-source is replaced whole by its newest file and untouched sources keep
-their rows. No data file of an earlier load is rewritten.
+Loads may be stored in any order and again: a load replaces only itself. Which
+file of a source counts is decided on reading, from the headers of all stored
+files, so sources absent from a load keep their rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from . import log_lines as ll
 
-LINE_COLUMNS = ["file_path", "line_no", "line"]
-
-
-def _versions(spark: SparkSession, store: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(f"{store}/current")
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return []
-    out = []
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if name.startswith("v="):
-            out.append(int(name[2:]))
-    return sorted(out)
-
-
-def current_sources(spark: SparkSession, store: str) -> DataFrame | None:
-    vs = _versions(spark, store)
-    if not vs:
-        return None
-    return spark.read.parquet(f"{store}/current/v={vs[-1]}")
-
-
-def apply_load(spark: SparkSession, lines: DataFrame, load: str, store: str, root: str = ll.DATASET_ROOT) -> None:
-    """Apply one load folder's lines to the store.
-
-    Its counted lines go to their own partition; the source pointer changes
-    only for sources present in the load, and only when the load's file
-    comes later (folder name, then path) than the current one, so applying
-    loads again, or an older load late, changes nothing.
-    """
-    counted = ll.counted_lines(lines, root).where(
-        ll.parent_folder(F.col("file_path")) == F.lit(load)
-    ).select(*LINE_COLUMNS)
-    (
-        counted.withColumn("load", F.lit(load))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("load")
-        .parquet(f"{store}/lines")
-    )
-    heads = ll.file_headers(counted, root)
-    incoming = ll.contributing_files(heads).select("source_table", "file_path", F.lit(load).alias("load_folder"))
-    previous = current_sources(spark, store)
-    if previous is None:
-        merged = incoming
-    else:
-        both = previous.alias("p").join(incoming.alias("n"), "source_table", "full")
-        take_new = F.col("n.file_path").isNotNull() & (
-            F.col("p.file_path").isNull()
-            | (F.struct(F.col("n.load_folder"), F.col("n.file_path"))
-               >= F.struct(F.col("p.load_folder"), F.col("p.file_path")))
-        )
-        merged = both.select(
-            "source_table",
-            F.when(take_new, F.col("n.file_path")).otherwise(F.col("p.file_path")).alias("file_path"),
-            F.when(take_new, F.col("n.load_folder")).otherwise(F.col("p.load_folder")).alias("load_folder"),
-        )
-    vs = _versions(spark, store)
-    nxt = (vs[-1] + 1) if vs else 1
-    merged.write.parquet(f"{store}/current/v={nxt}")
-
-
-def source_report(spark: SparkSession, store: str, root: str = ll.DATASET_ROOT) -> DataFrame:
-    """Per source: contributing file, other stored files of it, and its rows."""
-    cur = current_sources(spark, store)
-    lines = spark.read.parquet(f"{store}/lines").select(*LINE_COLUMNS)
-    files = ll.file_headers(lines, root).groupBy("source_table").agg(F.count(F.lit(1)).alias("_n"))
-    rows = (
-        lines.join(cur.select("file_path"), "file_path", "left_semi")
-        .where(F.col("line_no") > 1)
-        .groupBy("file_path")
-        .agg(F.count(F.lit(1)).alias("_rows"))
-    )
-    return cur.join(files, "source_table").join(rows, "file_path", "left").select(
-        "source_table",
-        "file_path",
-        (F.col("_n") - 1).cast("bigint").alias("files_replaced"),
-        F.coalesce("_rows", F.lit(0)).cast("bigint").alias("row_count"),
-    )
-
-
-def read_lines(spark: SparkSession, store: str) -> DataFrame:
-    """Stored lines of the contributing files only."""
-    cur = current_sources(spark, store)
-    lines = spark.read.parquet(f"{store}/lines").select(*LINE_COLUMNS)
-    if cur is None:
-        return lines.limit(0)
-    return lines.join(cur.select("file_path"), "file_path", "left_semi")
-
 
-def read_raw(spark: SparkSession, store: str, root: str = ll.DATASET_ROOT) -> DataFrame:
-    """The raw match-log table of the store."""
-    return ll.load_raw(read_lines(spark, store), root)
+def store_loads(lines: DataFrame, store: str, root: str = ll.DATASET_ROOT) -> None:
+    """Write the counted lines of all load folders among ``lines`` in one pass."""
+    counted = ll.counted_lines(lines, root).select("file_path", "line_no", "line", ll.parent_folder(F.col("file_path")).alias("load"))
+    counted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load").parquet(store)

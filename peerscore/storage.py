@@ -39,3 +39,9 @@ def stored(df: DataFrame) -> DataFrame:
     path = run_folder(df.sparkSession)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def filesystem(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path``, and the class of its paths."""
+    paths = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return paths(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), paths

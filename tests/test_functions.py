@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from peerscore.functions.numeric import rounded_ratio, sentinel_int, sentinel_valid, whole_or_null
+from peerscore.functions.numeric import r3, safe_ratio, sentinel_int, sentinel_valid, whole_or_null
 from peerscore.functions.paths import normalize_prefix, source_name, split_entity, split_season
 from peerscore.functions.text import one_decimal, title_case, trim_unicode
 from peerscore.functions.timefmt import format_utc, parse_instant
@@ -23,10 +23,10 @@ def test_one_decimal_matches_python(spark):
     assert got == [f"{v:.1f}%" for v in vals] + [None]
 
 
-def test_rounded_ratio_is_exact(spark):
+def test_ratios_are_rounded_as_binary_numbers(spark):
     df = spark.createDataFrame([(201, 400), (1, 3), (2, 3), (-1, 8), (5, 0), (None, 2), (0, 7)], "n bigint, d bigint")
-    got = [r[0] for r in df.select(rounded_ratio("n", "d", 3)).collect()]
-    assert got == [0.503, 0.333, 0.667, -0.125, None, None, 0.0]
+    got = [r[0] for r in df.select(r3(safe_ratio(F.col("n"), F.col("d")))).collect()]
+    assert got == [0.502, 0.333, 0.667, -0.125, None, None, 0.0]
 
 
 def test_minutes_and_counts(spark):

@@ -121,3 +121,11 @@ def test_rendered_pages_give_back_their_rows(spark, small_dir):
     norm = lambda v: None if v is None else v.strip().replace(",", "") or None
     want = sorted(tuple(norm(x) if isinstance(x, str) and j > 1 else x for j, x in enumerate(e)) for e in expected)
     assert sorted(tuple(r) for r in got) == want
+
+
+def test_links_in_and_after_a_nested_table(spark):
+    page = """<table><tr><td data-stat="player"><a href="1">x</a><table><tr><td><a href="2">in</a></td><td>y</table><a href="3">after</a><a href>bare</a><a>none</a>
+      <a href="4" href="5">twice</a><td data-stat="team"><a href="6">no</a><tr><td data-stat="player"><a href="7&amp;b">open cell</a></table>
+      <a href="8">no</a><td data-stat="player"><a href="9">no cell outside a table</a></td>"""
+    found = extract_links(spark.createDataFrame([(1, page), (2, None)], "page_id long, html string")).collect()
+    assert [(r.page_id, r.position, r.href) for r in found] == [(1, i + 1, h) for i, h in enumerate(["1", "2", "3", "", "4", "7&b"])]

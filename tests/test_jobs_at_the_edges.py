@@ -1,48 +1,23 @@
 """Cases that break simpler versions of the jobs. Rows written out here are made up for the test."""
 
-import os
-
 import pytest
 from pyspark.sql import functions as F
 
-from peerscore.jobs import matchlogs, publish, trends
+from peerscore.jobs import manifest, matchlogs, publish, trends
 from peerscore.jobs.common import parsed_logs
 from peerscore.operators.audit import AuditFailed, not_null_counts, require_passing
 from peerscore.operators.present import ordinal_by
 from peerscore.operators.ranking import with_rank
 from peerscore.plans.fact import performance_fact
 from peerscore.plans.ratings import ratings
-from peerscore.schemas import LOG_COLUMNS
 from peerscore.sources.html import extract_tables
 
-HEADER = ",".join([f"header_{i}" for i in range(9)] + LOG_COLUMNS)
-
-
-def log_line(**values):
-    return ",".join([str(values.get(c, "")) for c in LOG_COLUMNS] + [""] * 9)
-
+from helpers import log_path as path, match, write_logs
 
 @pytest.fixture()
 def league(spark, scratch):
-    """A folder with the logs of two keepers of one club, in two loads."""
-
-    def write(files):
-        rows = [(path, n, line) for path, lines in files.items() for n, line in enumerate([HEADER, *lines], 1)]
-        spark.createDataFrame(rows, "file_path string, line_no int, line string").write.parquet(os.path.join(scratch, "log_lines.parquet"))
-        return scratch
-
-    return write
-
-
-def match(day, minutes=90, shots=4, saves=3, goals=1, psxg=1.5, **more):
-    return log_line(
-        date=f"2024-09-{day:02d}", comp="Premier League", team="North", minutes=minutes, gk_shots_on_target_against=shots,
-        gk_saves=saves, gk_goals_against=goals, gk_psxg=psxg, **more,
-    )
-
-
-def path(load, slug):
-    return f"data/raw/matchlogs/{load}/{slug}_2024-2025.csv"
+    """Writes the logs of some keepers to a folder."""
+    return lambda files: write_logs(spark, scratch, files)
 
 
 def test_places_are_a_permutation_on_many_partitions(spark):
@@ -101,3 +76,36 @@ def test_leaving_out_percentiles_changes_no_score_or_rank(spark, small_dir):
     full, short = (ratings(fact, groups=["season"], percentiles=p) for p in (True, False))
     assert not [c for c in short.columns if c.startswith("pct_")]
     assert sorted(short.select(columns).collect(), key=str) == sorted(full.select(columns).collect(), key=str)
+
+
+def test_refetched_files_are_compared_line_by_line(spark, league):
+    old, new = [match(1), match(2), match(2), match(3)], [match(1, saves="3.0"), match(2), match(3, saves=2), match(4)]
+    data = league({
+        path("load_1", "Ann-A"): old, path("load_2", "Ann-A"): new, path("load_3", "Ann-A"): [match(9, goals="NA")], path("load_4", "Ann-A"): [match(9, goals="")],
+        path("load_1", "Bo-B"): [match(1)], path("load_1", "Cy-C"): [], path("load_2", "Cy-C"): [],
+    })
+    got = {r.file_path: tuple(r)[2:] for r in matchlogs.refetch_diff(spark, data).collect()}
+    assert got == {
+        path("load_2", "Ann-A"): (path("load_1", "Ann-A"), 2, 2, 2, False), path("load_3", "Ann-A"): (path("load_2", "Ann-A"), 0, 1, 4, True),
+        path("load_4", "Ann-A"): (path("load_3", "Ann-A"), 1, 0, 0, False), path("load_2", "Cy-C"): (path("load_1", "Cy-C"), 0, 0, 0, False),
+    }
+
+
+def test_goals_prevented_are_adjusted_to_the_opponents(spark, league):
+    easy, hard = dict(opponent="Easy", psxg=2, goals=1), dict(opponent="Hard", psxg=1, goals=2)
+    data = league({
+        path("load_1", "Ann-A"): [match(d, **easy) for d in range(1, 6)] + [match(6, opponent="Easy", psxg="")],
+        path("load_1", "Bo-B"): [match(d, **hard) for d in range(1, 5)] + [match(5, opponent="Hard", psxg=1, goals=0)],
+        path("load_1", "Di-D"): [match(1, opponent="Easy", psxg=0, goals=5)],
+    })
+    got = {r.goalkeeper: tuple(r)[1:] for r in trends.opposition_adjusted_goals(spark, data).collect()}
+    assert got == {"ann_a": (4.0, 5, 5.0), "bo_b": (-3.0, 5, 0.0)}  # par of Easy: (5 * 1 - 5) / 6 = 0
+
+
+def test_manifest_and_logs_are_reconciled(spark, league):
+    data = league({path("load_1", "Ann-A"): [match(1)], path("load_1", "Ann-A", "2025-2026"): [match(1)], path("load_1", "Bo-B"): [match(1)], path("load_1", "Old-C"): []})
+    players = [("1", "Ann-A"), ("2", "Ann-A"), ("3", "ÉVA-D"), ("4", "Old-C")]
+    spark.createDataFrame(players, "player_id string, player_slug string").write.parquet(f"{data}/player_manifest.parquet")
+    assert {tuple(r) for r in manifest.manifest_coverage(spark, data).collect()} == {
+        ("ann_a", 2, 2, True), ("bo_b", 0, 1, False), ("éva_d", 1, 0, False), ("old_c", 1, 0, False)
+    }

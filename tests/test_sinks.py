@@ -1,9 +1,12 @@
 """Round trips of every sink: JSON manifests, Parquet exports, snapshots, CSV files."""
 
 import datetime
+import glob
 import os
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from peerscore.operators.labels import with_column_metadata
 from peerscore.sources import log_lines as ll
@@ -74,20 +77,18 @@ def test_csv_sink_round_trip(spark, scratch):
 
     cols = {c: None for c in LOG_COLUMNS}
     rows = []
-    for name, n in [("Ann-A_2025-2026.csv", 3), ("Bo-B_2024-2025.csv", 2)]:
+    for name, n in [("Ann-A_2025-2026.csv", 3), ("Pat-O'Neil_2024-2025.csv", 2), ("Jörn-50%_2024-2025.csv", 1)]:
         for i in range(n):
             r = dict(cols, date=f"2025-08-0{i + 1}", comp="Premier League", minutes="90", gk_saves=str(i))
             rows.append((name, i + 1, *[r[c] for c in LOG_COLUMNS]))
     schema = "file_name string, row_index int, " + ", ".join(f"{c} string" for c in LOG_COLUMNS)
     df = spark.createDataFrame(rows, schema)
     counts = {r["file_name"]: r["row_count"] for r in write_log_csvs(df, f"{scratch}/out").collect()}
-    assert counts == {"Ann-A_2025-2026.csv": 3, "Bo-B_2024-2025.csv": 2}
+    assert counts == {"Ann-A_2025-2026.csv": 3, "Pat-O'Neil_2024-2025.csv": 2, "Jörn-50%_2024-2025.csv": 1}
     lines = []
+    assert {f for f in os.listdir(f"{scratch}/out") if not f.startswith(".")} == set(counts)
     for name in counts:
-        folder = f"{scratch}/out/file_name={name}"
-        parts = [p for p in os.listdir(folder) if p.endswith(".csv")]
-        assert len(parts) == 1
-        with open(f"{folder}/{parts[0]}", encoding="utf-8") as fh:
+        with open(f"{scratch}/out/{name}", encoding="utf-8") as fh:
             for i, line in enumerate(fh.read().splitlines()):
                 lines.append((f"data/raw/matchlogs/load_1/{name}", i + 1, line))
     table = spark.createDataFrame(lines, "file_path string, line_no int, line string")
@@ -97,6 +98,27 @@ def test_csv_sink_round_trip(spark, scratch):
     assert got == want
 
 
+def test_retired_tables_leave_the_latest_copy(spark, scratch):
+    one, two = spark.range(3), spark.range(5)
+    os.makedirs(f"{scratch}/latest/theirs.parquet")  # not written by this application
+    first = datetime.datetime(2026, 1, 1, tzinfo=datetime.timezone.utc)
+    pub.publish_snapshot(spark, {"one": one, "two": two}, scratch, first)
+    pub.publish_snapshot(spark, {"two": two}, scratch, first + datetime.timedelta(days=1))
+    assert {f for f in os.listdir(f"{scratch}/latest") if not f.startswith(("_", "."))} == {"two.parquet", "theirs.parquet"}
+    assert spark.read.parquet(f"{scratch}/history/20260101T000000Z/one.parquet").count() == 3
+    assert spark.read.parquet(f"{scratch}/latest/two.parquet").count() == 5
+
+
+def test_a_key_is_in_the_range_of_one_file(spark, scratch):
+    keepers = spark.range(2000).select(F.concat(F.lit("keeper_"), F.col("id")).alias("goalkeeper"), "id")
+    assert pub.write_counted(pub.clustered(keepers, "goalkeeper", 8), f"{scratch}/t", lookup="goalkeeper") == 2000
+    footers = [pq.ParquetFile(f).metadata.row_group(0).column(0).statistics for f in glob.glob(f"{scratch}/t/*.parquet")]
+    assert len(footers) == 8 and sum(s.min <= "keeper_77" <= s.max for s in footers) == 1
+    found = pub.read_filtered(spark, f"{scratch}/t", [("goalkeeper", "==", "keeper_77")])
+    assert [r.id for r in found.collect()] == [77]
+    assert "EqualTo(goalkeeper,keeper_77)" in found._jdf.queryExecution().toString()
+
+
 def test_load_store_replaces_sources_whole(spark, scratch):
     from peerscore.schemas import LOG_COLUMNS
     from peerscore.sources import raw_store
@@ -117,15 +139,12 @@ def test_load_store_replaces_sources_whole(spark, scratch):
     )
     table = spark.createDataFrame(rows, "file_path string, line_no int, line string")
     store = f"{scratch}/store"
-    raw_store.apply_load(spark, table, "l2", store)
-    raw_store.apply_load(spark, table, "l1", store)  # an older load arriving late
-    first = sorted(map(tuple, raw_store.read_raw(spark, store).select("source_table", "date").collect()))
-    raw_store.apply_load(spark, table, "l1", store)
-    raw_store.apply_load(spark, table, "l2", store)
-    again = sorted(map(tuple, raw_store.read_raw(spark, store).select("source_table", "date").collect()))
-    assert first == again == [
-        ("ann_a_2025_2026", "2025-08-01"), ("ann_a_2025_2026", "2025-08-02"), ("ann_a_2025_2026", "2025-08-09"),
-        ("bo_b_2025_2026", "2025-08-01"),
-    ]
-    report = {r["source_table"]: (r["files_replaced"], r["row_count"]) for r in raw_store.source_report(spark, store).collect()}
+    for loads in ("l2", "l1"), ("l1",), ("l1", "l2"):  # an older load arrives late, and loads come again
+        raw_store.store_loads(table.where(F.split("file_path", "/")[3].isin(*loads)), store)
+        raw = ll.load_raw(spark.read.parquet(store))
+        assert sorted(map(tuple, raw.select("source_table", "date").collect())) == [
+            ("ann_a_2025_2026", "2025-08-01"), ("ann_a_2025_2026", "2025-08-02"), ("ann_a_2025_2026", "2025-08-09"),
+            ("bo_b_2025_2026", "2025-08-01"),
+        ]
+    report = {r["source_table"]: (r["files_replaced"], r["row_count"]) for r in ll.replace_sources(spark.read.parquet(store)).collect()}
     assert report == {"ann_a_2025_2026": (1, 3), "bo_b_2025_2026": (0, 1)}

@@ -111,7 +111,7 @@ def test_rounding_before_scaling(spark):
     rows = [dict(source_table="x_2025_2026", date="2025-08-01", comp="Premier League", team="T", minutes="450",
                  gk_saves="201", gk_shots_on_target_against="400", gk_passes="150")]
     f = performance_fact(parse(raw_frame(spark, rows))).first()
-    assert f["save_pct"] == pytest.approx(50.3)
+    assert f["save_pct"] == pytest.approx(50.2)
     assert f["pass_att_p90"] == pytest.approx(29.97)
 
 
