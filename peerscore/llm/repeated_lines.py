@@ -4,9 +4,11 @@ Exact repeats are found by the hash of the line. For the others, a line is cut
 into one segment more than the edits allowed, so that any line within reach
 contains one of the segments unchanged and close to its place. Every line is
 looked up by its own segments and by those of its substrings that could be a
-segment of a line of equal or smaller length. Lines that meet are compared
-first by the parities of their byte pairs, of which an edit flips four at
-most, and then by their edit distance.
+segment of a line of equal or smaller length. Lines are compared first by the
+parities of their byte pairs, of which an edit flips four at most, and the few
+that are left by their edit distance. A line needs only one near line before it:
+most find it in the earliest line of their group, and only the others look at
+the rest.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ from .hashing import SPACE, Substrings, mix, row_groups, text_bytes
 from .marks import are_marked, marked
 
 NEWLINE = 10
+PART = 1024  # lines of a key that are searched together
+FREQUENT = 8192  # lines of a key that are held together
 
 
 def within(a: bytes, b: bytes, edits: int) -> bool:
@@ -131,42 +135,47 @@ def _line_keys(edits: int, least_bytes: int):
     return run
 
 
-def _meetings(edits: int):
-    """Pairs of lines in rows sorted by key and line. The lowest bit of a mark tells a line's own segment."""
+def _close(x: np.ndarray, y: np.ndarray, edits: int) -> np.ndarray:
+    """Whether the marks of lines allow them to be near. The lowest bit tells that a line's own segment is the key."""
+    return (np.bitwise_count((x ^ y) >> np.uint64(1)) <= 4 * edits) & ((x | y) & np.uint64(1)).astype(bool)
 
-    def pairs(key: np.ndarray, line: np.ndarray, mark: np.ndarray) -> Iterator[pa.RecordBatch]:
+
+def _lines_that_meet(edits: int):
+    """Lines close to another one of their key, in rows sorted by key and line; all lines of a very frequent key."""
+
+    def some(key: np.ndarray, line: np.ndarray, mark: np.ndarray) -> Iterator[np.ndarray]:
         edges = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1], [True]]))
         for a, b in zip(edges[:-1], edges[1:]):
-            if b - a < 2:
-                continue
-            for start in range(a, b, 1024):
-                x = mark[start : min(start + 1024, b), None]
-                near = np.bitwise_count((x ^ mark[None, a:b]) >> np.uint64(1)) <= 4 * edits
-                near &= ((x | mark[None, a:b]) & np.uint64(1)).astype(bool)
-                i, j = np.nonzero(near)
-                i, j = i + start, j + a
-                i, j = i[i < j], j[i < j]
-                if len(i):
-                    yield pa.RecordBatch.from_arrays([pa.array(line[i]), pa.array(line[j])], ["a", "b"])
+            for start in range(a, b if b - a > 1 else a, 1024):
+                near = _close(mark[start : min(start + 1024, b), None], mark[None, a:b], edits)
+                near[np.arange(len(near)), np.arange(len(near)) + start - a] = False
+                yield line[start : start + len(near)][near.any(axis=1)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
+        held, frequent = None, None
         for batch in batches:
             key, line, mark = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+            if frequent is not None and len(key):
+                more = int(np.searchsorted(key, frequent, "right"))
+                yield pa.RecordBatch.from_arrays([pa.array(line[:more])], ["line"])
+                key, line, mark, frequent = key[more:], line[more:], mark[more:], frequent if more == len(key) else None
+            if not len(key):
+                continue
             mark = mark.view(np.uint64)
             if held:
                 key, line, mark = (np.concatenate(x) for x in zip(held, (key, line, mark)))
-            if not len(key):
-                continue
             new = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (line[1:] != line[:-1])]))
             key, line, mark = key[new], line[new], np.bitwise_or.reduceat(mark, new)  # one of equal rows may be the line's own segment
             cut = int(np.searchsorted(key, key[-1]))
             alone = np.concatenate([[True], key[1:cut] != key[: max(cut - 1, 0)]])[:cut]
             alone &= np.concatenate([alone[1:], [True]])[:cut]
-            yield from pairs(*(x[:cut][~alone] for x in (key, line, mark)))
+            found = list(some(*(x[:cut][~alone] for x in (key, line, mark))))
             held = tuple(x[cut:] for x in (key, line, mark))
+            if len(held[0]) > FREQUENT:
+                found, frequent, held = [*found, held[1]], held[0][0], None
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.zeros(0, np.int64), *found]))], ["line"])
         if held:
-            yield from pairs(*held)
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.zeros(0, np.int64), *some(*held)]))], ["line"])
 
     return run
 
@@ -191,15 +200,67 @@ def _texts_of_lines(table: np.ndarray, least_bytes: int):
     return run
 
 
-def _verified(edits: int):
+def _near_the_first(edits: int):
+    """Lines of rows ``line, mark, bytes, first_mark, first_bytes`` that are near the first line of their key."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            near = [within(a.as_py(), b.as_py(), edits) for a, b in zip(batch.column(2), batch.column(3))]
-            yield batch.select([0, 1]).filter(pa.array(near, pa.bool_()))
+            marks = [batch.column(i).to_numpy(zero_copy_only=False).view(np.uint64) for i in (1, 3)]
+            close = batch.filter(pa.array(_close(*marks, edits)))
+            near = [within(a.as_py(), b.as_py(), edits) for a, b in zip(close.column(2), close.column(4))]
+            yield close.select([0]).filter(pa.array(near, pa.bool_()))
 
     return run
 
 
+def _near_an_earlier(edits: int):
+    """Lines asked about that are near an earlier one of their cell. Rows are sorted by cell, those that only answer first."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, marks, places, texts, known = None, np.zeros(0, np.uint64), [], [], 0
+        for batch in batches:
+            found = []
+            cells, asked, lines = (batch.column(i).to_pylist() for i in range(3))
+            own = batch.column(3).to_numpy(zero_copy_only=False).view(np.uint64)
+            for i, (cell, asks) in enumerate(zip(cells, asked)):
+                if cell != current:
+                    current, known, places, texts = cell, 0, [], []
+                place = tuple(batch.column(4)[i].as_py().values())
+                if not asks:
+                    if known == len(marks):
+                        marks = np.concatenate([marks, np.zeros(known + 16, np.uint64)])
+                    marks[known] = own[i]
+                    places.append(place)
+                    texts.append(batch.column(5)[i].as_py())
+                    known += 1
+                    continue
+                near = np.flatnonzero(_close(marks[:known], own[i], edits))
+                if any(places[j] < place and within(texts[j], batch.column(5)[i].as_py(), edits) for j in near):
+                    found.append(lines[i])
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64())], ["line"])
+
+    return run
+
+
+def near_an_earlier_line(met: DataFrame, edits: int, least_bytes: int) -> DataFrame:
+    """The ``line`` of those of ``met(line, first, bytes)`` that are near one with an earlier ``first``."""
+    keys = met.select(F.col("bytes").cast("string")).mapInArrow(_line_keys(edits, least_bytes), "key long, line long, mark long")
+    rows = stored(keys.groupBy("key", "line").agg(F.bit_or("mark").alias("mark")).join(met, "line"))
+    leads = rows.groupBy("key").agg(F.min(F.struct("first", "line", "mark", "bytes")).alias("lead"), F.count("*").alias("lines")).where("lines > 1")
+    leads = stored(leads.select("key", "lead", F.expr(f"(lines + {PART - 1}) div {PART}").alias("parts")))
+    led = rows.join(leads, "key").where("line <> lead.line").select("line", "mark", "bytes", "lead.mark", "lead.bytes").toDF("line", "mark", "bytes", "first_mark", "first_bytes")
+    settled = stored(led.mapInArrow(_near_the_first(edits), "line long").distinct())
+
+    others = leads.select("key", F.col("lead.line").alias("lead_line"), "parts")
+    asking = stored(rows.join(settled, "line", "left_anti").join(others, "key").where("line <> lead_line").drop("lead_line"))
+    open_keys = others.join(asking.select("key").distinct(), "key", "left_semi").select("key", "parts")
+    answering = rows.join(open_keys, "key").withColumn("part", F.pmod("line", "parts")).withColumn("asks", F.lit(False))
+    both = answering.unionByName(asking.withColumn("part", F.explode(F.expr("sequence(0, parts - 1)"))).withColumn("asks", F.lit(True)))
+    cells = both.select(F.xxhash64("key", "part").alias("cell"), "asks", "line", "mark", "first", "bytes")
+    rest = cells.repartition("cell").sortWithinPartitions("cell", "asks").mapInArrow(_near_an_earlier(edits), "line long")
+    return settled.union(rest).distinct()
+
+
 def _without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts, gone = batch.column(0).to_pylist(), batch.column(1).to_pylist()
@@ -220,33 +281,29 @@ def remove_repeated_lines(docs: DataFrame, edits: int = 2, least_bytes: int = 40
     paragraphs and always stay. All columns are kept, the text
     is replaced and ``n_removed`` added. A text that loses every line becomes
     empty; null stays null. Rows alike in id and text are one document, and each
-    of them keeps its first lines. Ids may be repeated; a null id comes first.
+    of them keeps its first lines. Ids may be repeated; a null id comes first. A
+    column named ``n_removed`` is replaced.
     """
-    key = F.xxhash64(id_column, text_column)
-    texts = docs.select(F.col(id_column).cast("long").alias("id"), key.alias("text_key"), F.col(text_column).cast("string").alias("text"))
+    key, first_id = F.xxhash64(id_column, text_column), F.lit(-(1 << 63))
+    texts = docs.select(F.coalesce(F.col(id_column).cast("long"), first_id).alias("id"), key.alias("text_key"), F.col(text_column).cast("string").alias("text"))
     lines = stored(texts.mapInArrow(_line_hashes(least_bytes), "id long, text_key long, line_no long, line long"))
     place = F.struct("id", "text_key", "line_no")
     firsts = lines.groupBy("line").agg(F.min(place).alias("first"), F.max(place).alias("last"))
 
     keys = texts.select("text").mapInArrow(_line_keys(edits, least_bytes), "key long, line long, mark long")
-    met = stored(keys.repartition("key").sortWithinPartitions("key", "line").mapInArrow(_meetings(edits), "a long, b long").distinct())
-    met_lines = met.select(F.explode(F.array("a", "b")).alias("line")).distinct()
-    named = stored(firsts.join(met_lines, "line", "left_semi").select("line", "first"))
-    found = texts.select("text").mapInArrow(_texts_of_lines(marked(met_lines, "line"), least_bytes), "line long, bytes binary")
-    bytes_of = found.join(named, "line").dropDuplicates(["line"])
-    ends = [bytes_of.select(F.col("line").alias(k), F.col("bytes").alias(f"bytes_{k}"), F.col("first").alias(f"first_{k}")) for k in "ab"]
-    pairs = met.join(ends[0], "a").join(ends[1], "b")
-    later = F.expr("if(first_a < first_b, b, a)")
-    near = pairs.select(later.alias("line"), F.lit(0).alias("_"), "bytes_a", "bytes_b").mapInArrow(_verified(edits), "line long, _ int").select("line").distinct()
+    met = stored(keys.repartition("key").sortWithinPartitions("key", "line").mapInArrow(_lines_that_meet(edits), "line long").distinct())
+    found = texts.select("text").mapInArrow(_texts_of_lines(marked(met, "line"), least_bytes), "line long, bytes binary")
+    named = firsts.join(met, "line", "left_semi").select("line", "first")
+    near = near_an_earlier_line(stored(found.join(stored(named), "line").dropDuplicates(["line"])), edits, least_bytes)
 
     repeated = firsts.join(near.withColumn("near", F.lit(True)), "line", "left").where("near or first < last")
     gone = lines.join(repeated, "line").where(F.col("near") | (place > F.col("first")))
     per_text = gone.select("text_key", "line_no").distinct().groupBy("text_key").agg(F.collect_list("line_no").alias("gone"))
-    rest = [c for c in docs.columns if c != text_column]
-    joined = docs.withColumn("_key", key).join(per_text, F.col("_key") == F.col("text_key"), "left")
-    names = [f"c{i}" for i in range(len(rest))]
+    rest = [c for c in docs.columns if c not in (text_column, "n_removed")]
+    names = {c: f"c{i}" for i, c in enumerate(rest)}
     kinds = dict(docs.dtypes)
-    packed = joined.select(F.col(text_column).cast("string").alias("_text"), "gone", *(docs[c].alias(n) for c, n in zip(rest, names)))
-    schema = ", ".join(["_text string, n_removed long", *(f"{n} {kinds[c]}" for c, n in zip(rest, names))])
-    back = dict(zip(rest, names)) | {text_column: "_text"}
-    return packed.mapInArrow(_without_lines, schema).select(*(F.col(back[c]).alias(c) for c in docs.columns), "n_removed")
+    named = docs.select(key.alias("text_key"), F.col(text_column).cast("string").alias("_text"), *(F.col(f"`{c}`").alias(n) for c, n in names.items()))
+    packed = named.join(per_text, "text_key", "left").select("_text", "gone", *names.values())
+    schema = ", ".join(["_text string, n_removed long", *(f"{n} {kinds[c]}" for c, n in names.items())])
+    back = names | {text_column: "_text"}
+    return packed.mapInArrow(_without_lines, schema).select(*(F.col(back[c]).alias(c) for c in docs.columns if c in back), "n_removed")
