@@ -89,7 +89,7 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.flatnonzero(opens), np.flatnonzero(closes)
 
 
-def _pieces(data: np.ndarray) -> Iterator[np.ndarray]:
+def text_pieces(data: np.ndarray) -> Iterator[np.ndarray]:
     """Cut one long text at white space into pieces of about a chunk."""
     start = 0
     while len(data) - start > 2 * CHUNK_BYTES:
@@ -111,7 +111,7 @@ def shingle_sets(column: pa.Array, size: int = 5) -> Iterator[np.ndarray]:
     for first, last in row_groups(offsets):
         part, at = LOWER[data[offsets[first] : offsets[last]]], offsets[first : last + 1] - offsets[first]
         if last - first == 1:
-            spans = [(piece, *word_spans(piece, np.array([0, len(piece)]))) for piece in _pieces(part)]
+            spans = [(piece, *word_spans(piece, np.array([0, len(piece)]))) for piece in text_pieces(part)]
             words = np.concatenate([Substrings(piece).hashes(start, end) for piece, start, end in spans])
             counts = np.array([len(words)])
         else:

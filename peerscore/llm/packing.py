@@ -16,47 +16,52 @@ from __future__ import annotations
 
 import os
 import re
-from collections import ChainMap
 from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..storage import stored
-from .hashing import row_groups, text_bytes
+from .hashing import Substrings, row_groups, text_bytes, text_pieces, word_spans
+from .running import in_order
 
 BINS = 256
-SLICES = 512
 
 
 class WordTokenizer:
     """Token ids of texts, by a BPE tokenizer whose tokens never span two words.
 
-    Common words are tokenised once per Python worker. A word of Latin letters
-    with punctuation after it is split here, and such pieces are encoded
-    together; any other word goes through the whole tokenizer. Strings of
-    special tokens in a text are ordinary text.
+    Words are known by their hashes, and the ids of all known words lie in one
+    array, from which those of a text are gathered. A word of Latin letters with
+    punctuation after it is split here, and such pieces are encoded together; any
+    other word goes through the whole tokenizer. When too many words are known,
+    it starts afresh.
     """
 
     _plain = re.compile(r"([a-zß-öø-ÿ]*)([!-&(-/:-@\[-`{-~]*)")
     _room = 1_000_000
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, end: int):
         from tokenizers import Tokenizer, pre_tokenizers
 
         self._whole = Tokenizer.from_file(path)
-        self._whole.encode_special_tokens = True
         self._pieces = Tokenizer.from_file(path)
-        self._pieces.encode_special_tokens = True
         self._pieces.normalizer = None
         self._pieces.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         vocabulary = self._whole.get_vocab()
         self._closes = np.zeros(max(vocabulary.values()) + 1, bool)
         self._closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self._known: dict[bytes, bytes] = {}
+        self._end = np.array([end], np.uint16)
+        self._forget()
+
+    def _forget(self) -> None:
+        """Know only the end of a text, as word 0."""
+        self._known: dict[int, int] = {}
+        self._ids, self._from = self._end, np.array([0, 1])
 
     def _encode_pieces(self, pieces: list[str]) -> dict[str, bytes]:
         ids = np.array(self._pieces.encode_batch_fast([" ".join(pieces)], add_special_tokens=False)[0].ids, np.uint16)
@@ -74,35 +79,58 @@ class WordTokenizer:
             found[w] = np.array(encoded.ids, np.uint16).tobytes()
         return found
 
-    def encode(self, texts: list[bytes], end: int) -> list[bytes]:
-        """Unsigned 16-bit ids of each text, then ``end``."""
-        known, words = self._known, [t.split() for t in texts]
-        new = self._encode_words(list({w for ws in words for w in ws if w not in known}))
-        if len(known) < self._room:
-            known.update(new)
-        else:
-            known = ChainMap(new, known)
-        last = np.uint16(end).tobytes()
-        return [b"".join([*map(known.__getitem__, ws), last]) for ws in words]
+    def _learn(self, hashes: list[int], words: list[bytes]) -> None:
+        encoded = self._encode_words(words)
+        ids = [encoded[w] for w in words]
+        self._known.update(zip(hashes, range(len(self._from) - 1, len(self._from) - 1 + len(words))))
+        self._ids = np.concatenate([self._ids, np.frombuffer(b"".join(ids), np.uint16)])
+        self._from = np.concatenate([self._from, self._from[-1] + np.cumsum([len(i) // 2 for i in ids])])
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray, ends: bool = True) -> tuple[np.ndarray, np.ndarray]:
+        """Unsigned 16-bit ids of the texts in ``data``, each with the end after it, and their n + 1 offsets."""
+        start, stop = word_spans(data, offsets)
+        code, hashes = pd.factorize(Substrings(data).hashes(start, stop))
+        if len(self._known) + len(hashes) > self._room:
+            self._forget()
+        hashes = hashes.tolist()
+        word = np.fromiter((self._known.get(h, -1) for h in hashes), np.int64, len(hashes))
+        new = np.flatnonzero(word < 0)
+        if len(new):
+            word[new] = np.arange(len(self._from) - 1, len(self._from) - 1 + len(new))
+            first = np.empty(len(hashes), np.int64)
+            first[code[::-1]] = np.arange(len(code))[::-1]
+            self._learn([hashes[i] for i in new], [data[start[i] : stop[i]].tobytes() for i in first[new]])
+        word = word[code]
+        edges = np.searchsorted(start, offsets)
+        if ends:
+            word = np.insert(word, edges[1:], 0)
+            edges = edges + np.arange(len(edges))
+        size = self._from[word + 1] - self._from[word]
+        upto = np.concatenate([[0], np.cumsum(size)])
+        return self._ids[np.repeat(self._from[word] - upto[:-1], size) + np.arange(upto[-1])], upto[edges]
 
 
 @cache
-def word_tokenizer(path: str) -> WordTokenizer:
-    return WordTokenizer(path)
+def word_tokenizer(path: str, end: int) -> WordTokenizer:
+    return WordTokenizer(path, end)
 
 
 def _tokenize(path: str, end: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        tokenizer = word_tokenizer(path, end)
         for batch in batches:
             data, offsets = text_bytes(batch.column(1))
             for first, last in row_groups(offsets):
-                part = data[offsets[first] : offsets[last]].tobytes()
-                at = (offsets[first : last + 1] - offsets[first]).tolist()
-                ids = word_tokenizer(path).encode([part[a:b] for a, b in zip(at, at[1:])], end)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, last - first), pa.array([len(i) // 2 for i in ids], pa.int64()), pa.array(ids, pa.binary())], ["doc_id", "doc_tokens", "ids"]
-                )
+                part, at = data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
+                if last - first == 1:  # may be very long
+                    pieces = list(text_pieces(part))
+                    ids = np.concatenate([tokenizer.encode(p, np.array([0, len(p)]), i == len(pieces))[0] for i, p in enumerate(pieces, 1)])
+                    at = np.array([0, len(ids)])
+                else:
+                    ids, at = tokenizer.encode(part, at)
+                binary = pa.Array.from_buffers(pa.large_binary(), last - first, [None, pa.py_buffer(2 * at), pa.py_buffer(ids)])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, last - first), pa.array(np.diff(at)), binary.cast(pa.binary())], ["doc_id", "doc_tokens", "ids"])
 
     return run
 
@@ -192,15 +220,6 @@ def plan(histogram: np.ndarray) -> list[tuple[int, int, int, int, int, int]]:
     return rows
 
 
-def _running(df: DataFrame, group: list[str], amount: str, name: str) -> DataFrame:
-    """Sum of ``amount`` over the earlier rows of a group, taken slice by slice."""
-    slices = df.groupBy(*group, "slice").agg(F.sum(amount).alias("of_slice"))
-    before = Window.partitionBy(*group).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    starts = slices.select(*group, "slice", F.coalesce(F.sum("of_slice").over(before), F.lit(0)).alias("slice_start"))
-    inside = Window.partitionBy(*group, "slice").orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
-    return df.join(starts, [*group, "slice"]).withColumn(name, F.col("slice_start") + F.coalesce(F.sum(amount).over(inside), F.lit(0))).drop("slice_start")
-
-
 def pack(docs: DataFrame, tokenizer_path: str, window: int = 4096, end_token: int = 2, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Cut and place all documents in sequences of at most ``window`` tokens.
 
@@ -220,7 +239,6 @@ def pack(docs: DataFrame, tokenizer_path: str, window: int = 4096, end_token: in
     )
     sized = tokens.select(
         "row", F.expr(f"doc_tokens div {window}").alias("full"), (F.col("doc_tokens") % window).alias("rest"),
-        F.pmod(F.xxhash64("row"), F.lit(SLICES)).alias("slice"), F.lit(1).alias("one"),
     ).withColumn("bin", F.expr(f"(rest + {unit - 1}) div {unit}"))
 
     histogram = np.zeros(BINS + 1, np.int64)
@@ -228,15 +246,17 @@ def pack(docs: DataFrame, tokenizer_path: str, window: int = 4096, end_token: in
         histogram[length] = count
     places = plan(histogram)
     packed_sequences = 1 + max((first + (b - a) // m for _, a, b, first, m, _ in places), default=-1)
-    schema = "bin long, a long, b long, first long, parts long, ord long"
-    ranked = _running(sized.where("bin > 0"), ["bin"], "one", "rank")
-    found = ranked.join(F.broadcast(spark.createDataFrame(places, schema)), "bin", "left").where("rank between a and b")
+    shorter = np.cumsum(histogram) - histogram
+    schema = "bin long, a long, b long, first long, parts long, ord long, shorter long"
+    bins = F.broadcast(spark.createDataFrame([(*p, int(shorter[p[0]])) for p in places], schema))
+    ranked = in_order(sized.where("bin > 0").select("row", "rest", "bin"), ["bin", "row"])
+    found = ranked.join(bins, "bin").withColumn("rank", F.col("_before") - F.col("shorter")).where("rank between a and b")
     placed = found.select("row", F.col("rest").alias("length"), F.expr("first + (rank - a) div parts").alias("sequence_id"), F.expr("ord * 4 + (rank - a) % parts").alias("ord"))
     placed = stored(placed)
 
     # what no mixture took, end to end, cut at the ends of windows
-    over = sized.where("bin > 0").join(placed, "row", "left_anti").withColumn("all", F.lit(0))
-    line = _running(over, ["all"], "rest", "at")
+    over = stored(sized.where("bin > 0").join(placed, "row", "left_anti").select("row", "rest"))
+    line = in_order(over, ["row"], "rest").withColumnRenamed("_before", "at")
     cut = line.select("row", "rest", "at", F.explode(F.expr(f"sequence(at div {window}, (at + rest - 1) div {window})")).alias("w"))
     chained = cut.select(
         "row", F.expr(f"greatest(0, w * {window} - at)").alias("skip"), F.expr(f"least(at + rest, (w + 1) * {window}) - greatest(at, w * {window})").alias("length"),
@@ -246,9 +266,9 @@ def pack(docs: DataFrame, tokenizer_path: str, window: int = 4096, end_token: in
     ends = placed.select("row", F.lit(0).cast("long").alias("skip"), "length", "sequence_id", F.coalesce(F.sum("length").over(inside), F.lit(0)).alias("offset")).union(chained)
     chain_length = over.agg(F.coalesce(F.sum("rest"), F.lit(0))).first()[0]
     next_sequence = packed_sequences + -(-chain_length // window)
-    first_full = _running(sized.where("full > 0").withColumn("all", F.lit(0)), ["all"], "full", "before")
+    first_full = in_order(sized.where("full > 0").select("row", "full"), ["row"], "full")
     pieces = ends.groupBy("row").agg(F.collect_list(F.struct("skip", "length", "sequence_id", "offset")).alias("ends"))
-    fulls = first_full.select("row", (F.col("before") + next_sequence).alias("first_full"))
+    fulls = first_full.select("row", (F.col("_before") + next_sequence).alias("first_full"))
     joined = tokens.join(pieces, "row", "left").join(fulls, "row", "left")
     whole = F.expr(
         f"transform(if(doc_tokens >= {window}, sequence(0L, doc_tokens div {window} - 1), array()), "
