@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 _own: dict[str, str] = {}
+_stored: list[str] = []  # paths of the tables that this process has stored
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,6 +40,7 @@ def stored(df: DataFrame) -> DataFrame:
     no recomputation of what came before.
     """
     path = run_folder(df.sparkSession)
+    _stored.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -45,3 +49,16 @@ def filesystem(spark: SparkSession, path: str):
     """The Hadoop file system of ``path``, and the class of its paths."""
     paths = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     return paths(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), paths
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Removes what :func:`stored` writes within the block, once the block has ended."""
+    first = len(_stored)
+    try:
+        yield
+    finally:
+        for path in _stored[first:]:
+            files, of = filesystem(spark, path)
+            files.delete(of(path), True)
+        del _stored[first:]
