@@ -60,7 +60,7 @@ class WordTokenizer:
 
     def _forget(self) -> None:
         """Know only the end of a text, as word 0."""
-        self._known: dict[int, int] = {}
+        self._hashes, self._words = np.zeros(0, np.uint64), np.zeros(0, np.int32)  # in the order of hashes
         self._ids, self._from = self._end, np.array([0, 1])
 
     def _encode_pieces(self, pieces: list[str]) -> dict[str, bytes]:
@@ -79,10 +79,13 @@ class WordTokenizer:
             found[w] = np.array(encoded.ids, np.uint16).tobytes()
         return found
 
-    def _learn(self, hashes: list[int], words: list[bytes]) -> None:
+    def _learn(self, hashes: np.ndarray, words: list[bytes]) -> None:
         encoded = self._encode_words(words)
         ids = [encoded[w] for w in words]
-        self._known.update(zip(hashes, range(len(self._from) - 1, len(self._from) - 1 + len(words))))
+        order = np.argsort(hashes)
+        at = np.searchsorted(self._hashes, hashes[order])
+        self._hashes = np.insert(self._hashes, at, hashes[order])
+        self._words = np.insert(self._words, at, len(self._from) - 1 + order)
         self._ids = np.concatenate([self._ids, np.frombuffer(b"".join(ids), np.uint16)])
         self._from = np.concatenate([self._from, self._from[-1] + np.cumsum([len(i) // 2 for i in ids])])
 
@@ -90,17 +93,16 @@ class WordTokenizer:
         """Unsigned 16-bit ids of the texts in ``data``, each with the end after it, and their n + 1 offsets."""
         start, stop = word_spans(data, offsets)
         code, hashes = pd.factorize(Substrings(data).hashes(start, stop))
-        if len(self._known) + len(hashes) > self._room:
+        if len(self._hashes) + len(hashes) > self._room:
             self._forget()
-        hashes = hashes.tolist()
-        word = np.fromiter((self._known.get(h, -1) for h in hashes), np.int64, len(hashes))
-        new = np.flatnonzero(word < 0)
+        at = np.searchsorted(self._hashes, hashes)
+        new = np.flatnonzero(np.append(self._hashes, np.uint64(0))[at] != hashes if len(self._hashes) else np.ones(len(hashes), bool))
         if len(new):
-            word[new] = np.arange(len(self._from) - 1, len(self._from) - 1 + len(new))
             first = np.empty(len(hashes), np.int64)
             first[code[::-1]] = np.arange(len(code))[::-1]
-            self._learn([hashes[i] for i in new], [data[start[i] : stop[i]].tobytes() for i in first[new]])
-        word = word[code]
+            self._learn(hashes[new], [data[start[i] : stop[i]].tobytes() for i in first[new]])
+            at = np.searchsorted(self._hashes, hashes)
+        word = self._words[at][code] if len(code) else code
         edges = np.searchsorted(start, offsets)
         if ends:
             word = np.insert(word, edges[1:], 0)
