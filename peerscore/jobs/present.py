@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import present as pr
+from ..operators.labels import label_map, rename_to_labels
 from ..operators.neighbours import nearest
 from ..plans.ratings import rated_entities, z_scores
 from ..preset import GOALKEEPER
-from .common import fact_table, parsed_logs, ratings_table, read_table
+from ..schemas import MODEL_FACT
+from ..storage import stored
+from .common import fact_table, parsed_logs, ratings_table, read_table, work_root
 
 M = GOALKEEPER
 KEY = "goalkeeper"
@@ -156,8 +159,6 @@ def comparison_profiles(spark: SparkSession, data_dir: str, default_n: int = 3)
 
 def display_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled, rounded, title-cased ratings table for display."""
-    from ..operators.labels import label_map, rename_to_labels
-
     r = ratings_table(spark, data_dir)
     docs = read_table(spark, data_dir, "column_docs")
     shown = pr.adaptive_rounding(r).withColumn(KEY, pr.title_case(F.col(KEY)))
@@ -168,3 +169,13 @@ def similar_keepers(spark: SparkSession, data_dir: str, n: int = 4) -> DataFrame
     """The n goalkeepers whose six z-scores are most like each rated goalkeeper's, to suggest whom to compare."""
     profiles = z_scores(rated_entities(fact_table(spark, data_dir)))
     return nearest(profiles, KEY, [f"z_{m}" for m in M.rated_metrics], n)
+
+
+def performance_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table with readable names and one decimal; a copy with labelled columns is written to ``overview/``."""
+    fact = fact_table(spark, data_dir)
+    rounded = [(F.rint(F.col(c) * 10.0) / 10.0).alias(c) if kind == "double" else F.col(c) for c, kind in fact.dtypes]
+    shown = stored(fact.select(*rounded).withColumn(KEY, pr.title_case(F.col(KEY))))
+    labels = label_map(read_table(spark, data_dir, "column_docs"), MODEL_FACT, fact.columns)
+    rename_to_labels(shown, labels).write.parquet(f"{work_root(spark)}/overview")
+    return shown

@@ -12,8 +12,11 @@ from ..plans import fact as fp
 from ..plans import ratings as rp
 from ..operators import audit
 from ..preset import GOALKEEPER
-from ..schemas import MODEL_FACT, MODEL_RATINGS
-from .common import fact_table, materialize, parsed_logs, ratings_table, work_root
+from ..schemas import MISSING_TOKENS, MODEL_FACT, MODEL_RATINGS
+from ..sources import log_lines as ll
+from ..functions.paths import split_season
+from ..plans.matchlogs import parse
+from .common import fact_table, materialize, parsed_logs, ratings_table, read_table, work_root
 
 M = GOALKEEPER
 
@@ -154,6 +157,32 @@ def season_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def player_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings with the player as the entity, so that namesakes are told apart.
+
+    The record of fetched files says whose log each file is. Of a player's files
+    for one season the last loaded counts. Fact and ratings are written below
+    this run's folder, and files of unknown players are listed in ``unknown_files/``.
+    """
+    lines, root = read_table(spark, data_dir, "log_lines"), work_root(spark)
+    files = ll.file_headers(lines).join(read_table(spark, data_dir, "log_files").select("file_path", "player_id"), "file_path", "left")
+    files = materialize(spark, files.select("file_path", "load_folder", "source_table", "player_id"), "files")
+    files.where("player_id is null").select("file_path").write.parquet(f"{root}/unknown_files")
+    last = files.where("player_id is not null").groupBy("player_id", split_season(F.col("source_table")).alias("season")).agg(F.max(F.struct("load_folder", "file_path"))["file_path"].alias("file_path"))
+    known = materialize(spark, last.join(files.select("file_path", "source_table"), "file_path"), "last")
+    raw = ll.header_shift_repair(lines.join(known, "file_path", "left_semi"), missing_tokens=MISSING_TOKENS).join(known.select("file_path", "source_table"), "file_path")
+    apps = materialize(spark, fp.appearances(parse(raw, keep=["file_path"])).join(known.select("file_path", "player_id"), "file_path"), "appearances")
+
+    audit.write_without_nulls(fp.performance_fact(apps, M, by=["player_id"]), f"{root}/player_fact", "player_fact", ["player_id", "team"])
+    fact = spark.read.parquet(f"{root}/player_fact")
+    names = apps.groupBy("player_id", "goalkeeper").count().groupBy("player_id").agg(F.max("goalkeeper").alias("goalkeeper"))
+    rated = rp.ratings(fact, M, keys=["player_id"], percentiles=False).join(fact.select("player_id", M.count_name), "player_id").join(names, "player_id").select(
+        "player_id", "goalkeeper", "team", M.count_name, *M.rated_metrics, "overall_score", "overall_rank"
+    )
+    audit.write_without_nulls(rated, f"{root}/player_ratings", "player_ratings", ["player_id", "team"])
+    return spark.read.parquet(f"{root}/player_ratings")
+
+
 def approx_league_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """League percentiles from a quantile sketch, exact for small leagues.
 
