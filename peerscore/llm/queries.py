@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,9 +80,10 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_private_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with surrogates for personal data and secrets.
 
-    The key comes from SURROGATE_KEY; without it, surrogates can be traced back.
+    The key comes from SURROGATE_KEY. Without it every run draws its own, and
+    surrogates of different runs don't agree.
     """
-    return replace_private(_table(spark, data_dir, "documents"), os.environ.get("SURROGATE_KEY", "unset"))
+    return replace_private(_table(spark, data_dir, "documents"), os.environ.get("SURROGATE_KEY") or secrets.token_hex(32))
 
 
 def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:

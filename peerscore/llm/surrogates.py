@@ -5,7 +5,8 @@ surrogate everywhere and no table of values is needed. Values of one form are
 permuted among themselves: a keyed cipher numbers them, and each gets the
 value with the next number. Two values therefore never share a surrogate, and
 none is its own. Before texts are changed, all values found are checked for
-that.
+that. Each word of a name is replaced by itself, so that a surname alone still
+means the person named in full before.
 """
 
 from __future__ import annotations
@@ -22,14 +23,20 @@ from pyspark.sql import functions as F
 
 #: Common given names by script and gender, for surrogates that agree with the text around them.
 NAMES = {
-    ("latin", "f"): "Alice Anna Carla Clara Diana Elena Emma Eva Julia Laura Lena Lucia Maria Martha Nina Nora Olivia Paula Rosa Sara Sofia Teresa Vera".split(),
-    ("latin", "m"): "Adam Albert Anton Bruno Carlos Daniel David Emil Felix Hugo Ivan James John Jonas Leon Lucas Mark Martin Oscar Paul Peter Robert Simon Thomas Victor".split(),
+    ("latin", "f"): "Aisha Alice Ana Anna Anne Barbara Carla Carmen Chloe Clara Diana Elena Elizabeth Emily Emma Eva Fatima Hannah Helen Ines Ingrid Jane Jennifer Julia Karen Kate Laura Lena Linda Lisa Lucia Lucy Margaret Maria Marie Martha Mary Mei Michelle Nina Nora Olivia Patricia Paula Priya Rosa Sara Sarah Sofia Sophie Susan Teresa Ursula Vera Yuki".split(),
+    ("latin", "m"): "Adam Ahmed Albert Alexander Ali Andrew Anton Antonio Arjun Bob Brian Bruno Carlos Charles Chris Daniel David Emil Eric Felix Francisco George Hans Hassan Henry Hiroshi Hugo Ivan Jack James Javier Jim Joe John Jonas Jose Joseph Juan Kevin Klaus Leon Luca Lucas Luis Marco Mark Martin Michael Miguel Mohamed Mohammed Muhammad Oliver Omar Oscar Paul Pedro Peter Pierre Rahul Raj Richard Robert Simon Stefan Steven Thomas Tom Victor Wei William".split(),
     ("cyrillic", "f"): "Анна Вера Дарья Елена Ирина Мария Нина Ольга Светлана Татьяна".split(),
     ("cyrillic", "m"): "Алексей Андрей Борис Дмитрий Иван Максим Николай Олег Павел Сергей".split(),
 }
 _LIST_OF = {name: names for names in NAMES.values() for name in names}
 
-_WORD = r"[A-ZÀ-ÖØ-ÞА-ЯЁ][a-zß-öø-ÿа-яё]{1,30}"
+_UPPER, _LOWER = "[A-ZÀ-ÖØ-ÞА-ЯЁ]", "[a-zß-öø-ÿа-яё]"
+_WORD = rf"{_UPPER}(?<!\w{_UPPER})(?:(?:['’]|a?c){_UPPER})?{_LOWER}{{1,30}}(?:-{_UPPER}{_LOWER}{{1,30}})?(?!\w|[^\S\n]*=)"  # what a value is assigned to is no name
+_CAPITALS = re.compile(rf"{_WORD}(?: {_WORD})*")
+#: What stands before a name, whatever the name is.
+_TITLES = {"Mr", "Mrs", "Ms", "Miss", "Dr", "Prof", "Herr", "Frau", "Monsieur", "Madame", "Señor", "Señora"}
+_BEFORE_SURNAMES = tuple(f"{title}. " for title in ("Mr", "Mrs", "Ms", "Dr", "Prof"))
+_BEFORE_NAMES = ("name is ", "name: ", "egards,\n", "incerely,\n")
 _PATTERNS = {
     "email": r"[A-Za-z0-9_.+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}\b",
     "secret": r"\bAKIA[0-9A-Z]{16}\b|\b(?:sk|ghp|gho|xox[abp])[-_][A-Za-z0-9_-]{16,}",
@@ -37,14 +44,15 @@ _PATTERNS = {
     "card": r"(?<![\d-])\d{4}([ -]?)\d{4}\1\d{4}\1\d{1,7}(?![\d-]*\d)",
     "identity": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-]*\d)",
     "phone": r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|(?<![\w.])\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\d)|(?<![\w.-])\d{3}[ .-]\d{3}[ .-]\d{4}(?![\d-])",
-    "name": rf"\b(?:{'|'.join(_LIST_OF)}) {_WORD}\b",
 }
 _ANY = re.compile("|".join(f"(?P<{kind}>{pattern.replace(chr(92) + '1', '(?P=gap)').replace('([ -]?)', '(?P<gap>[ -]?)')})" for kind, pattern in _PATTERNS.items()))
 #: Words in any case before a secret of any form.
 _KEYWORDS = ["password", "passwd", "token", "secret", "api_key"]
 _ASSIGNED = re.compile(rf"(?i:{'|'.join(_KEYWORDS)})[^\S\n]*=[^\S\n]*[\"']?(?P<value>(?<=\")[^\"\n]{{6,}}|(?<=')[^'\n]{{6,}}|(?<![\"'])[^\s\"']{{6,}})")
 #: Texts without a digit, an @ or one of these hold nothing that the other patterns find.
-_HINTS = ["AKIA", "sk-", "sk_", "ghp", "gho", "xox", *(f"{name} " for name in _LIST_OF)]
+_HINTS = ["AKIA", "sk-", "sk_", "ghp", "gho", "xox"]
+#: Beginnings that tell what service a key is for.
+_PREFIX = re.compile(r"(?:AKIA|(?:sk|ghp|gho|xox[abp])[-_])(?=.*[A-Za-z0-9]{8})", re.S)
 _DIGIT = re.compile("[0-9]")
 
 _ALPHABETS = ["0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "абвгдежзийклмнопрстуфхцчшщъыьэюя", "АБВГДЕЖЗИЙКЛМНОПРСТУФХЦЧШЩЪЫЬЭЮЯ"]
@@ -129,16 +137,22 @@ class Cipher:
             new = iter(body + str(last))
             return re.sub(r"\d", lambda _: next(new), value)
         if kind == "name":
-            given, family = value.split(" ", 1)
-            names = _LIST_OF[given]
-            return f"{names[self.next('given' + names[0], names.index(given), len(names))]} {self.text('family', family, _SOUNDS)}"
+            return " ".join(map(self._name, value.split(" ")))
         if kind == "phone" and value.startswith("+"):
             country = re.match(r"\+\d{1,3}(?=\D)|\+", value)[0]
             return country + self.text(kind, value[len(country) :])
-        if kind == "secret" and value.startswith("AKIA"):
-            return "AKIA" + self.text(kind, value[4:])
+        if kind == "secret" and (prefix := _PREFIX.match(value)):
+            return prefix[0] + self.text(kind, value[prefix.end() :])
         return self.text(kind, value)
 
+    def _name(self, word: str) -> str:
+        """A common given name for another of the same script and gender; any other word for one that is none."""
+        if names := _LIST_OF.get(word):
+            return names[self.next("given" + names[0], names.index(word), len(names))]
+        while (word := self.text("family", word, _SOUNDS)) in _LIST_OF:
+            pass
+        return word
+
 
 def _check_digit(body: str) -> int:
     """The digit that makes a card number valid."""
@@ -155,8 +169,47 @@ def _kind(match: re.Match) -> str:
     return match.lastgroup if match.lastgroup != "gap" else "card"
 
 
-def entities(text: str) -> Iterator[tuple[str, str, int, int]]:
-    """Kind, value, start and end of each entity of a text.
+def _person(text: str, start: int, words: list[str]) -> tuple[int, int]:
+    """Which of the capitalised words at ``start`` are a person's name, as a range."""
+    before = text[max(0, start - 12) : start]
+    titled = next((i for i, word in enumerate(words[:-1], 1) if word in _TITLES), None)
+    if titled:
+        return titled, min(titled + 2, len(words))
+    if before.endswith(_BEFORE_SURNAMES) or before.endswith(_BEFORE_NAMES) and len(words) == 2:
+        return 0, min(2, len(words))
+    given = next((i for i, word in enumerate(words[:-1]) if word in _LIST_OF), None)
+    return (0, 0) if given is None else (given, given + 2)
+
+
+def names(text: str, gaps: list[tuple[int, int]]) -> Iterator[tuple[str, str, int, int]]:
+    """Names of persons within the given ranges, and the parts of these names wherever they stand alone.
+
+    A part that the text also has in lower case is taken for an ordinary word.
+    """
+    runs = [(m.start(), m[0].split(" ")) for gap in gaps for m in _CAPITALS.finditer(text, *gap)]
+    found = [_person(text, start, words) for start, words in runs]
+    parts = {word for (_, words), (a, b) in zip(runs, found) for word in words[a:b]}
+    if not parts:
+        return
+    ordinary = set(text.split())
+    parts = {word for word in parts if word.lower() not in ordinary}
+    for (start, words), (a, b) in zip(runs, found):
+        for i, word in enumerate(words):
+            value = " ".join(words[a:b]) if i == a < b else word if not a <= i < b and word in parts else ""
+            if any(c in _SETS for c in value):
+                yield "name", value, start, start + len(value)
+            start += len(word) + 1
+
+
+def entities(text: str) -> list[tuple[str, str, int, int]]:
+    """Kind, value, start and end of each entity of a text, in order."""
+    found = list(_formed(text))
+    edges = [0, *(edge for _, _, start, end in found for edge in (start, end)), len(text)]
+    return sorted([*found, *names(text, list(zip(edges[::2], edges[1::2])))], key=lambda entity: entity[2])
+
+
+def _formed(text: str) -> Iterator[tuple[str, str, int, int]]:
+    """The entities that are known by their form or by a keyword.
 
     What is assigned to a keyword is one value. It is a secret unless all of it
     has another form, and no entity if it has no letter or digit to change.
@@ -212,11 +265,14 @@ def replace_private(docs: DataFrame, key: str, id_column: str = "doc_id", text_c
     """``doc_id, text, n_replaced``: texts with surrogates for personal data and secrets.
 
     Found are mail and network addresses, phone, card and identity numbers,
-    access keys, passwords and tokens, and full names that begin with a common
-    given name. ``key`` decides the surrogates and must be kept secret. Null
+    access keys, passwords and tokens, and names of persons: after a title, or
+    two words that begin with a common given name, and later mentions of either
+    word. ``key`` decides the surrogates and must be kept secret. Null
     texts stay null; repeated rows are changed alike; other columns are ignored.
-    Raises an error if two values were to get the same surrogate.
+    Raises an error if the key is empty, or if two values were to get the same surrogate.
     """
+    if not key:
+        raise ValueError("surrogates need a secret key")
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
     values = texts.select("text").mapInArrow(_values(key), "kind string, value string, surrogate string")
     bad = clashes(values).select("kind").take(1)
