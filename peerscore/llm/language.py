@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..storage import stored
+from .batches import small_batches
 from .hashing import LOWER, row_groups, text_bytes
 
 BUCKETS = 1 << 15
@@ -101,6 +102,7 @@ def identify(captures: DataFrame, labelled: DataFrame, keys: list[str], least: f
     ``text_weight`` allows for the overlap of trigrams. Without any labelled
     text nothing can be told and no row is kept.
     """
+    small_batches(captures.sparkSession)
     languages, counts = trigram_counts(labelled)
     if not languages:
         return captures.select(*keys, F.lit(None).cast("string").alias("lang"), F.lit(0.0).alias("probability"), F.lit(False).alias("kept"))

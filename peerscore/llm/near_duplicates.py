@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..storage import stored
+from .batches import small_batches
 from .components import components
 from .hashing import mix, shingle_sets
 from .marks import are_marked, marked
@@ -169,6 +170,7 @@ def near_duplicates(
     and no links. Rows that repeat an id count as copies of one document if
     their texts agree. Other columns of ``docs`` are ignored.
     """
+    small_batches(docs.sparkSession)
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
     described = stored(texts.mapInArrow(_describe(size), "id long, n_shingles long, m0 long, m1 long, symbols array<int>"))
     mark = ["n_shingles", "m0", "m1"]

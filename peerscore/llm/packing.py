@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..storage import stored
+from .batches import small_batches
 from .hashing import Substrings, row_groups, text_bytes, text_pieces, word_spans
 from .running import in_order
 
@@ -235,6 +236,7 @@ def pack(docs: DataFrame, tokenizer_path: str, window: int = 4096, end_token: in
     at most 65,536 tokens.
     """
     spark, unit = docs.sparkSession, window // BINS
+    small_batches(spark)
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
     tokens = stored(
         texts.mapInArrow(_tokenize(tokenizer_path, end_token), "doc_id long, doc_tokens long, ids binary").withColumn("row", F.monotonically_increasing_id())

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..storage import stored
+from .batches import small_batches
 from .hashing import SPACE, Substrings, mix, row_groups, text_bytes
 from .marks import are_marked, marked
 
@@ -284,6 +285,7 @@ def remove_repeated_lines(docs: DataFrame, edits: int = 2, least_bytes: int = 40
     of them keeps its first lines. Ids may be repeated; a null id comes first. A
     column named ``n_removed`` is replaced.
     """
+    small_batches(docs.sparkSession)
     key, first_id = F.xxhash64(id_column, text_column), F.lit(-(1 << 63))
     texts = docs.select(F.coalesce(F.col(id_column).cast("long"), first_id).alias("id"), key.alias("text_key"), F.col(text_column).cast("string").alias("text"))
     lines = stored(texts.mapInArrow(_line_hashes(least_bytes), "id long, text_key long, line_no long, line long"))
