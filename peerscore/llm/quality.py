@@ -1,10 +1,9 @@
 """Quality rules: simple counts, and the perplexity of a text under a language model.
 
-The model is an interpolated modified Kneser-Ney model of four-character
-sequences for each language, counted once for each different text. Characters fall into
-32 classes, which tell the letters of an alphabet apart, so a sequence packs into 20 bits, which are its place in the
-model's sorted array: a model has a million entries at most, however large
-the corpus. A language's different texts also give the band of usual
+The perplexity comes from a modified Kneser-Ney model of the character sequences
+of all different texts, see :mod:`.sequences`. Which language's sequences a
+passage is measured by is told by a much smaller model for each label, in which characters fall into
+32 classes. A language's different texts also give the band of usual
 perplexities, and texts above or below it are rejected.
 """
 
@@ -18,9 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..storage import stored
+from .batches import small_batches
 from .hashing import LOWER, SPACE, Substrings, mix, row_groups, text_bytes, word_spans
 from .marks import are_marked, marked
 from .repeated_lines import line_spans
+from .sequences import COUNTED, frequent, looked_up, sequence_counts, sequence_model, sequences
 
 CLASSES, ORDER = 32, 4
 MOST_LANGUAGES = 64
@@ -60,8 +61,8 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, language in enumerate(batch.column(1).to_pylist()):
             if language not in counts:
                 counts[language] = np.zeros(_NONE + 1, np.int64)
-            for start in range(offsets[row], offsets[row + 1], 1 << 22):
-                codes, times = np.unique(_codes(data[start : min(start + (1 << 22), offsets[row + 1])]), return_counts=True)
+            for start in range(offsets[row], offsets[row + 1], 1 << 19):
+                codes, times = np.unique(_codes(data[start : min(start + (1 << 19), offsets[row + 1])]), return_counts=True)
                 counts[language][codes] += times
     for language, found in counts.items():
         used = np.flatnonzero(found[:_NONE])
@@ -153,29 +154,58 @@ def text_counts(part: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
     return [np.diff(edges), _per_row(~SPACE[part] & ((part & 192) != 128), offsets), _per_row(_SYMBOL[part], offsets), copies, _per_row(repeated, edges)]
 
 
-def _score(models: dict[str, np.ndarray]):
+def text_languages(models: list[np.ndarray], part: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number of the model that fits best, for each text (-1 for empty ones) and for the passage of each byte."""
+    size = np.diff(offsets)
+    parts, filled = -(-size // PASSAGE), np.flatnonzero(size)
+    of_text = np.full(len(size), -1)
+    if not len(filled):
+        return of_text, np.zeros(0, np.uint64)
+    codes = _codes(part)
+    counted = np.flatnonzero(part < _FIRST)
+    for k in range(ORDER - 1):  # their sequences would begin in the text before
+        at = np.searchsorted(counted, offsets[filled]) + k
+        codes[counted[at[at < len(counted)]]] = _NONE
+    edges = np.cumsum(parts) - parts
+    starts = np.repeat(offsets[:-1] - PASSAGE * edges, parts) + PASSAGE * np.arange(parts.sum())
+    fits = np.stack([np.add.reduceat(m[codes], starts, dtype=np.float64) for m in models])
+    of_text[filled] = np.add.reduceat(fits, edges[filled], axis=1).argmax(axis=0)
+    return of_text, np.repeat(fits.argmax(axis=0).astype(np.uint64), np.diff(starts, append=len(part)))
+
+
+def _parts(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    data, offsets = text_bytes(column)
+    for first, last in row_groups(offsets):
+        yield first, last, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
+
+
+def _count_sequences(models: list[np.ndarray]):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = ((part, at) for batch in batches for _, _, part, at in _parts(batch.column(0)))
+        return sequence_counts(sequences(part, at, text_languages(models, part, at)[1]) for part, at in parts)
+
+    return run
+
+
+def _score(names: list[str], models: list[np.ndarray], keys: np.ndarray, logs: np.ndarray):
+    """Counts of each text, the sum over its frequent sequences, and the keys of its other ones."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = text_bytes(batch.column(1))
-            for first, last in row_groups(offsets):
-                part, at = data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
-                counts, codes = text_counts(part, at), _codes(part)
-                languages = [None] * (last - first)
-                surprise = np.full(last - first, np.nan)
-                filled = np.flatnonzero(np.diff(at))
-                if models and len(filled):
-                    size = np.diff(at)[filled]
-                    parts = -(-size // PASSAGE)
-                    edges = np.concatenate([[0], np.cumsum(parts)[:-1]])
-                    starts = np.repeat(at[filled] - PASSAGE * edges, parts) + PASSAGE * np.arange(parts.sum())
-                    fits = np.stack([-np.add.reduceat(m[codes], starts, dtype=np.float64) for m in models.values()])
-                    surprise[filled] = np.add.reduceat(fits.min(axis=0), edges) / _per_row(part < _FIRST, at)[filled]
-                    names = [*models]
-                    for row, k in zip(filled, np.add.reduceat(fits, edges, axis=1).argmin(axis=0)):
-                        languages[row] = names[k]
+            for first, last, part, at in _parts(batch.column(1)):
+                n, counts = last - first, text_counts(part, at)
+                languages, passages = text_languages(models, part, at)
+                found = sequences(part, at, passages)
+                found_logs, known = looked_up(keys, logs, found.keys)
+                sums = np.bincount(found.rows, found_logs, minlength=n)
+                ends = np.concatenate([[0], np.cumsum(np.bincount(found.rows[~known], minlength=n))]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(i).slice(first, last - first) for i in (0, 2)), pa.array(languages, pa.string()), *(pa.array(c.astype(np.int64)) for c in counts), pa.array(surprise, pa.float64(), from_pandas=True)],
-                    ["doc_id", "text_key", "lang", *COUNTS, "surprise"],
+                    [
+                        *(batch.column(i).slice(first, n) for i in (0, 2)), pa.array([names[k] if k >= 0 else None for k in languages], pa.string()),
+                        *(pa.array(c.astype(np.int64)) for c in counts), pa.array(np.bincount(found.rows[known], minlength=n)), pa.array(sums),
+                        pa.ListArray.from_arrays(ends, pa.array(found.keys[~known].view(np.int64))),
+                    ],
+                    ["doc_id", "text_key", "lang", *COUNTS, "n_known", "known", "rare"],
                 )
 
     return run
@@ -195,13 +225,21 @@ def judge(docs: DataFrame, width: float = 6.0, id_column: str = "doc_id", text_c
     the one whose model fits it best, since some labels are missing or wrong, and
     passages in another language are measured by that one's model; if no document
     has a label, all are taken as one language. Labels such as en-US count as en. Null texts count as
-    empty and have no perplexity. Repeated rows are judged alike; other columns
+    empty; texts of fewer than five characters have no perplexity. Repeated rows are judged alike; other columns
     are ignored.
     """
+    small_batches(docs.sparkSession)
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.coalesce(F.regexp_extract(F.lower(F.trim(language_column)), "^[^-_]*", 0), F.lit("")).alias("lang"), F.col(text_column).cast("string").alias("text"))
-    models = language_models(texts.where("lang <> ''").select("text", "lang")) or language_models(texts.select("text", "lang"))
-    schema = "doc_id long, text_key long, lang string, " + ", ".join(f"{c} long" for c in COUNTS) + ", surprise double"
-    scored = stored(texts.select("doc_id", "text", F.xxhash64("text")).mapInArrow(_score(models), schema).withColumn("base_failed", F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words")))
+    by_name = language_models(texts.where("lang <> ''").select("text", "lang")) or language_models(texts.select("text", "lang"))
+    names, models = [*by_name], [*by_name.values()]
+    once = different(texts.where("text <> ''").select("text", F.lit("").alias("lang")))
+    model = sequence_model(stored(once.mapInArrow(_count_sequences(models), COUNTED).groupBy("language", "gram", "key").agg(F.sum("n").alias("n"))))
+    schema = "doc_id long, text_key long, lang string, " + ", ".join(f"{c} long" for c in COUNTS) + ", n_known long, known double, rare array<long>"
+    counted = stored(texts.select("doc_id", "text", F.xxhash64("text")).mapInArrow(_score(names, models, *frequent(model)), schema).withColumn("base_failed", F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words")))
+    rare = counted.where("size(rare) > 0").groupBy("text_key").agg(F.first("rare").alias("rare")).select("text_key", F.explode("rare").alias("key"))
+    rest = rare.join(model, "key").groupBy("text_key").agg(F.count("*").alias("n_rest"), F.sum("log").alias("rest"))
+    surprise = F.expr("-(known + coalesce(rest, 0)) / nullif(n_known + coalesce(n_rest, 0), 0)")
+    scored = stored(counted.drop("rare").join(rest, "text_key", "left").withColumn("surprise", surprise))
     sound = scored.where("not base_failed").groupBy("text_key").agg(F.min(F.struct("lang", "surprise")).alias("text")).select("text.*")
     middle = sound.groupBy("lang").agg(F.percentile_approx("surprise", 0.5, 10000).alias("median"))
     spread = sound.join(F.broadcast(middle), "lang").groupBy("lang", "median").agg((1.4826 * F.percentile_approx(F.abs(F.col("surprise") - F.col("median")), 0.5, 10000)).alias("deviation"))
