@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..batches import small_batches
 from ..storage import stored
-from .batches import small_batches
 from .hashing import LOWER, row_groups, text_bytes
 
 BUCKETS = 1 << 15

@@ -29,8 +29,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..batches import small_batches
 from ..storage import stored
-from .batches import small_batches
 from .components import components
 from .hashing import mix, shingle_sets
 from .marks import are_marked, marked

@@ -25,8 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..batches import small_batches
 from ..storage import stored
-from .batches import small_batches
 from .hashing import Substrings, row_groups, text_bytes, text_pieces, word_spans
 from .running import in_order
 

@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..batches import small_batches
 from ..storage import stored
-from .batches import small_batches
 from .hashing import LOWER, SPACE, Substrings, mix, row_groups, text_bytes, word_spans
 from .marks import are_marked, marked
 from .repeated_lines import line_spans

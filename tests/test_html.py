@@ -141,3 +141,18 @@ def test_rows_of_a_large_batch_are_handed_on_in_parts(monkeypatch):
     found = pa.Table.from_batches(parts)
     assert found.column("page_id").to_pylist() == [i for i in range(30) for _ in range(5)] + [30]
     assert found.column("table_found").to_pylist() == [True] * 150 + [False]
+
+
+def test_pages_reach_the_parser_in_small_batches(spark, monkeypatch):
+    """A full batch of pages would be in memory several times for each core."""
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(limit)
+    pages = spark.range(12).selectExpr("id as page_id", f"concat('{PAGE_OK}', repeat(' ', 1000000)) as html").coalesce(1)
+    sizes = lambda batches, *_: (pa.RecordBatch.from_pydict({"page_id": [0], "position": pa.array([b.num_rows], pa.int32()), "href": [""]}) for b in batches)
+    monkeypatch.setattr(page_html, "_links", sizes)
+    try:
+        spark.conf.set(limit, 64 << 20)
+        found = [r.position for r in extract_links(pages).collect()]
+    finally:
+        spark.conf.set(limit, before)
+    assert sum(found) == 12 and max(found) <= 5
