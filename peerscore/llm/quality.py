@@ -9,7 +9,7 @@ perplexities, and texts above or below it are rejected.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,7 @@ from .sequences import COUNTED, frequent, looked_up, sequence_counts, sequence_m
 CLASSES, ORDER = 32, 4
 MOST_LANGUAGES = 64
 PASSAGE = 128  # bytes
+CHUNK = 1 << 17  # bytes of texts counted at once, each of which takes many times its size
 
 #: Classes of UTF-8 bytes: space, a-z, digits, punctuation and other signs. In other characters the first byte
 #: has none, and the low bits of the rest tell letters apart, in most alphabets without regard to case.
@@ -61,8 +62,8 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, language in enumerate(batch.column(1).to_pylist()):
             if language not in counts:
                 counts[language] = np.zeros(_NONE + 1, np.int64)
-            for start in range(offsets[row], offsets[row + 1], 1 << 19):
-                codes, times = np.unique(_codes(data[start : min(start + (1 << 19), offsets[row + 1])]), return_counts=True)
+            for start in range(offsets[row], offsets[row + 1], CHUNK):
+                codes, times = np.unique(_codes(data[start : min(start + CHUNK, offsets[row + 1])]), return_counts=True)
                 counts[language][codes] += times
     for language, found in counts.items():
         used = np.flatnonzero(found[:_NONE])
@@ -89,17 +90,22 @@ def kneser_ney(counts: np.ndarray) -> np.ndarray:
 def _where_marked(table: np.ndarray, wanted: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(are_marked(table, batch.column(0).to_numpy()) == wanted))
+            yield batch.filter(pa.array(are_marked(table, batch.column(2).to_numpy()) == wanted))
 
     return run
 
 
-def different(texts: DataFrame) -> DataFrame:
-    """``texts(text, lang)`` with every text once for each language; only those that may be repeated are shuffled."""
-    keyed = texts.select(F.xxhash64("lang", "text").alias("key"), "text", "lang")
+def over_different(texts: DataFrame, count: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """What ``count`` returns for ``texts(text, lang)``, given every text once for each language.
+
+    Only texts that may be repeated are shuffled. The others are picked and
+    counted by one function, since two in a row would need two Python processes for each core.
+    """
+    keyed = texts.select("text", "lang", F.xxhash64("lang", "text").alias("key"))
     table = marked(keyed.groupBy("key").count().where("count > 1"), "key")
-    single, several = (keyed.mapInArrow(_where_marked(table, wanted), keyed.schema) for wanted in (False, True))
-    return single.union(several.dropDuplicates(["key"])).select("text", "lang")
+    single = keyed.mapInArrow(lambda batches: count(_where_marked(table, False)(batches)), schema)
+    several = keyed.mapInArrow(_where_marked(table, True), keyed.schema).dropDuplicates(["key"])
+    return single.union(several.mapInArrow(count, schema))
 
 
 def language_models(texts: DataFrame) -> dict[str, np.ndarray]:
@@ -107,7 +113,7 @@ def language_models(texts: DataFrame) -> dict[str, np.ndarray]:
 
     Beyond 64 languages, those with the least text share the last model.
     """
-    sums = stored(different(texts).mapInArrow(_count, "lang string, code long, n long").groupBy("lang", "code").agg(F.sum("n").alias("n")))
+    sums = stored(over_different(texts, _count, "lang string, code long, n long").groupBy("lang", "code").agg(F.sum("n").alias("n")))
     languages = [r[0] for r in sums.groupBy("lang").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "lang").take(MOST_LANGUAGES)]
     shared = F.when(F.col("lang").isin(languages), F.col("lang")).otherwise(languages[-1] if languages else None)
     sums = stored(sums.groupBy(shared.alias("lang"), "code").agg(F.sum("n").alias("n")))
@@ -175,7 +181,7 @@ def text_languages(models: list[np.ndarray], part: np.ndarray, offsets: np.ndarr
 
 def _parts(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     data, offsets = text_bytes(column)
-    for first, last in row_groups(offsets):
+    for first, last in row_groups(offsets, CHUNK):
         yield first, last, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
 
 
@@ -232,8 +238,8 @@ def judge(docs: DataFrame, width: float = 6.0, id_column: str = "doc_id", text_c
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.coalesce(F.regexp_extract(F.lower(F.trim(language_column)), "^[^-_]*", 0), F.lit("")).alias("lang"), F.col(text_column).cast("string").alias("text"))
     by_name = language_models(texts.where("lang <> ''").select("text", "lang")) or language_models(texts.select("text", "lang"))
     names, models = [*by_name], [*by_name.values()]
-    once = different(texts.where("text <> ''").select("text", F.lit("").alias("lang")))
-    model = sequence_model(stored(once.mapInArrow(_count_sequences(models), COUNTED).groupBy("language", "gram", "key").agg(F.sum("n").alias("n"))))
+    found = over_different(texts.where("text <> ''").select("text", F.lit("").alias("lang")), _count_sequences(models), COUNTED)
+    model = sequence_model(stored(found.groupBy("language", "gram", "key").agg(F.sum("n").alias("n"))))
     schema = "doc_id long, text_key long, lang string, " + ", ".join(f"{c} long" for c in COUNTS) + ", n_known long, known double, rare array<long>"
     counted = stored(texts.select("doc_id", "text", F.xxhash64("text")).mapInArrow(_score(names, models, *frequent(model)), schema).withColumn("base_failed", F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words")))
     rare = counted.where("size(rare) > 0").groupBy("text_key").agg(F.first("rare").alias("rare")).select("text_key", F.explode("rare").alias("key"))
