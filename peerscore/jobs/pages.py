@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 from urllib.parse import unquote
 
@@ -26,6 +27,8 @@ GROUP_LABELS = [
     "header_launched", "header_passes", "header_goal_kicks", "header_crosses", "header_sweeper",
 ]
 
+MOVERS = 16  # files moved to their names at once
+
 
 def _index(spark, data_dir):
     return read_table(spark, data_dir, "index_pages")
@@ -123,7 +126,7 @@ def write_log_csvs(rows: DataFrame, path: str) -> DataFrame:
     """Write rows (file_name, row_index, 37 log columns) as headed CSV files named ``file_name``.
 
     Spark writes a folder per file; once all are complete, each one's data
-    file is moved to its own name and the folders go.
+    file is moved to its own name, many at once, and the folders go.
     """
     header = GROUP_LABELS + LOG_COLUMNS
     width = len(header)
@@ -141,15 +144,22 @@ def write_log_csvs(rows: DataFrame, path: str) -> DataFrame:
         .option("header", True)
         .option("quote", "")
         .option("emptyValue", "")
+        .option("mapreduce.fileoutputcommitter.algorithm.version", 2)  # tasks, not the driver, put the folders in place
         .csv(parts)
     )
     files, of = filesystem(rows.sparkSession, path)
-    for folder in files.listStatus(of(parts)):
-        if folder.isDirectory():
-            name = unquote(folder.getPath().getName().removeprefix("file_name="))
-            part = next(f.getPath() for f in files.listStatus(folder.getPath()) if f.getPath().getName().endswith(".csv"))
+    found = files.globStatus(of(f"{parts}/*/*.csv"))
+    n = len(found)
+
+    def move(first: int) -> None:
+        for k in range(first, n, MOVERS):
+            part = found[k].getPath()
+            name = unquote(part.toString().split("/")[-2].removeprefix("file_name="))
             if not files.rename(part, of(f"{path}/{name}")):
                 raise FileExistsError(f"{path}/{name}")
+
+    with ThreadPoolExecutor(MOVERS) as pool:
+        list(pool.map(move, range(MOVERS)))
     files.delete(of(parts), True)
     return rows.groupBy("file_name").agg(F.count(F.lit(1)).alias("row_count"))
 
