@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -185,22 +186,22 @@ def _parts(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]
         yield first, last, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
 
 
-def _count_sequences(models: list[np.ndarray]):
+def _count_sequences(models: Broadcast[list[np.ndarray]]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = ((part, at) for batch in batches for _, _, part, at in _parts(batch.column(0)))
-        return sequence_counts(sequences(part, at, text_languages(models, part, at)[1]) for part, at in parts)
+        return sequence_counts(sequences(part, at, text_languages(models.value, part, at)[1]) for part, at in parts)
 
     return run
 
 
-def _score(names: list[str], models: list[np.ndarray], keys: np.ndarray, logs: np.ndarray):
+def _score(names: list[str], models: Broadcast[list[np.ndarray]], keys: np.ndarray, logs: np.ndarray):
     """Counts of each text, the sum over its frequent sequences, and the keys of its other ones."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, part, at in _parts(batch.column(1)):
                 n, counts = last - first, text_counts(part, at)
-                languages, passages = text_languages(models, part, at)
+                languages, passages = text_languages(models.value, part, at)
                 found = sequences(part, at, passages)
                 found_logs, known = looked_up(keys, logs, found.keys)
                 sums = np.bincount(found.rows, found_logs, minlength=n)
@@ -237,9 +238,9 @@ def judge(docs: DataFrame, width: float = 6.0, id_column: str = "doc_id", text_c
     small_batches(docs.sparkSession)
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.coalesce(F.regexp_extract(F.lower(F.trim(language_column)), "^[^-_]*", 0), F.lit("")).alias("lang"), F.col(text_column).cast("string").alias("text"))
     by_name = language_models(texts.where("lang <> ''").select("text", "lang")) or language_models(texts.select("text", "lang"))
-    names, models = [*by_name], [*by_name.values()]
+    names, models = [*by_name], docs.sparkSession.sparkContext.broadcast([*by_name.values()])  # sent once for both uses
     found = over_different(texts.where("text <> ''").select("text", F.lit("").alias("lang")), _count_sequences(models), COUNTED)
-    model = sequence_model(stored(found.groupBy("language", "gram", "key").agg(F.sum("n").alias("n"))))
+    model = sequence_model(stored(found.groupBy("language", "gram").agg(F.sum("n").alias("n"))))
     schema = "doc_id long, text_key long, lang string, " + ", ".join(f"{c} long" for c in COUNTS) + ", n_known long, known double, rare array<long>"
     counted = stored(texts.select("doc_id", "text", F.xxhash64("text")).mapInArrow(_score(names, models, *frequent(model)), schema).withColumn("base_failed", F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words")))
     rare = counted.where("size(rare) > 0").groupBy("text_key").agg(F.first("rare").alias("rare")).select("text_key", F.explode("rare").alias("key"))

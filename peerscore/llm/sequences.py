@@ -5,11 +5,13 @@ each language and different sequence, give an interpolated modified Kneser-Ney
 model, computed by Spark in grouped and joined tables. So neither the alphabet,
 the number of sequences nor the number of languages has a limit. A task looks the
 frequent sequences up in an array that is ordered by hash; the others are joined.
+Tables of counts are grouped by the characters themselves, which compress well.
+The hash, which doesn't, joins them once the model is complete.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -18,12 +20,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..storage import stored
-from .hashing import _STEPS, LOWER, mix
+from .hashing import _STEPS, LOWER, mix, text_bytes
 
 ORDER = 5
 HELD = 1 << 18  # different sequences that a task gathers before it hands them on
 SLOTS, DEEP = 1 << 18, 4  # places by hash, and sequences in each, that go to every task
-COUNTED = "language int, gram string, key long, n long"
+COUNTED = "language int, gram string, n long"
 _BITS = np.array([0, 0x7F, 0x7FF, 0xFFFF, 0x1FFFFF], np.uint32)
 
 
@@ -52,15 +54,21 @@ def characters(part: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return begins, found
 
 
+def _sums(languages: np.ndarray, places: Iterable[np.ndarray]) -> np.ndarray:
+    """Keys before their last step, from each sequence's language and the characters at its places."""
+    keys = languages * _STEPS[ORDER]
+    for k, found in enumerate(places):
+        keys += found * _STEPS[k]
+    return keys
+
+
 def sequences(part: np.ndarray, offsets: np.ndarray, languages: np.ndarray) -> Sequences:
     """All sequences within the texts; ``languages`` has the number of a language for each byte."""
     begins, found = characters(part)
     languages = languages[begins] if len(begins) < len(part) else languages
     n = max(0, len(found) - ORDER + 1)
-    keys = languages[:n] * _STEPS[ORDER]
     wide = found.astype(np.uint64)
-    for k in range(ORDER):
-        keys += wide[k : k + n] * _STEPS[k]
+    keys = _sums(languages[:n], (wide[k : k + n] for k in range(ORDER)))
     edges = np.searchsorted(begins, offsets)
     whole = np.ones(n, bool)
     for k in range(1, ORDER):  # sequences that would reach into the next text
@@ -91,9 +99,9 @@ def _summed(keys: np.ndarray, languages: np.ndarray, texts: np.ndarray, n: np.nd
 def sequence_counts(groups: Iterator[Sequences]) -> Iterator[pa.RecordBatch]:
     """Sums of each sequence, for as many groups of texts as fit in memory."""
 
-    def batch(keys, languages, texts, n):
+    def batch(_, languages, texts, n):
         grams = pa.array(texts.view(f"U{ORDER}").ravel())
-        return pa.RecordBatch.from_arrays([pa.array(languages.astype(np.int32)), grams, pa.array(keys.view(np.int64)), pa.array(n)], ["language", "gram", "key", "n"])
+        return pa.RecordBatch.from_arrays([pa.array(languages.astype(np.int32)), grams, pa.array(n)], ["language", "gram", "n"])
 
     held: list[list[np.ndarray]] = []
     for found in groups:
@@ -111,6 +119,14 @@ def sequence_counts(groups: Iterator[Sequences]) -> Iterator[pa.RecordBatch]:
         yield batch(*_summed(*map(np.concatenate, zip(*held))))
 
 
+def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The key of each row's sequence in place of its language and characters."""
+    for batch in batches:
+        found = characters(text_bytes(batch.column(1))[0])[1].astype(np.uint64).reshape(-1, ORDER)
+        keys = mix(_sums(batch.column(0).to_numpy().astype(np.uint64), found.T))
+        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), batch.column(2), batch.column(3)], ["key", "n", "log"])
+
+
 def _cuts(level: DataFrame, once: float | None) -> DataFrame:
     """What is taken off counts of 1, 2 and more in each language, by how many sequences have counts of 1 to 4."""
     n = level.groupBy("language").agg(*(F.count_if(F.col("n") == k).alias(f"n{k}") for k in (1, 2, 3, 4)))
@@ -122,7 +138,7 @@ def _cuts(level: DataFrame, once: float | None) -> DataFrame:
 def sequence_model(counts: DataFrame) -> DataFrame:
     """``key, n, log``: the log-probability of each sequence's last character after the others.
 
-    ``counts`` has a row ``language, gram, key, n`` for each sequence. A sequence
+    ``counts`` has a row ``language, gram, n`` for each sequence. A sequence
     seen only once counts as unseen, or a text of random letters would foretell itself.
     """
     levels = [counts]
@@ -140,9 +156,9 @@ def sequence_model(counts: DataFrame) -> DataFrame:
         else:
             both = sums.withColumn("rest", F.expr("substring(gram, 2)")).join(lower.withColumnRenamed("gram", "rest"), ["language", "rest"])
         probability = F.when(F.col("total") > 0, (F.col("n") - F.col("cut") + F.col("shared") * F.col("below")) / F.col("total")).otherwise(F.col("below"))
-        lower = both.select("language", "gram", probability.alias("below"), *(["key", "n"] if size == ORDER else []))
+        lower = both.select("language", "gram", probability.alias("below"), *(["n"] if size == ORDER else []))
         lower = lower if size == ORDER else stored(lower)
-    return stored(lower.select("key", "n", F.log("below").alias("log")))
+    return stored(lower.select("language", "gram", "n", F.log("below").alias("log")).mapInArrow(_keyed, "key long, n long, log double"))
 
 
 def frequent(model: DataFrame) -> tuple[np.ndarray, np.ndarray]:
