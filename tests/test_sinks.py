@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from peerscore.operators.labels import with_column_metadata
+from peerscore.schemas import LOG_COLUMNS
 from peerscore.sources import log_lines as ll
 from peerscore.sources import publish as pub
 from peerscore.sources.manifest import MANIFEST_COLUMNS, read_json_arrays, write_json_arrays
@@ -156,3 +157,23 @@ def test_load_store_replaces_sources_whole(spark, scratch):
         ]
     report = {r["source_table"]: (r["files_replaced"], r["row_count"]) for r in ll.replace_sources(spark.read.parquet(store)).collect()}
     assert report == {"ann_a_2025_2026": (1, 3), "bo_b_2025_2026": (0, 1)}
+
+
+def test_lines_meet_their_layouts_as_text_and_unsorted(spark):
+    folder = "data/raw/matchlogs/20250901"
+    # Made up for the test: every file has its columns in another order.
+    orders = [LOG_COLUMNS[i:] + LOG_COLUMNS[:i] for i in range(len(LOG_COLUMNS))]
+    rows = []
+    for i, names in enumerate(orders):
+        rows.append((f"{folder}/Keeper-{i}_2025-2026.csv", 1, ",".join([f"header_{n}" for n in range(9)] + names)))
+        rows.append((f"{folder}/Keeper-{i}_2025-2026.csv", 2, ",".join("NA" if c == "round" else c for c in names)))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        raw = ll.load_raw(spark.createDataFrame(rows, "file_path string, line_no int, line string"))
+        plan = raw._jdf.queryExecution().executedPlan().toString()
+        got = {tuple(r) for r in raw.select(*LOG_COLUMNS).collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert got == {tuple(None if c == "round" else c for c in LOG_COLUMNS)}
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
