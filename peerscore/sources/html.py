matchlog_page_extract: read common tags of stored pages in one go

Symptom: Most of the CPU time of matchlog_page_extract went into Python, where stored pages are parsed.
Evidence: Over 4,000 pages the parsing stage took 68 s of task time, and Python used 4,080 CPU seconds per input GB. The standard parser runs several patterns for each tag, and the header names were converted again for every row.
Fix: Tags in their common form are read with one pattern, the standard parser reads all other markup, and what follows the table is skipped. Header names are converted once per page.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2093 -> 1642 s, shuffle 0.82 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.40 GB, longest task 79 -> 109 s, peak JVM execution memory of a task 114 -> 114 MB; at 6 GB of input CPU 12111 -> 7787 s, shuffle 4.92 -> 4.92 GB, spill 0.00 -> 0.00 GB, read 2.45 -> 2.44 GB, longest task 396 -> 246 s, peak JVM execution memory of a task 304 -> 304 MB; with hot keys, at 1 GB of input CPU 2269 -> 1512 s, shuffle 0.82 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.40 GB, longest task 84 -> 81 s, peak JVM execution memory of a task 114 -> 114 MB.

@@ -10,6 +10,8 @@ comments and closes cells and rows that are left open.
 
 from __future__ import annotations
 
+import re
+from html import unescape
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -26,6 +28,18 @@ TABLE_SCHEMA = (
 _SECTIONS = {"thead", "tbody", "tfoot"}
 _HANDED_ON = 1 << 20  # characters of pages whose rows are held at once
 
+# A tag in its common form and the text up to the next one, or else the "<" of any other markup.
+# The contents of the excluded elements are no markup.
+_COMMON = re.compile(
+    r"""<(?:/([a-z][a-z0-9]*)
+          |(?!script|style|title|textarea|xmp|iframe|noembed|noframes|noscript|plaintext)
+           ([a-z][a-z0-9]*)((?:[ \n]+[a-z-]+="[^"<>]*")*)
+        )>([^<]*)(?=<)
+        |<""",
+    re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r'([a-z-]+)="([^"]*)"')
+
 
 class _LinkReader(HTMLParser):
     """Collects hrefs of ``a`` elements inside a cell with a given attribute value.
@@ -58,7 +72,12 @@ class _LinkReader(HTMLParser):
 
 
 class _TableReader(HTMLParser):
-    """Header names and body rows of the first element with a given id."""
+    """Header names and body rows of the first element with a given id.
+
+    Tags in their common form are read in one go, which takes a third of the
+    time; the standard parser reads all other markup. What follows the element
+    is skipped.
+    """
 
     def __init__(self, element_id: str):
         super().__init__(convert_charrefs=True)
@@ -74,6 +93,26 @@ class _TableReader(HTMLParser):
         self.cell_is_header = False
         self.cell_stat: str | None = None
 
+    def parse_starttag(self, i):
+        """Read the common tags from ``i`` on, with their text; return where they end."""
+        page, end = self.rawdata, i
+        for match in _COMMON.finditer(page, i):
+            closed, opened, attributes, text = match.groups()
+            if self.done:
+                return len(page)
+            if text is None:
+                break
+            if closed:
+                self.handle_endtag(closed)
+            elif self.section == "tbody" and opened != "tr":  # its attributes say nothing about the table
+                self.handle_starttag(opened, ())
+            else:
+                self.handle_starttag(opened, [(k, unescape(v)) for k, v in _ATTRIBUTE.findall(attributes)])
+            if text:
+                self.handle_data(unescape(text))
+            end = match.end()
+        return end if end > i else super().parse_starttag(i)
+
     def _close_cell(self):
         if self.cell is None:
             return
@@ -180,32 +219,32 @@ def _links(batches, cell_tag, attr, value):
 def _tables(batches, element_id):
     strs = pa.list_(pa.string())
     for group in _page_groups(batches):
-        cols = {k: [] for k in ("page_id", "table_found", "row_index", "headers", "row_classes", "cells")}
-        for pid, html in group:
+        headers = []  # of each page
+        cols = {k: [] for k in ("page_id", "table_found", "row_index", "page", "row_classes", "cells")}
+        for page, (pid, html) in enumerate(group):
             reader = _TableReader(element_id)
             reader.feed(html)
             reader.close()
-            if not reader.found:
-                reader.headers = None
+            headers.append(reader.headers if reader.found else None)
             if reader.found and not reader.done:
                 reader._close_row()
             rows = reader.rows if reader.found else []
             if not rows:
-                for k, v in zip(cols, (pid, reader.found, None, reader.headers, None, None)):
+                for k, v in zip(cols, (pid, reader.found, None, page, None, None)):
                     cols[k].append(v)
             for i, (classes, cells) in enumerate(rows):
-                for k, v in zip(cols, (pid, True, i + 1, reader.headers, classes, cells)):
+                for k, v in zip(cols, (pid, True, i + 1, page, classes, cells)):
                     cols[k].append(v)
         yield pa.RecordBatch.from_arrays(
             [
                 pa.array(cols["page_id"], pa.int64()),
                 pa.array(cols["table_found"], pa.bool_()),
                 pa.array(cols["row_index"], pa.int32()),
-                pa.array(cols["headers"], strs),
+                pa.array(headers, strs).take(pa.array(cols["page"], pa.int32())),
                 pa.array(cols["row_classes"], strs),
                 pa.array(cols["cells"], strs),
             ],
-            names=list(cols),
+            names=["page_id", "table_found", "row_index", "headers", "row_classes", "cells"],
         )
 
 

@@ -2,6 +2,8 @@
 
 import datetime
 import html as htmllib
+import random
+from html.parser import HTMLParser
 
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -156,3 +158,32 @@ def test_pages_reach_the_parser_in_small_batches(spark, monkeypatch):
     finally:
         spark.conf.set(limit, before)
     assert sum(found) == 12 and max(found) <= 5
+
+
+def _table(page, reader=page_html._TableReader):
+    table = reader("matchlogs_all")
+    table.feed(page)
+    table.close()
+    return table.found, table.done, table.headers, table.rows
+
+
+def test_common_tags_are_not_left_to_the_standard_parser(monkeypatch):
+    left, read = [], HTMLParser.parse_starttag
+    monkeypatch.setattr(HTMLParser, "parse_starttag", lambda self, i: (left.append(self.rawdata[i : i + 8]), read(self, i))[1])
+    found, done, headers, rows = _table(PAGE_OK.replace("<tr><td>2025-08-20", "<tr><td nowrap>2025-08-20") + "<p class=x>after the table")
+    assert found and done and headers[2:] == LOG_COLUMNS and len(rows) == 5
+    assert left == ["<td nowr"]
+
+
+def test_odd_markup_is_read_as_by_the_standard_parser():
+    class Standard(page_html._TableReader):
+        parse_starttag = HTMLParser.parse_starttag
+
+    # Made up for the test: deliberately broken markup in any order.
+    pieces = """<tr>|<tr class="thead a&amp;b">|<TR CLASS=x>|</tr>|<td>|<td data-stat="x">|<th data-stat="n&eacute;">|<th>|</td>|</td >|<td/>|<td a="1"b="2">|<td id=t>
+        |<td title='</td>'>|<a href="x>y">|</a>|text|&nbsp;|&lt|&|1,204|<!-- <td>no -->|<!--|<script>if (a<b) "<td>"</script>|<script>|</script>|<title>a<b>c</title>|<|>|</>|"
+        |<?x?>|<table>|</table>|<thead>|</thead>|<tbody>|</tbody>|<td title="|<td\n data-stat="z">|<td\xa0id="t">|<br>|<img alt src="a">""".split("|")
+    draw = random.Random(5)
+    for _ in range(3000):
+        page = '<p id="x" class="y"><table id="matchlogs_all">' + "".join(draw.choices(pieces, k=draw.randint(1, 40)))
+        assert _table(page) == _table(page, Standard), page
