matchlog_page_extract: clean each table cell once and without patterns

Symptom: After parsing, most of the JVM time of matchlog_page_extract went into cleaning the cells of log tables.
Evidence: A JVM profile had 49 % of its samples in cell cleaning. The plan cleaned all cells of a row once to see whether any has text and again for the result, with two regular expressions for each cell.
Fix: The filter looks at raw cells and stops at the first with text. White space is trimmed as a set of characters and commas are replaced as plain text.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2093 -> 1642 s, shuffle 0.82 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.40 GB, longest task 79 -> 109 s, peak JVM execution memory of a task 114 -> 114 MB; at 6 GB of input CPU 12111 -> 7787 s, shuffle 4.92 -> 4.92 GB, spill 0.00 -> 0.00 GB, read 2.45 -> 2.44 GB, longest task 396 -> 246 s, peak JVM execution memory of a task 304 -> 304 MB; with hot keys, at 1 GB of input CPU 2269 -> 1512 s, shuffle 0.82 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.40 GB, longest task 84 -> 81 s, peak JVM execution memory of a task 114 -> 114 MB.

@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# All characters with the Unicode property White_Space.
+WHITE_SPACE = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+
 
 def trim_unicode(col: Column) -> Column:
     """Trim Unicode white space (tabs, no-break spaces, ...) at both ends."""
-    return F.regexp_replace(col, r"(?U)^\s+|\s+$", "")
+    return F.trim(col, F.lit(WHITE_SPACE))
 
 
 def blank_to_null(col: Column) -> Column:

@@ -23,12 +23,10 @@ def clean_rows(extracted: DataFrame) -> DataFrame:
     rows = extracted.where(F.col("row_index").isNotNull()).where(
         ~F.arrays_overlap(F.coalesce(F.col("row_classes"), F.array().cast("array<string>")), skip)
     )
-    cleaned = rows.select(
-        "page_id",
-        "row_index",
-        F.transform("cells", lambda c: F.regexp_replace(trim_unicode(c), ",", "")).alias("cells"),
-    )
-    return cleaned.where(F.exists("cells", lambda c: c != F.lit("")))
+    clean = lambda cell: F.replace(trim_unicode(cell), F.lit(","), F.lit(""))
+    # Looks at raw cells, up to the first with text: a filter on the cleaned ones would clean them all twice.
+    filled = rows.where(F.exists("cells", lambda c: clean(c) != F.lit("")))
+    return filled.select("page_id", "row_index", F.transform("cells", clean).alias("cells"))
 
 
 def page_status(pages: DataFrame, extracted: DataFrame) -> DataFrame:

@@ -8,10 +8,11 @@ from html.parser import HTMLParser
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from peerscore.functions.text import trim_unicode
 from peerscore.plans import pages as pg
 from peerscore.schemas import LOG_COLUMNS
 from peerscore.sources import html as page_html
-from peerscore.sources.html import extract_links, extract_tables
+from peerscore.sources.html import TABLE_SCHEMA, extract_links, extract_tables
 
 # All pages below are made up for the tests.
 HEAD = (
@@ -187,3 +188,18 @@ def test_odd_markup_is_read_as_by_the_standard_parser():
     for _ in range(3000):
         page = '<p id="x" class="y"><table id="matchlogs_all">' + "".join(draw.choices(pieces, k=draw.randint(1, 40)))
         assert _table(page) == _table(page, Standard), page
+
+
+def test_each_cell_is_cleaned_once(spark):
+    cells = [["\u3000,1,204 ,\n", "", None], [" \xa0", ",", None], [None], [], ["a b"]]
+    rows = [(1, True, i + 1, [], ["x"] if i else None, c) for i, c in enumerate(cells)]
+    clean = pg.clean_rows(spark.createDataFrame(rows, TABLE_SCHEMA))
+    assert [tuple(r) for r in clean.orderBy("row_index").collect()] == [(1, 1, ["1204 ", "", None]), (1, 5, ["a b"])]
+    assert clean._jdf.queryExecution().optimizedPlan().toString().count("transform(") == 1
+
+
+def test_all_unicode_white_space_is_trimmed(spark):
+    letters = [chr(i) for i in range(1, 0x10000) if not 0xD800 <= i < 0xE000]
+    texts = spark.createDataFrame([(f"{c} {c}a{c}b{c}\n{c}",) for c in letters] + [("",), (" \n",), (None,)], "t string")
+    other = texts.where(~trim_unicode(F.col("t")).eqNullSafe(F.regexp_replace("t", r"(?U)^\s+|\s+$", "")))
+    assert other.collect() == []
