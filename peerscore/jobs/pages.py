csv_partitioned_sink: find the pages that count once

Symptom: csv_partitioned_sink read the extracted tables many more times than it has outputs.
Evidence: Over 4,000 pages its plan read 897,772 rows, about six times all table rows. The status of each page was computed again for the files and for the report, and header names were stored with every row though nothing reads them.
Fix: The status is stored once, header names are not stored, and rows of replaced pages are dropped before the rest are numbered. pages_to_ratings shares this step.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2312 -> 1390 s, shuffle 0.55 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.41 GB, longest task 91 -> 82 s, peak JVM execution memory of a task 114 -> 114 MB; at 6 GB of input CPU 10899 -> 7172 s, shuffle 3.28 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 2.94 -> 2.48 GB, longest task 351 -> 236 s, peak JVM execution memory of a task 304 -> 271 MB; with hot keys, at 1 GB of input CPU 2141 -> 1330 s, shuffle 0.55 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.41 GB, longest task 83 -> 75 s, peak JVM execution memory of a task 114 -> 114 MB.

@@ -100,10 +100,15 @@ def matchlog_page_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _current_page_rows(spark: SparkSession, pages: DataFrame, key) -> tuple[DataFrame, DataFrame]:
-    ex = materialize(spark, html.extract_tables(pages), "extracted")
-    status = pg.page_status(pages, ex)
+    """Rows of the latest ok page of each ``key``, and the status of every page.
+
+    The status is stored because it decides which pages count each time their
+    rows are read. Rows of other pages are dropped before the rest are numbered.
+    """
+    ex = materialize(spark, html.extract_tables(pages).drop("headers"), "extracted")
+    status = materialize(spark, pg.page_status(pages, ex), "status")
     chosen = pg.latest_ok_pages(pages, status, key)
-    rows = pg.page_rows(pages, ex).join(chosen, "page_id", "left_semi")
+    rows = pg.page_rows(pages, ex.join(chosen, "page_id", "left_semi"))
     return rows, status
 
 

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from peerscore.functions.text import trim_unicode
+from peerscore.jobs import pages as jobs
 from peerscore.plans import pages as pg
 from peerscore.schemas import LOG_COLUMNS
 from peerscore.sources import html as page_html
@@ -203,3 +204,13 @@ def test_all_unicode_white_space_is_trimmed(spark):
     texts = spark.createDataFrame([(f"{c} {c}a{c}b{c}\n{c}",) for c in letters] + [("",), (" \n",), (None,)], "t string")
     other = texts.where(~trim_unicode(F.col("t")).eqNullSafe(F.regexp_replace("t", r"(?U)^\s+|\s+$", "")))
     assert other.collect() == []
+
+
+def test_rows_of_current_pages_take_one_look_at_the_tables(spark):
+    url = "https://data.example.com/en/players/ab12/matchlogs/2025-2026/{}-Match-Logs".format
+    pages = _pages(spark, [(url("Ann"), PAGE_OK), (url("Ann"), PAGE_OK), (url("Ann"), PAGE_EMPTY), (url("Bo"), PAGE_OK), (url("Cy"), PAGE_OTHER)])
+    rows, status = jobs._current_page_rows(spark, pages, pg.slug_from_url(F.col("url")))
+    assert sorted((r.page_id, r.row_index) for r in rows.collect()) == [(2, 1), (2, 2), (4, 1), (4, 2)]
+    assert [r.status for r in status.orderBy("page_id").collect()] == ["ok", "ok", "empty", "ok", "no_table"]
+    tables = [x for x in rows._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Relation" in x and "cells" in x]
+    assert len(tables) == 1 and "headers" not in tables[0]
